@@ -8,6 +8,7 @@ statistics over train rows with one aggregation each.
 from __future__ import annotations
 
 import math
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,10 @@ def fit_time_fill(train: DataFrame) -> int:
     """Mean parsed reading time of train rows, in epoch seconds, to the nearest second."""
     micros = F.unix_micros(parse_reading_time("eventTS")).cast("decimal(38,0)")
     mean = train.agg(F.avg(micros)).first()[0]
-    return 0 if mean is None else int(round(float(mean) / 1_000_000))
+    if mean is None:
+        return 0
+    seconds = Decimal(mean) / Decimal(1_000_000)
+    return int(seconds.quantize(Decimal(1), rounding=ROUND_HALF_UP))
 
 
 def with_event_time(df: DataFrame, fill_seconds: int) -> DataFrame:
