@@ -75,9 +75,6 @@ def refresh_dimension(spark: SparkSession, snapshots: DataFrame, ws: Workspace,
     checks = {r.snapshot_id: r for r in validate_snapshots(snapshots).collect()}
     ids = sorted(i for i in checks if upto is None or i <= upto)
     run = DimensionRun(silver_table=ws.table(silver_name), bronze_table=ws.table(bronze_name))
-    if not ids:
-        spark.createDataFrame([], PRODUCT_SCHEMA).write.format("parquet").option(
-            "path", ws.path(f"{bronze_name}/empty")).saveAsTable(run.bronze_table)
     for sid in ids:
         check = checks[sid]
         if not check.accepted:
@@ -94,7 +91,8 @@ def refresh_dimension(spark: SparkSession, snapshots: DataFrame, ws: Workspace,
         _switch_location(spark, run.silver_table, target)
         run.applied.append(sid)
     if not spark.catalog.tableExists(run.silver_table):
-        create_empty_like(spark, run.silver_table, run.bronze_table, ws.path(f"{silver_name}/v0"))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {run.silver_table} ({PRODUCT_SCHEMA}) "
+                  f"USING parquet LOCATION '{ws.path(f'{silver_name}/v0')}'")
     run.rows = spark.table(run.silver_table).count()
     return run
 
