@@ -64,15 +64,44 @@ def silver_telemetry_batch(spark: SparkSession, folder: str) -> DataFrame:
     return refine_telemetry(bronze_telemetry_batch(spark, folder))
 
 
+TOP_K_MAX = 100_000
+
+
 def seeded_sample(df: DataFrame, n: int, seed: int, key_columns: list[str]) -> DataFrame:
     """Exactly min(n, rows) rows: those with the smallest seeded values.
 
-    A top-k keeps at most ``n`` rows per partition before merging, so nothing
-    unbounded meets in one task.  Ties break on the key text.
+    A bounded ``n`` is a top-k, which keeps at most ``n`` rows per partition
+    before merging.  For a larger ``n`` the cut-off value is narrowed with
+    small histograms of the seeded value, rows below it are kept by a filter,
+    and only the remainder inside the last bucket goes through a top-k.  Ties
+    break on the key text.
     """
-    key = row_key(*key_columns)
-    return (df.withColumn("_k", key).withColumn("_u", seeded_uniform(seed, F.col("_k")))
-            .orderBy("_u", "_k").limit(n).drop("_u", "_k"))
+    keyed = (df.withColumn("_k", row_key(*key_columns))
+             .withColumn("_u", seeded_uniform(seed, F.col("_k"))))
+    if n <= TOP_K_MAX:
+        return keyed.orderBy("_u", "_k").limit(n).drop("_u", "_k")
+    total = keyed.count()
+    if n >= total:
+        return df
+    lo, hi, need, buckets = 0.0, 1.0, n, 1024
+    while need > TOP_K_MAX:
+        width = (hi - lo) / buckets
+        inside = keyed.where((F.col("_u") >= lo) & (F.col("_u") < hi))
+        hist = sorted((r.b, r.c) for r in inside.groupBy(
+            F.least(F.floor((F.col("_u") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).alias("b")
+        ).agg(F.count(F.lit(1)).alias("c")).collect())
+        cum = 0
+        for b, c in hist:
+            if cum + c >= need:
+                lo, hi = lo + b * width, lo + (b + 1) * width
+                need -= cum
+                break
+            cum += c
+        if width <= 0 or hi - lo < 1e-12:
+            break
+    below = keyed.where(F.col("_u") < lo)
+    edge = keyed.where((F.col("_u") >= lo) & (F.col("_u") < hi)).orderBy("_u", "_k").limit(need)
+    return below.unionByName(edge).drop("_u", "_k")
 
 
 # ---- query entry points: landing and silver ------------------------------------------
