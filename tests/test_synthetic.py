@@ -1,0 +1,43 @@
+"""Synthetic tables: domains, weights, key-fixed attributes, partition independence."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from quayside.sources import synthetic as syn
+
+
+def test_telemetry_domains_and_device_attributes(spark):
+    df = syn.gen_telemetry(spark, 20_000, devices=300, partitions=3)
+    again = syn.gen_telemetry(spark, 20_000, devices=300, partitions=7)
+    assert sorted(map(repr, df.collect())) == sorted(map(repr, again.collect()))
+    stats = df.agg(F.countDistinct("device_id").alias("d"), F.min("engineRPM").alias("lo"),
+                   F.max("engineRPM").alias("hi"), F.min("internalBatteryVoltage").alias("vlo"),
+                   F.max("internalBatteryVoltage").alias("vhi"),
+                   F.avg(F.col("vehicleSpeed").isNull().cast("int")).alias("speed_nulls"),
+                   F.avg(F.col("XAccelerometer").isNull().cast("int")).alias("acc_nulls")).first()
+    assert stats.d <= 300 and 0 <= stats.lo and stats.hi <= 7000
+    assert 10.0 <= stats.vlo and stats.vhi <= 12.9 + 1e-6
+    assert 0.005 < stats.speed_nulls < 0.02 and 0.01 < stats.acc_nulls < 0.03
+    per_device = df.groupBy("device_id").agg(F.countDistinct("country").alias("c"),
+                                             F.countDistinct("model_name").alias("m"))
+    assert per_device.where("c > 1 or m > 1").count() == 0
+    assert df.where(~F.col("device_id").rlike("^0x[0-9a-f]{13}$")).count() == 0
+
+
+def test_sales_and_product_weights(spark):
+    sales = syn.gen_sales(spark, 50_000)
+    share = {r.location: r["count"] / 50_000 for r in sales.groupBy("location").count().collect()}
+    assert abs(share["south"] - 0.5) < 0.02 and abs(share["north"] - 0.1) < 0.01
+    assert sales.agg(F.min("productid"), F.max("productid")).first() == (1000, 20000)
+    assert sales.where(F.col("r_0") % 90000 != 0).count() == 0
+    products = syn.gen_products(spark)
+    assert products.count() == 19001 and products.select("productid").distinct().count() == 19001
+    status = {r.status: r["count"] for r in products.groupBy("status").count().collect()}
+    assert status["active"] > 0.9 * 19001
+    ts = products.agg(F.min("updatedts"), F.max("updatedts")).first()
+    assert ts[0] >= dt.datetime(2021, 1, 1, 1, 0) and ts[1] <= dt.datetime(2021, 12, 31, 23, 59)
+    env = syn.to_envelopes(sales.limit(10), dt.datetime(2025, 6, 1))
+    assert env.where(F.get_json_object(F.col("body").cast("string"), "$.productid").isNull()).count() == 0
