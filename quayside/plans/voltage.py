@@ -20,7 +20,7 @@ from quayside.ml import features as fx
 from quayside.ml.explain import feature_importance, fit_modes, impute_modes, shapley_values
 from quayside.ml.pipeline import VoltageFeatures
 from quayside.ml.training import (
-    REFERENCE_SETTINGS, fit_voltage_model, hyperparameter_search, load_model,
+    BOOSTER_DEFAULTS, fit_voltage_model, hyperparameter_search, load_model,
     model_exists, model_path, regression_metrics, save_model, score,
 )
 from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS
@@ -67,7 +67,7 @@ def train_and_register(spark: SparkSession, folder: str, name: str = MODEL_NAME,
                        version: str | None = None, settings: dict | None = None):
     """Fit on the train split, save under name and version with its settings
     and per-split metrics; returns (model, version, scored rows)."""
-    settings = {**REFERENCE_SETTINGS, **(settings or {})}
+    settings = {**BOOSTER_DEFAULTS, **(settings or {})}
     version = version or default_version(spark, folder, settings)
     rows = split_rows(spark, folder)
     model = fit_voltage_model(rows, calendar_keys(spark, folder), settings)
@@ -83,7 +83,7 @@ def train_and_register(spark: SparkSession, folder: str, name: str = MODEL_NAME,
 def registered_model(spark: SparkSession, folder: str, name: str = MODEL_NAME,
                      version: str | None = None) -> tuple[PipelineModel, str]:
     """The model registered for this input (trained now if there is none)."""
-    version = version or default_version(spark, folder, REFERENCE_SETTINGS)
+    version = version or default_version(spark, folder, BOOSTER_DEFAULTS)
     if model_exists(spark, registry_root(spark), name, version):
         return load_model(registry_root(spark), name, version), version
     model, version, _ = train_and_register(spark, folder, name, version)
