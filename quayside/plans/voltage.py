@@ -20,7 +20,7 @@ from quayside.ml import features as fx
 from quayside.ml.explain import feature_importance, fit_modes, impute_modes, shapley_values
 from quayside.ml.pipeline import VoltageFeatures
 from quayside.ml.training import (
-    BOOSTER_DEFAULTS, fit_voltage_model, hyperparameter_search, load_model,
+    BOOSTER_DEFAULTS, fit_voltage_model, free_version, hyperparameter_search, load_model,
     model_exists, model_path, regression_metrics, save_model, score,
 )
 from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS
@@ -71,12 +71,13 @@ def train_and_register(spark: SparkSession, folder: str, name: str = MODEL_NAME,
     version = version or default_version(spark, folder, settings)
     rows = split_rows(spark, folder)
     model = fit_voltage_model(rows, calendar_keys(spark, folder), settings)
+    version = free_version(spark, registry_root(spark), name, version)
     path = save_model(model, registry_root(spark), name, version)
     scored = score(model, rows).select(
         "enqueuedTime", "Partition", "split", F.col(fx.TARGET).alias("label"), "prediction")
     metrics = regression_metrics(scored)
     metrics.withColumn("settings", F.lit(json.dumps(settings, sort_keys=True))) \
-        .write.mode("overwrite").parquet(f"{path}/quality")
+        .write.mode("errorifexists").parquet(f"{path}/quality")
     return model, version, scored
 
 
