@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.casts import finite_or_null
 from quayside.functions.random import row_key, seeded_uniform
-from quayside.functions.time import parse_reading_time
+from quayside.functions.time import parse_reading_time, utc_date, utc_hour
 
 RAW_FEATURES = ["engineRPM", "XAccelerometer", "modelName", "eventTS", "country", "vehicleSpeed"]
 TARGET = "internalBatteryVoltage"
@@ -80,7 +80,7 @@ def with_calendar(df: DataFrame) -> DataFrame:
     """Whole epoch seconds and a Saturday-or-Sunday flag, in UTC."""
     return df.withColumns({
         "unix_time": F.unix_seconds("event_time"),
-        "is_weekend": F.dayofweek("event_time").isin(1, 7),
+        "is_weekend": F.dayofweek(utc_date("event_time")).isin(1, 7),
     })
 
 
@@ -102,7 +102,7 @@ def holiday_keys(calendar: DataFrame, max_keys: int = MAX_CATEGORIES) -> list[st
 
 def is_holiday(keys: list[str]) -> Column:
     key = F.concat_ws("|", F.upper(F.trim("country")),
-                      F.date_format(F.to_date("event_time"), "yyyy-MM-dd"))
+                      F.date_format(utc_date("event_time"), "yyyy-MM-dd"))
     return F.when(F.col("country").isNull(), F.lit(False)).otherwise(
         F.coalesce(key.isin(keys), F.lit(False)) if keys else F.lit(False))
 
@@ -113,16 +113,16 @@ def with_holiday(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def with_cyclic(df: DataFrame) -> DataFrame:
     """Hour of day, week (from Monday), month and year on the unit circle."""
-    ts = F.col("event_time")
-    hour = F.hour(ts)
-    days_in_month = F.dayofmonth(F.last_day(ts))
-    days_in_year = F.datediff(F.make_date(F.year(ts) + 1, F.lit(1), F.lit(1)),
-                              F.make_date(F.year(ts), F.lit(1), F.lit(1)))
+    day = utc_date("event_time")
+    hour = utc_hour("event_time")
+    days_in_month = F.dayofmonth(F.last_day(day))
+    days_in_year = F.datediff(F.make_date(F.year(day) + 1, F.lit(1), F.lit(1)),
+                              F.make_date(F.year(day), F.lit(1), F.lit(1)))
     periods = {
         "day": (hour, F.lit(24)),
-        "week": (F.weekday(ts) * 24 + hour, F.lit(168)),
-        "month": ((F.dayofmonth(ts) - 1) * 24 + hour, days_in_month * 24),
-        "year": ((F.dayofyear(ts) - 1) * 24 + hour, days_in_year * 24),
+        "week": (F.weekday(day) * 24 + hour, F.lit(168)),
+        "month": ((F.dayofmonth(day) - 1) * 24 + hour, days_in_month * 24),
+        "year": ((F.dayofyear(day) - 1) * 24 + hour, days_in_year * 24),
     }
     cols = {}
     for name, (h, p) in periods.items():
@@ -134,7 +134,7 @@ def with_cyclic(df: DataFrame) -> DataFrame:
 
 def with_hour_onehot(df: DataFrame) -> DataFrame:
     """25 indicators: the UTC hour, or slot 24 for an imputed time."""
-    slot = F.when(F.col("event_time_missing"), F.lit(24)).otherwise(F.hour("event_time"))
+    slot = F.when(F.col("event_time_missing"), F.lit(24)).otherwise(utc_hour("event_time"))
     return df.withColumn("hour_onehot", F.array(*[
         F.when(slot == i, F.lit(1)).otherwise(F.lit(0)) for i in range(25)]))
 

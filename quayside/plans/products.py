@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from quayside.operators.dimension import (
     INSERTED, MATCHED, MISSING, PRODUCT_COLUMNS, PRODUCT_SCHEMA,
-    merge_branches, recode_origin, snapshot_rows, soft_deleted, validate_snapshots,
+    merge_branches, recode_origin, snapshot_rows, validate_snapshots,
 )
 from quayside.session import Workspace
 from quayside.sources.tables import PRODUCT_SNAPSHOTS, read_table
+from quayside.upkeep.catalog import sql_over
 
 log = logging.getLogger(__name__)
 
@@ -180,9 +181,15 @@ def product_merge_missing_flags(spark: SparkSession, folder: str, snapshot_id: i
 
 
 def soft_deleted_products(spark: SparkSession, folder: str, snapshot_id: int = 3) -> DataFrame:
-    """Silver products flagged as gone from the source, after snapshot s."""
-    dim, _ = product_dimension(spark, folder, snapshot_id)
-    return soft_deleted(dim)
+    """Silver products flagged as gone from the source, after snapshot s.
+
+    Written as SQL over the silver table; the ``LIKE 'not%'`` prefix match
+    reaches the Parquet scan as a pushed string-prefix filter.
+    """
+    ws = Workspace(spark)
+    dim, run = product_dimension(spark, folder, snapshot_id, ws=ws)
+    return sql_over(dim, f"{ws.namespace}_silver_products",
+                    "SELECT * FROM {view} WHERE status LIKE 'not%'")
 
 
 def product_snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,3 +161,22 @@ def test_reading_time_formats(spark, text, expected):
     from quayside.functions.time import parse_reading_time
     got = spark.createDataFrame([(text,)], "t string").select(parse_reading_time("t")).first()[0]
     assert got == expected
+
+
+def test_time_features_ignore_the_session_time_zone(spark):
+    from quayside.functions.time import parse_reading_time
+    rows = spark.createDataFrame([("2025/06/07 23:30:00",), ("2025-06-08T00:30:00.000Z",)], "eventTS string")
+    out = {}
+    for zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            df = rows.withColumn("event_time", parse_reading_time("eventTS")) \
+                .withColumn("event_time_missing", F.lit(False))
+            df = fx.with_hour_onehot(fx.with_cyclic(fx.with_calendar(df)))
+            out[zone] = [(r.unix_time, r.is_weekend, r.day_sin, r.week_cos, r.hour_onehot)
+                         for r in df.collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert out["UTC"] == out["America/Los_Angeles"]
+    assert out["UTC"][0][0] == 1749339000 and out["UTC"][0][1] is True
+    assert out["UTC"][1][4][0] == 1
