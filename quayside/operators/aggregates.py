@@ -104,3 +104,37 @@ def column_modes(df: DataFrame, columns: list[str]) -> DataFrame:
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(F.broadcast(modes), "column_name", "left").select(
         "column_name", "mode", F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences"))
+
+
+def ingest_rate(bronze: DataFrame) -> DataFrame:
+    """Per landing batch and broker partition: messages, sequence and arrival
+    ranges, and messages per second of arrival span (null for a zero span)."""
+    agg = bronze.groupBy("_ingested_at", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("sequenceNumber").alias("min_sequence"), F.max("sequenceNumber").alias("max_sequence"),
+        F.min("enqueuedTime").alias("first_enqueued"), F.max("enqueuedTime").alias("last_enqueued"),
+    )
+    span = (F.unix_micros("last_enqueued") - F.unix_micros("first_enqueued")) / F.lit(1e6)
+    return agg.withColumn("rows_per_second", F.when(span > 0, F.col("messages") / span))
+
+
+def arrival_lag(silver: DataFrame, late_seconds: int = 600) -> DataFrame:
+    """How long readings take to arrive, per hour of arrival.
+
+    The lag is arrival time minus the parsed reading time.  Per one-hour
+    window of ``enqueuedTime``: readings, readings with a readable time, mean
+    and greatest lag in seconds, and how many arrived more than
+    ``late_seconds`` after they were taken.  This is the spread a watermark
+    delay has to cover.
+    """
+    from quayside.functions.time import parse_reading_time
+    lag = (F.unix_micros("enqueuedTime") - F.unix_micros(parse_reading_time("eventTS"))) / F.lit(1e6)
+    return (silver.withColumn("_lag", lag)
+            .groupBy(F.window("enqueuedTime", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count("_lag").alias("timed_readings"),
+                 F.avg("_lag").alias("mean_lag_seconds"),
+                 F.max("_lag").alias("max_lag_seconds"),
+                 F.count(F.when(F.col("_lag") > F.lit(late_seconds), F.lit(1))).alias("late_readings"))
+            .select(F.col("w.start").alias("window_start"), "readings", "timed_readings",
+                    "mean_lag_seconds", "max_lag_seconds", "late_readings"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.casts import date_or_null, integer_or_null, number_or_null
 from quayside.functions.json import json_text
-from quayside.operators.aggregates import daily_origin_revenue, sales_per_origin as per_origin
+from quayside.operators.aggregates import daily_origin_revenue, ingest_rate
+from quayside.operators.aggregates import sales_per_origin as per_origin
 from quayside.operators.joins import sales_with_products
 from quayside.operators.parse import refine_sales
 from quayside.operators.validate import quarantine, sales_reason
@@ -87,6 +88,12 @@ def sales_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(land_sales(spark, folder, ws)).select(*BRONZE_COLUMNS)
 
 
+def sales_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, sequence and arrival ranges and rate per landing batch and partition."""
+    ws = Workspace(spark)
+    return ingest_rate(spark.table(land_sales(spark, folder, ws)))
+
+
 def sales_silver_refine(spark: SparkSession, folder: str) -> DataFrame:
     """Silver sales table streamed from bronze."""
     ws = Workspace(spark)

@@ -96,3 +96,20 @@ UNION ALL SELECT 'sales_messages', count(*), count(*) FROM sales_messages
 UNION ALL SELECT 'product_snapshots', count(*), count(*) FROM product_snapshots
 UNION ALL SELECT 'holiday_calendar', count(*), count(*) FROM holiday_calendar
 """
+
+ARRIVAL_LAG_SQL = f"""
+WITH {SILVER_CTES},
+timed AS (
+  SELECT enqueuedTime,
+         (epoch_us(enqueuedTime) - epoch_us(
+            CASE WHEN regexp_full_match(eventTS, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})')
+                   THEN TRY_CAST(eventTS AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+                 WHEN regexp_full_match(eventTS, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                   THEN try_strptime(eventTS, '%Y/%m/%d %H:%M:%S') END)) / 1000000.0 AS lag,
+         epoch_us(enqueuedTime) - epoch_us(enqueuedTime) % 3600000000 AS w
+  FROM silver)
+SELECT make_timestamp(w) AS window_start, count(*) AS readings, count(lag) AS timed_readings,
+       avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds,
+       count(*) FILTER (WHERE lag > 600) AS late_readings
+FROM timed GROUP BY w
+"""

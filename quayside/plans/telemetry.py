@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quayside.functions.json import json_text
 from quayside.functions.random import row_key, seeded_uniform
 from quayside.operators.aggregates import (
-    active_devices_approx, column_modes, voltage_quantiles_approx, window_reading_stats,
+    active_devices_approx, arrival_lag, column_modes, ingest_rate, voltage_quantiles_approx,
+    window_reading_stats,
 )
 from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS, refine_telemetry
 from quayside.operators.validate import quarantine, telemetry_reason
@@ -188,14 +189,12 @@ def telemetry_gold_incremental_refresh(spark: SparkSession, folder: str) -> Data
 def telemetry_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, sequence and arrival ranges and rate per landing batch and partition."""
     ws = Workspace(spark)
-    bronze = spark.table(land_telemetry(spark, folder, ws))
-    agg = bronze.groupBy("_ingested_at", "partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.min("sequenceNumber").alias("min_sequence"), F.max("sequenceNumber").alias("max_sequence"),
-        F.min("enqueuedTime").alias("first_enqueued"), F.max("enqueuedTime").alias("last_enqueued"),
-    )
-    span = (F.unix_micros("last_enqueued") - F.unix_micros("first_enqueued")) / F.lit(1e6)
-    return agg.withColumn("rows_per_second", F.when(span > 0, F.col("messages") / span))
+    return ingest_rate(spark.table(land_telemetry(spark, folder, ws)))
+
+
+def telemetry_arrival_lag(spark: SparkSession, folder: str, late_seconds: int = 600) -> DataFrame:
+    """Per hour of arrival: readings, mean and greatest arrival lag, late readings."""
+    return arrival_lag(silver_telemetry_batch(spark, folder), late_seconds)
 
 
 def telemetry_active_devices_approx(spark: SparkSession, folder: str) -> DataFrame:

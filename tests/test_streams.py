@@ -192,3 +192,15 @@ def test_incremental_gold_equals_one_full_run(spark, small, scratch):
             assert (got[key][c] is None) == (row[c] is None)
             if row[c] is not None:
                 assert got[key][c] == pytest.approx(row[c], rel=1e-9)
+
+
+def test_ingest_rate_accounts_for_every_message(spark, small):
+    from quayside.plans.sales import sales_ingest_rate
+    rows = sales_ingest_rate(spark, small).collect()
+    total = spark.read.parquet(os.path.join(small, "sales_messages.parquet")).count()
+    assert sum(r.messages for r in rows) == total
+    for r in rows:
+        assert r.min_sequence <= r.max_sequence and r.first_enqueued <= r.last_enqueued
+        if r.first_enqueued < r.last_enqueued:
+            span = (r.last_enqueued - r.first_enqueued).total_seconds()
+            assert r.rows_per_second == pytest.approx(r.messages / span)
