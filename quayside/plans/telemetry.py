@@ -33,16 +33,21 @@ from quayside.upkeep.history import as_of_timestamp, as_of_version, ingest_histo
 # ---- building blocks ----------------------------------------------------------------
 
 
-def land_telemetry(spark: SparkSession, folder: str, ws: Workspace) -> str:
-    """Land the telemetry topic into the bronze table and, independently, a
-    bronze folder registered as a second table; returns the bronze table."""
+def land_telemetry(spark: SparkSession, folder: str, ws: Workspace,
+                   with_copy: bool = False) -> str:
+    """Land the telemetry topic into the bronze table; returns its name.
+
+    With ``with_copy`` a second, independent query with its own checkpoint also
+    writes the rows to a bronze folder, registered as a table.
+    """
     table = ws.table("bronze_telemetry")
-    copy_path = ws.path("bronze_telemetry_copy")
+    copy_path = ws.path("bronze_telemetry_copy") if with_copy else None
     wait_for(*land_bronze(stream_messages(spark, folder, TELEMETRY_TOPIC), table,
                           ws.path("bronze_telemetry/stream"), ws.checkpoint("bronze_telemetry"),
                           copy_path=copy_path,
                           copy_checkpoint=ws.checkpoint("bronze_telemetry_copy")))
-    register_folder(spark, ws.table("bronze_telemetry_copy"), copy_path)
+    if with_copy:
+        register_folder(spark, ws.table("bronze_telemetry_copy"), copy_path)
     return table
 
 
@@ -108,8 +113,10 @@ def seeded_sample(df: DataFrame, n: int, seed: int, key_columns: list[str]) -> D
 # ---- query entry points: landing and silver ------------------------------------------
 
 def telemetry_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze telemetry after landing every message once, plus an independent
+    copy in a second bronze folder."""
     ws = Workspace(spark)
-    return spark.table(land_telemetry(spark, folder, ws)).select(*BRONZE_COLUMNS)
+    return spark.table(land_telemetry(spark, folder, ws, with_copy=True)).select(*BRONZE_COLUMNS)
 
 
 def telemetry_silver_refine(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,3 +204,12 @@ def test_ingest_rate_accounts_for_every_message(spark, small):
         if r.first_enqueued < r.last_enqueued:
             span = (r.last_enqueued - r.first_enqueued).total_seconds()
             assert r.rows_per_second == pytest.approx(r.messages / span)
+
+
+def test_bronze_landing_writes_an_independent_copy(spark, small):
+    from quayside.plans.telemetry import telemetry_bronze_landing
+    landed = telemetry_bronze_landing(spark, small)
+    namespace = landed.inputFiles()[0].split("/run-")[1].split("/")[0]
+    copy = spark.table(f"quayside_{namespace}.bronze_telemetry_copy")
+    cols = ENVELOPE_COLUMNS
+    assert _bag(copy, cols) == _bag(landed, cols)
