@@ -42,8 +42,16 @@ def registry_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/model_registry"
 
 
-def split_rows(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
-    return fx.assign_split(fx.training_rows(silver_telemetry_batch(spark, folder)), seed)
+def split_rows(spark: SparkSession, folder: str, seed: int = SPLIT_SEED,
+               ws: Workspace | None = None) -> DataFrame:
+    """Training rows with their split, written once to the run's workspace.
+
+    Fitting takes several aggregation passes; they read the written columns
+    instead of parsing every message body again.
+    """
+    ws = ws or Workspace(spark)
+    rows = fx.assign_split(fx.training_rows(silver_telemetry_batch(spark, folder)), seed)
+    return ws.materialize(rows, f"training_rows_seed_{seed}")
 
 
 def calendar_keys(spark: SparkSession, folder: str) -> list[str]:

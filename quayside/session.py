@@ -85,3 +85,13 @@ class Workspace:
 
     def table(self, name: str) -> str:
         return f"{self.namespace}.{name}"
+
+    def materialize(self, df, name: str):
+        """Write ``df`` once as Parquet below the run folder and read it back.
+
+        Later passes then read only the columns they need from columnar files
+        instead of recomputing the whole lineage, and the lineage is cut.
+        """
+        path = self.path(name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
