@@ -186,9 +186,9 @@ def telemetry_gold_incremental_refresh(spark: SparkSession, folder: str) -> Data
     """Gold folded from silver files not loaded before; equal to one full run."""
     ws = Workspace(spark)
     silver, path = refine_telemetry_stream(spark, land_telemetry(spark, folder, ws), ws)
-    state = ws.table("gold_telemetry_sums")
+    state = ws.path("gold_telemetry_sums")
     wait_for(refresh_telemetry_gold(spark, path, spark.table(silver).schema, state,
-                                    ws.path("gold_telemetry_sums"),
+                                    ws.path("gold_telemetry_staging"),
                                     ws.checkpoint("gold_telemetry_sums")))
     return telemetry_gold_view(spark, state)
 

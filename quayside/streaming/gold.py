@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.aggregates import READINGS, means_from_sums, window_reading_sums
 from quayside.operators.joins import sales_with_products
-from quayside.sources.tables import table_exists, table_location
 from quayside.streaming.refine import stream_table
 from quayside.streaming.sinks import append_to_table
 
@@ -38,43 +37,65 @@ def _merge_sums(current: DataFrame, delta: DataFrame) -> DataFrame:
     return both.groupBy(*WINDOW_KEYS).agg(*aggs)
 
 
-def incremental_gold_writer(spark: SparkSession, state_table: str, root: str, width: str):
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def incremental_gold_writer(spark: SparkSession, state_path: str, staging: str, width: str):
     """``foreachBatch`` function folding new silver rows into stored window sums.
 
-    Batch ``n`` writes the merged sums to ``root/v-<n>`` and then points the
-    state table there.  A batch that is run again after a failure finds the
-    table already at its own version and does nothing, so no rows count twice.
+    The sums are partitioned by the day of the window start, and a batch
+    rewrites only the days it touches (dynamic partition overwrite), so the
+    cost of a batch follows its own size, not the size of gold.  Every
+    rewritten day records the batch id that folded it; a batch run again after
+    a failure skips the days that already carry its id, so no row counts twice.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        target = f"{root}/v-{batch_id:08d}"
-        delta = window_reading_sums(batch, width)
-        if table_exists(spark, state_table):
-            if table_location(spark, state_table).rstrip("/").endswith(f"v-{batch_id:08d}"):
+        delta = (window_reading_sums(batch, width)
+                 .withColumn("window_day", F.to_date(F.col("window_start"))))
+        days = [r.window_day for r in delta.select("window_day").distinct().collect()]
+        if not days:
+            return
+        pending = days
+        if _exists(spark, state_path):
+            state = spark.read.parquet(state_path).where(F.col("window_day").isin(days))
+            done = {r.window_day for r in state.where(F.col("folded_batch") >= batch_id)
+                    .select("window_day").distinct().collect()}
+            pending = [d for d in days if d not in done]
+            if not pending:
                 return
-            merged = _merge_sums(spark.table(state_table), delta)
-            merged.write.mode("overwrite").parquet(target)
-            spark.sql(f"ALTER TABLE {state_table} SET LOCATION '{target}'")
+            current = state.where(F.col("window_day").isin(pending)).drop("folded_batch")
+            merged = _merge_sums(current.drop("window_day"),
+                                 delta.where(F.col("window_day").isin(pending)).drop("window_day"))
         else:
-            delta.write.mode("overwrite").parquet(target)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {state_table} USING parquet LOCATION '{target}'")
-        spark.catalog.refreshTable(state_table)
+            merged = _merge_sums(delta.limit(0).drop("window_day"), delta.drop("window_day"))
+        stage = f"{staging}/batch-{batch_id:08d}"
+        (merged.withColumn("window_day", F.to_date(F.col("window_start")))
+         .withColumn("folded_batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").partitionBy("window_day").parquet(stage))
+        (spark.read.parquet(stage).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_day").parquet(state_path))
 
     return fold
 
 
 def refresh_telemetry_gold(spark: SparkSession, silver_path: str, silver_schema,
-                           state_table: str, root: str, checkpoint: str,
+                           state_path: str, staging: str, checkpoint: str,
                            width: str = "1 hour") -> StreamingQuery:
     """Fold the silver files not loaded before into the gold window sums, then stop.
 
     The file source's checkpoint remembers which files were taken.
     """
     files = spark.readStream.schema(silver_schema).parquet(silver_path)
-    return (files.writeStream.foreachBatch(incremental_gold_writer(spark, state_table, root, width))
+    return (files.writeStream
+            .foreachBatch(incremental_gold_writer(spark, state_path, staging, width))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def telemetry_gold_view(spark: SparkSession, state_table: str) -> DataFrame:
+def telemetry_gold_view(spark: SparkSession, state_path: str) -> DataFrame:
     """Gold window statistics from the stored sums."""
-    return means_from_sums(spark.table(state_table))
+    return means_from_sums(spark.read.parquet(state_path))

@@ -173,14 +173,16 @@ def test_incremental_gold_equals_one_full_run(spark, small, scratch):
     parts = _parts(spark, small, scratch)
     silver_dir = os.path.join(scratch, "silver")
     ws = Workspace(spark, root=scratch)
-    state = ws.table("gold_sums")
+    state = ws.path("gold_sums")
     schema = refine_telemetry(decode_body(read_messages(spark, small, "telemetry_messages"))).schema
     for i, part in enumerate(parts):
         refine_telemetry(decode_body(spark.read.parquet(part))).write.mode("append").parquet(silver_dir)
-        wait_for(refresh_telemetry_gold(spark, silver_dir, schema, state, ws.path("gold"),
+        wait_for(refresh_telemetry_gold(spark, silver_dir, schema, state, ws.path("staging"),
                                         ws.checkpoint("gold")))
-    wait_for(refresh_telemetry_gold(spark, silver_dir, schema, state, ws.path("gold"),
+    wait_for(refresh_telemetry_gold(spark, silver_dir, schema, state, ws.path("staging"),
                                     ws.checkpoint("gold")))
+    folded = spark.read.parquet(state).groupBy("window_day").agg(F.countDistinct("folded_batch").alias("n"))
+    assert folded.where("n > 1").count() == 0
     full = window_reading_stats(spark.read.parquet(silver_dir))
     keys = ["window_start", "country", "modelName"]
     got = {tuple(r[k] for k in keys): r for r in telemetry_gold_view(spark, state).collect()}
@@ -213,3 +215,16 @@ def test_bronze_landing_writes_an_independent_copy(spark, small):
     copy = spark.table(f"quayside_{namespace}.bronze_telemetry_copy")
     cols = ENVELOPE_COLUMNS
     assert _bag(copy, cols) == _bag(landed, cols)
+
+
+def test_incremental_gold_batch_retry_counts_once(spark, small, scratch):
+    from quayside.streaming.gold import incremental_gold_writer
+    silver = refine_telemetry(decode_body(read_messages(spark, small, "telemetry_messages")))
+    state = os.path.join(scratch, "state")
+    fold = incremental_gold_writer(spark, state, os.path.join(scratch, "staging"), "1 hour")
+    fold(silver, 0)
+    first = telemetry_gold_view(spark, state).agg(F.sum("readings")).first()[0]
+    fold(silver, 0)
+    assert telemetry_gold_view(spark, state).agg(F.sum("readings")).first()[0] == first
+    fold(silver, 1)
+    assert telemetry_gold_view(spark, state).agg(F.sum("readings")).first()[0] == 2 * first
