@@ -50,3 +50,33 @@ def stream_messages(spark: SparkSession, folder: str, topic: str | None = None,
 def decode_body(envelopes: DataFrame) -> DataFrame:
     """Body bytes read as UTF-8 text; null stays null and empty stays empty."""
     return envelopes.withColumn("body", F.col("body").cast("string"))
+
+
+def stream_topic(spark: SparkSession, fmt: str, options: dict[str, str],
+                 adapter=None, schema: str | None = None) -> DataFrame:
+    """Envelopes from any streaming source format, such as a broker connector.
+
+    ``adapter`` maps the connector's columns onto the envelope columns; for a
+    Kafka-style source use :func:`kafka_envelopes`.  Folder formats need the
+    envelope ``schema``.
+    """
+    reader = spark.readStream.format(fmt).options(**options)
+    if schema:
+        reader = reader.schema(schema)
+    frame = reader.load()
+    return adapter(frame) if adapter else frame.select(*ENVELOPE_COLUMNS)
+
+
+def kafka_envelopes(records: DataFrame) -> DataFrame:
+    """Kafka-style records (value, partition, offset, timestamp) as envelopes.
+
+    The offset is both the position text and the sequence number, as offsets
+    count messages within a partition.
+    """
+    return records.select(
+        F.col("value").alias("body"),
+        F.col("partition").cast("string").alias("partition"),
+        F.col("offset").cast("string").alias("offset"),
+        F.col("offset").cast("bigint").alias("sequenceNumber"),
+        F.col("timestamp").cast("timestamp").alias("enqueuedTime"),
+    )

@@ -228,3 +228,23 @@ def test_incremental_gold_batch_retry_counts_once(spark, small, scratch):
     assert telemetry_gold_view(spark, state).agg(F.sum("readings")).first()[0] == first
     fold(silver, 1)
     assert telemetry_gold_view(spark, state).agg(F.sum("readings")).first()[0] == 2 * first
+
+
+def test_connector_adapters_and_generic_source(spark, small, scratch):
+    import datetime as _dt
+
+    from quayside.sources.messages import ENVELOPE_SCHEMA, kafka_envelopes, stream_topic
+    from quayside.streaming.publish import publish, to_kafka_records
+    records = spark.createDataFrame(
+        [(b"k", b'{"a":1}', "topic", 2, 41, _dt.datetime(2025, 6, 1, 1, 0))],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    env = kafka_envelopes(records).first()
+    assert (env.partition, env.offset, env.sequenceNumber) == ("2", "41", 41)
+    assert to_kafka_records(kafka_envelopes(records)).columns == ["key", "value"]
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox, exist_ok=True)
+    shutil.copy(os.path.join(small, "telemetry_messages.parquet"), os.path.join(inbox, "m.parquet"))
+    stream = stream_topic(spark, "parquet", {"path": inbox}, schema=ENVELOPE_SCHEMA)
+    out = os.path.join(scratch, "out")
+    wait_for(publish(stream, "parquet", {"path": out}, os.path.join(scratch, "ck")))
+    assert spark.read.parquet(out).count() == spark.read.parquet(inbox).count()
