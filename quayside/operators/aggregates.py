@@ -138,3 +138,35 @@ def arrival_lag(silver: DataFrame, late_seconds: int = 600) -> DataFrame:
                  F.count(F.when(F.col("_lag") > F.lit(late_seconds), F.lit(1))).alias("late_readings"))
             .select(F.col("w.start").alias("window_start"), "readings", "timed_readings",
                     "mean_lag_seconds", "max_lag_seconds", "late_readings"))
+
+
+def unknown_products(sales: DataFrame, products: DataFrame, product_rows: int | None = None) -> DataFrame:
+    """Product ids that sales name but the dimension lacks, with sales and first
+    and last arrival.  A left anti join against the (checked-size) dimension,
+    then a partial aggregation per product id."""
+    from quayside.operators.joins import checked_broadcast
+    known = products.select(F.col("productid").cast("bigint").alias("productid")).where(
+        F.col("productid").isNotNull())
+    if product_rows is not None:
+        known = checked_broadcast(known, product_rows)
+    missing = sales.where(F.col("productid").isNotNull()).join(known, "productid", "left_anti")
+    return missing.groupBy("productid").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.min("enqueuedTime").alias("first_seen"),
+        F.max("enqueuedTime").alias("last_seen"),
+    )
+
+
+def device_health(silver: DataFrame) -> DataFrame:
+    """Per device: readings, first and last arrival, and the share of readings
+    missing speed, accelerometer or voltage.  Combined per partition before the
+    shuffle, so the busiest device never meets as raw rows."""
+    def share(c: str):
+        return F.avg(F.col(c).isNull().cast("double")).alias(f"{c}_null_share")
+
+    return silver.where(F.col("deviceID").isNotNull()).groupBy("deviceID").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("enqueuedTime").alias("first_seen"),
+        F.max("enqueuedTime").alias("last_seen"),
+        share("vehicleSpeed"), share("XAccelerometer"), share("internalBatteryVoltage"),
+    )

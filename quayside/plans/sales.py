@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.casts import date_or_null, integer_or_null, number_or_null
 from quayside.functions.json import json_text
-from quayside.operators.aggregates import daily_origin_revenue, ingest_rate
+from quayside.operators.aggregates import daily_origin_revenue, ingest_rate, unknown_products
 from quayside.operators.aggregates import sales_per_origin as per_origin
 from quayside.operators.joins import sales_with_products
 from quayside.operators.parse import refine_sales
@@ -161,6 +161,13 @@ def sales_product_left_join(spark: SparkSession, folder: str) -> DataFrame:
     return sales_with_products(silver_sales_batch(spark, folder), dim, "left", run.rows)
 
 
+def sales_unknown_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids sold but missing from the dimension after all snapshots."""
+    ws = Workspace(spark)
+    dim, run = product_dimension(spark, folder, ws=ws)
+    return unknown_products(silver_sales_batch(spark, folder), dim, run.rows)
+
+
 def sales_per_origin(spark: SparkSession, folder: str) -> DataFrame:
     """Gold rows per product origin."""
     return per_origin(gold_sales_batch(spark, folder))

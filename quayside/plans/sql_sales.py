@@ -124,3 +124,13 @@ checked AS (
   FROM parsed)
 SELECT * FROM checked WHERE reason IS NOT NULL
 """
+
+UNKNOWN_PRODUCTS_SQL = (_dimension("SELECT max(snapshot_id) FROM product_snapshots") + f""",
+{_BRONZE},
+silver AS ({_SILVER_SELECT})
+SELECT productid, count(*) AS sales, min(enqueuedTime) AS first_seen, max(enqueuedTime) AS last_seen
+FROM silver
+WHERE productid IS NOT NULL
+  AND productid NOT IN (SELECT productid FROM dim WHERE productid IS NOT NULL)
+GROUP BY productid
+""")

@@ -113,3 +113,12 @@ SELECT make_timestamp(w) AS window_start, count(*) AS readings, count(lag) AS ti
        count(*) FILTER (WHERE lag > 600) AS late_readings
 FROM timed GROUP BY w
 """
+
+DEVICE_HEALTH_SQL = f"""
+WITH {SILVER_CTES}
+SELECT deviceID, count(*) AS readings, min(enqueuedTime) AS first_seen, max(enqueuedTime) AS last_seen,
+       avg(CAST(vehicleSpeed IS NULL AS DOUBLE)) AS vehicleSpeed_null_share,
+       avg(CAST(XAccelerometer IS NULL AS DOUBLE)) AS XAccelerometer_null_share,
+       avg(CAST(internalBatteryVoltage IS NULL AS DOUBLE)) AS internalBatteryVoltage_null_share
+FROM silver WHERE deviceID IS NOT NULL GROUP BY deviceID
+"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quayside.functions.json import json_text
 from quayside.functions.random import row_key, seeded_uniform
 from quayside.operators.aggregates import (
-    active_devices_approx, arrival_lag, column_modes, ingest_rate, voltage_quantiles_approx,
+    active_devices_approx, arrival_lag, column_modes, device_health, ingest_rate,
+    voltage_quantiles_approx,
     window_reading_stats,
 )
 from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS, refine_telemetry
@@ -204,6 +205,11 @@ def telemetry_arrival_lag(spark: SparkSession, folder: str, late_seconds: int =
     return arrival_lag(silver_telemetry_batch(spark, folder), late_seconds)
 
 
+def telemetry_device_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: readings, first and last arrival, and shares of missing readings."""
+    return device_health(silver_telemetry_batch(spark, folder))
+
+
 def telemetry_active_devices_approx(spark: SparkSession, folder: str) -> DataFrame:
     return active_devices_approx(silver_telemetry_batch(spark, folder))
 
