@@ -21,7 +21,7 @@ from quayside.ml.explain import feature_importance, fit_modes, impute_modes, sha
 from quayside.ml.pipeline import VoltageFeatures
 from quayside.ml.training import (
     BOOSTER_DEFAULTS, fit_voltage_model, free_version, hyperparameter_search, load_model,
-    model_exists, model_path, regression_metrics, save_model, score,
+    model_exists, regression_metrics, save_model, score,
 )
 from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS
 from quayside.plans.telemetry import (

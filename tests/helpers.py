@@ -29,7 +29,3 @@ def split_topic(spark, folder: str, topic: str, target: str, parts: int) -> list
         out.append(path)
     return out
 
-
-def release(spark, part_folder: str, inbox: str, name: str) -> None:
-    """Copy one part into the stream's inbox folder as a single file."""
-    spark.read.parquet(part_folder).coalesce(1).write.mode("append").parquet(os.path.join(inbox, name))

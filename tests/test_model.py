@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -94,3 +95,15 @@ def test_shapley_of_a_linear_model(trained):
         w = weights.get(r.feature, 0.0)
         expected = w * (ex[r.example_id][r.feature] - means[r.feature]) if w else 0.0
         assert r.phi == pytest.approx(expected, abs=1e-6)
+
+
+def test_search_picks_the_best_trial_and_shares_preprocessing(spark, trained):
+    from quayside.ml.training import hyperparameter_search
+    folder, rows, _ = trained
+    space = {"maxIter": [5], "maxDepth": [2, 5], "seed": [1]}
+    table, best = hyperparameter_search(rows, calendar_keys(spark, folder), space, max_evals=4)
+    trials = table.orderBy("trial").collect()
+    assert [t.trial for t in trials] == [1, 2] and sum(t.best for t in trials) == 1
+    top = max(trials, key=lambda t: (t.val_r2, -t.trial))
+    assert top.best
+    assert best.stages[1].getOrDefault("maxDepth") == json.loads(top.params)["maxDepth"]

@@ -18,7 +18,7 @@ from quayside.sources.messages import ENVELOPE_COLUMNS, decode_body, read_messag
 from quayside.streaming.counts import live_minute_counts, watermarked_minute_counts
 from quayside.streaming.gold import refresh_telemetry_gold, telemetry_gold_view
 from quayside.streaming.landing import drop_redeliveries, land_bronze
-from quayside.streaming.refine import refine_evolving, stream_table
+from quayside.streaming.refine import refine_evolving
 from quayside.streaming.sinks import append_to_table, wait_for
 from quayside.upkeep.files import compact_table, file_inventory, stale_files
 from quayside.upkeep.history import as_of_timestamp, as_of_version, ingest_history
