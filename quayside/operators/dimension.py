@@ -85,13 +85,24 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
 def merge_branches(target: DataFrame, source: DataFrame, key: str = MERGE_KEY) -> DataFrame:
     """Full outer join of target and source, with the merged columns and a ``branch``.
 
-    ``branch`` is ``matched``, ``inserted`` or ``missing``.
+    ``branch`` is ``matched``, ``inserted`` or ``missing``.  Rows with a null
+    key can never match, so they bypass the join: however many there are, they
+    are not hashed into one shuffle partition.
     """
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in PRODUCT_COLUMNS],
                       F.lit(True).alias("_in_target"))
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in PRODUCT_COLUMNS],
                       F.lit(True).alias("_in_source"))
-    joined = t.join(s, F.col(f"t_{key}") == F.col(f"s_{key}"), "full_outer")
+    t_key, s_key = F.col(f"t_{key}"), F.col(f"s_{key}")
+    joined = t.where(t_key.isNotNull()).join(s.where(s_key.isNotNull()), t_key == s_key, "full_outer")
+    only_target = t.where(t_key.isNull())
+    only_source = s.where(s_key.isNull())
+    for c in PRODUCT_COLUMNS:
+        only_target = only_target.withColumn(f"s_{c}", F.lit(None).cast(source.schema[c].dataType))
+        only_source = only_source.withColumn(f"t_{c}", F.lit(None).cast(target.schema[c].dataType))
+    only_target = only_target.withColumn("_in_source", F.lit(None).cast("boolean"))
+    only_source = only_source.withColumn("_in_target", F.lit(None).cast("boolean"))
+    rows = joined.unionByName(only_target).unionByName(only_source)
     in_t = F.col("_in_target").isNotNull()
     in_s = F.col("_in_source").isNotNull()
     branch = F.when(in_t & in_s, F.lit(MATCHED)).when(in_s, F.lit(INSERTED)).otherwise(F.lit(MISSING))
@@ -104,7 +115,7 @@ def merge_branches(target: DataFrame, source: DataFrame, key: str = MERGE_KEY) -
         else:
             value = F.when(in_s, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}"))
         merged.append(value.alias(c))
-    return joined.select(*merged, branch.alias("branch"))
+    return rows.select(*merged, branch.alias("branch"))
 
 
 def merge_dimension(target: DataFrame, source: DataFrame) -> DataFrame:

@@ -55,9 +55,22 @@ def sales_with_products(sales: DataFrame, products: DataFrame, how: str = "inner
     with null product columns.  Null-key products match nothing.  Works with a
     streaming ``sales`` side and a static ``products`` side.
     """
-    right = _product_side(products)
+    right = _product_side(products).where(F.col("p_productid").isNotNull())
+    left = _sales_side(sales)
+    columns = GOLD_COLUMNS if how == "inner" else LEFT_JOIN_COLUMNS
+    if how != "left":
+        if product_rows is not None:
+            right = checked_broadcast(right, product_rows)
+        return left.join(right, F.col("productid") == F.col("p_productid"), how).select(*columns)
+    # A sale without a product id cannot match.  Its join key gets a flag that
+    # no product carries and a hash of the sale as the value, so in a shuffle
+    # join such sales spread over all partitions instead of meeting in one.
+    no_id = F.col("productid").isNull()
+    left = left.withColumn("_k_none", no_id).withColumn(
+        "_k", F.when(no_id, F.xxhash64("salesid", "purchasedate", "saleslocation"))
+        .otherwise(F.col("productid")))
+    right = right.withColumn("_p_none", F.lit(False))
     if product_rows is not None:
         right = checked_broadcast(right, product_rows)
-    joined = _sales_side(sales).join(right, F.col("productid") == F.col("p_productid"), how)
-    columns = GOLD_COLUMNS if how == "inner" else LEFT_JOIN_COLUMNS
-    return joined.select(*columns)
+    cond = (F.col("_k_none") == F.col("_p_none")) & (F.col("_k") == F.col("p_productid"))
+    return left.join(right, cond, "left").select(*columns)

@@ -24,7 +24,9 @@ from quayside.session import Workspace
 from quayside.sources.messages import TELEMETRY_TOPIC, decode_body, read_messages, stream_messages
 from quayside.sources.tables import register_folder
 from quayside.streaming.gold import refresh_telemetry_gold, telemetry_gold_view
-from quayside.streaming.landing import BRONZE_COLUMNS, drop_redeliveries, land_bronze
+from quayside.streaming.landing import (
+    BRONZE_COLUMNS, deduplicate_to_folder, land_bronze, read_deduplicated,
+)
 from quayside.streaming.publish import to_envelopes
 from quayside.streaming.refine import refine_evolving, refine_to_folder, stream_table
 from quayside.streaming.sinks import append_to_folder, append_to_table, wait_for
@@ -142,11 +144,10 @@ def telemetry_silver_schema_evolution(spark: SparkSession, folder: str) -> DataF
 def telemetry_redelivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (partition, sequenceNumber) however far apart copies arrive."""
     ws = Workspace(spark)
-    table = ws.table("bronze_telemetry_dedup")
-    wait_for(append_to_table(drop_redeliveries(stream_messages(spark, folder, TELEMETRY_TOPIC)),
-                             table, ws.path("bronze_telemetry_dedup"),
-                             ws.checkpoint("bronze_telemetry_dedup")))
-    return spark.table(table)
+    path = ws.path("bronze_telemetry_dedup")
+    wait_for(deduplicate_to_folder(stream_messages(spark, folder, TELEMETRY_TOPIC), path,
+                                   ws.checkpoint("bronze_telemetry_dedup")))
+    return read_deduplicated(spark, path)
 
 
 def telemetry_republish_messages(spark: SparkSession, folder: str) -> DataFrame:

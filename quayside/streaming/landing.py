@@ -56,3 +56,63 @@ def drop_redeliveries(messages: DataFrame, watermark_delay: str | None = None) -
     else:
         deduped = decoded.dropDuplicates(["partition", "sequenceNumber"])
     return deduped.select("partition", "sequenceNumber", "offset", "enqueuedTime", "body")
+
+
+DEDUP_COLUMNS = ["partition", "sequenceNumber", "offset", "enqueuedTime", "body"]
+DEDUP_SCHEMA = ("sequenceNumber bigint, offset string, enqueuedTime timestamp, body string, "
+                "partition string, seq_bucket bigint, batch_id bigint")
+SEQUENCE_BUCKET = 1 << 20
+MAX_PRUNED_BUCKETS = 10_000
+
+
+def read_deduplicated(spark, path: str) -> DataFrame:
+    """Rows of a deduplicated message folder, envelope columns only."""
+    return spark.read.schema(DEDUP_SCHEMA).parquet(path).select(*DEDUP_COLUMNS)
+
+
+def dedup_writer(spark, path: str, bucket: int = SEQUENCE_BUCKET):
+    """``foreachBatch`` function keeping one row per (partition, sequenceNumber)
+    for all time, with no state store.
+
+    Within a batch, copies are dropped by an aggregation that combines rows per
+    input partition before its shuffle, so even a key with a huge group of
+    copies reaches the shuffle a few times only.  The surviving keys are then
+    anti-joined with the keys already written, which are stored by broker
+    partition and sequence-number bucket; only the buckets the batch touches
+    are read.  Each batch writes its own partition folders (``batch_id``) with
+    dynamic overwrite and compares only with earlier batches, so a retried
+    batch replaces its own output and never lets a copy through.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        firsts = (decode_body(batch).dropDuplicates(["partition", "sequenceNumber"])
+                  .withColumn("seq_bucket", F.floor(F.col("sequenceNumber") / F.lit(bucket)).cast("bigint")))
+        fresh = firsts
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+            seen = (spark.read.schema(DEDUP_SCHEMA).parquet(path)
+                    .where(F.col("batch_id") < F.lit(batch_id))
+                    .select("partition", "seq_bucket", "sequenceNumber"))
+            touched = firsts.select("partition", "seq_bucket").distinct() \
+                .limit(MAX_PRUNED_BUCKETS + 1).collect()
+            if len(touched) <= MAX_PRUNED_BUCKETS:
+                keys = [f"{r.partition}|{r.seq_bucket}" for r in touched]
+                seen = seen.where(F.concat_ws("|", "partition", F.col("seq_bucket").cast("string"))
+                                  .isin(keys))
+            fresh = firsts.join(seen, ["partition", "seq_bucket", "sequenceNumber"], "left_anti")
+        (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .select("sequenceNumber", "offset", "enqueuedTime", "body", "partition", "seq_bucket", "batch_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("partition", "seq_bucket", "batch_id").parquet(path))
+
+    return write
+
+
+def deduplicate_to_folder(messages: DataFrame, path: str, checkpoint: str,
+                          available_now: bool = True):
+    """Stream messages into a folder holding each (partition, sequenceNumber) once."""
+    writer = (messages.writeStream.foreachBatch(dedup_writer(messages.sparkSession, path))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -121,14 +121,23 @@ def test_silver_gains_new_field_without_rewriting(spark, small, scratch):
 
 
 def test_redeliveries_removed_across_batches(spark, small, scratch):
+    from quayside.streaming.landing import deduplicate_to_folder, dedup_writer, read_deduplicated
     parts = _parts(spark, small, scratch, parts=2)
     inbox = os.path.join(scratch, "inbox")
     ws = Workspace(spark, root=scratch)
     table = ws.table("dedup")
+    path = ws.path("dedup_folder")
     for i, part in enumerate(parts + parts[:1]):
         _inbox_add(part, inbox, i)
         wait_for(append_to_table(drop_redeliveries(stream_messages(spark, inbox)), table,
                                  ws.path("dedup"), ws.checkpoint("dedup")))
+        wait_for(deduplicate_to_folder(stream_messages(spark, inbox), path, ws.checkpoint("dedup_folder")))
+    before = _bag(read_deduplicated(spark, path), ENVELOPE_COLUMNS)
+    assert before == _bag(spark.table(table), ENVELOPE_COLUMNS)
+    # Running a batch again after a failure replaces its own output.
+    retry = dedup_writer(spark, path)
+    retry(spark.read.parquet(parts[0]), 0)
+    assert _bag(read_deduplicated(spark, path), ENVELOPE_COLUMNS) == before
     out = spark.table(table)
     source = read_messages(spark, small, "telemetry_messages")
     assert out.count() == source.select("partition", "sequenceNumber").distinct().count()
@@ -248,3 +257,20 @@ def test_connector_adapters_and_generic_source(spark, small, scratch):
     out = os.path.join(scratch, "out")
     wait_for(publish(stream, "parquet", {"path": out}, os.path.join(scratch, "ck")))
     assert spark.read.parquet(out).count() == spark.read.parquet(inbox).count()
+
+
+def test_a_hot_group_of_copies_is_combined_before_the_shuffle(spark, scratch):
+    from quayside.streaming.landing import dedup_writer, read_deduplicated
+    t0 = dt.datetime(2025, 6, 1)
+    # Made-up envelopes: one message delivered 5,000 times plus 50 distinct ones.
+    rows = [(b'{"device_id":"0x1"}', "0", "7", 7, t0)] * 5000 + \
+        [(b"{}", "1", str(i), i, t0) for i in range(50)]
+    batch = spark.createDataFrame(rows, "body binary, partition string, offset string, "
+                                        "sequenceNumber bigint, enqueuedTime timestamp").repartition(4)
+    plan = decode_body(batch).dropDuplicates(["partition", "sequenceNumber"]) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first" in plan
+    path = os.path.join(scratch, "dedup")
+    dedup_writer(spark, path)(batch, 0)
+    out = read_deduplicated(spark, path)
+    assert out.count() == 51 and out.where("partition = '0'").count() == 1
