@@ -274,3 +274,18 @@ def test_a_hot_group_of_copies_is_combined_before_the_shuffle(spark, scratch):
     dedup_writer(spark, path)(batch, 0)
     out = read_deduplicated(spark, path)
     assert out.count() == 51 and out.where("partition = '0'").count() == 1
+
+
+def test_republished_bodies_parse_back_to_silver(spark, small):
+    from quayside.plans.telemetry import telemetry_republish_messages
+    from quayside.streaming.publish import REPUBLISHED_FIELDS
+    out = telemetry_republish_messages(spark, small)
+    schema = ("deviceID string, country string, modelName string, engineRPM double, "
+              "vehicleSpeed double, internalBatteryVoltage double, XAccelerometer double, eventTS string")
+    parsed = out.select("partition", F.from_json("body", schema).alias("j")).select("partition", "j.*")
+    silver = refine_telemetry(decode_body(read_messages(spark, small, "telemetry_messages")))
+    assert _bag(parsed, ["partition", *REPUBLISHED_FIELDS]) == \
+        _bag(silver.withColumnRenamed("Partition", "partition"), ["partition", *REPUBLISHED_FIELDS])
+    keys = out.select(F.json_object_keys("body").alias("k")).distinct().collect()
+    assert {tuple(r.k) for r in keys} == {tuple(REPUBLISHED_FIELDS)}
+    assert out.select("enqueuedTime").distinct().count() == 1
