@@ -28,6 +28,7 @@ from quayside.plans.telemetry import (
     land_telemetry, refine_telemetry_stream, seeded_sample, silver_telemetry_batch,
 )
 from quayside.session import Workspace, shared_root
+from quayside.sources.files import file_status
 from quayside.sources.messages import TELEMETRY_TOPIC, topic_file
 from quayside.sources.tables import HOLIDAY_CALENDAR, read_table
 from quayside.streaming.refine import stream_table
@@ -60,13 +61,8 @@ def calendar_keys(spark: SparkSession, folder: str) -> list[str]:
 
 def default_version(spark: SparkSession, folder: str, settings: dict) -> str:
     """Version id from the training input's file status and the settings."""
-    jvm = spark.sparkContext._jvm
-    status = []
-    for path in (topic_file(folder, TELEMETRY_TOPIC), f"{folder.rstrip('/')}/{HOLIDAY_CALENDAR}.parquet"):
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        st = fs.getFileStatus(hpath)
-        status.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    status = [":".join(map(str, file_status(spark, path))) for path in (
+        topic_file(folder, TELEMETRY_TOPIC), f"{folder.rstrip('/')}/{HOLIDAY_CALENDAR}.parquet")]
     text = json.dumps({"inputs": status, "settings": settings, "seed": SPLIT_SEED}, sort_keys=True)
     return "v-" + hashlib.md5(text.encode("utf-8")).hexdigest()[:16]
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.aggregates import READINGS, means_from_sums, window_reading_sums
 from quayside.operators.joins import sales_with_products
+from quayside.sources.files import path_exists
 from quayside.streaming.refine import stream_table
 from quayside.streaming.sinks import append_to_table
 
@@ -37,12 +38,6 @@ def _merge_sums(current: DataFrame, delta: DataFrame) -> DataFrame:
     return both.groupBy(*WINDOW_KEYS).agg(*aggs)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def incremental_gold_writer(spark: SparkSession, state_path: str, staging: str, width: str):
     """``foreachBatch`` function folding new silver rows into stored window sums.
 
@@ -60,7 +55,7 @@ def incremental_gold_writer(spark: SparkSession, state_path: str, staging: str,
         if not days:
             return
         pending = days
-        if _exists(spark, state_path):
+        if path_exists(spark, state_path):
             state = spark.read.parquet(state_path).where(F.col("window_day").isin(days))
             done = {r.window_day for r in state.where(F.col("folded_batch") >= batch_id)
                     .select("window_day").distinct().collect()}

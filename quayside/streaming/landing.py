@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.sources.files import path_exists
 from quayside.sources.messages import ENVELOPE_COLUMNS, decode_body
 from quayside.streaming.sinks import append_to_folder, append_to_table
 
@@ -88,9 +89,7 @@ def dedup_writer(spark, path: str, bucket: int = SEQUENCE_BUCKET):
         firsts = (decode_body(batch).dropDuplicates(["partition", "sequenceNumber"])
                   .withColumn("seq_bucket", F.floor(F.col("sequenceNumber") / F.lit(bucket)).cast("bigint")))
         fresh = firsts
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        if path_exists(spark, path):
             seen = (spark.read.schema(DEDUP_SCHEMA).parquet(path)
                     .where(F.col("batch_id") < F.lit(batch_id))
                     .select("partition", "seq_bucket", "sequenceNumber"))

@@ -13,19 +13,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.sources.files import bytes_under
 from quayside.sources.tables import table_location
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
-def _fs_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes under a folder, from one file-system metadata call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def file_inventory(table: DataFrame) -> DataFrame:
     """One row per data file a table reads: path, length, modification time, rows."""
     meta = table.select(
@@ -78,7 +71,7 @@ def compact_table(spark: SparkSession, table: str, new_path: str,
     written.  Every row, with all columns, is kept as it was.
     """
     rows = spark.table(table)
-    files = max(1, math.ceil(_fs_bytes(spark, table_location(spark, table)) / target_bytes))
+    files = max(1, math.ceil(bytes_under(spark, table_location(spark, table)) / target_bytes))
     out = rows.coalesce(files) if files < rows.rdd.getNumPartitions() else rows
     out.write.mode("errorifexists").parquet(new_path)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_path}'")
