@@ -65,6 +65,7 @@ def refine_telemetry_stream(spark: SparkSession, bronze_table: str, ws: Workspac
 
 
 def bronze_telemetry_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze telemetry rows computed in batch (body as text)."""
     return decode_body(read_messages(spark, folder, TELEMETRY_TOPIC))
 
 
@@ -123,6 +124,7 @@ def telemetry_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def telemetry_silver_refine(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver telemetry streamed from bronze into a folder registered as a table."""
     ws = Workspace(spark)
     table, _ = refine_telemetry_stream(spark, land_telemetry(spark, folder, ws), ws)
     return spark.table(table)
@@ -161,6 +163,7 @@ def telemetry_republish_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def telemetry_payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze telemetry rows without a JSON object carrying device_id, with the reason."""
     ws = Workspace(spark)
     table = ws.table("quarantine_telemetry")
     quarantine(bronze_telemetry_batch(spark, folder), telemetry_reason()).write.format("parquet") \
@@ -177,6 +180,7 @@ def json_field_extract(spark: SparkSession, folder: str, path: str = "$.event_ty
 # ---- query entry points: gold and monitoring ------------------------------------------
 
 def telemetry_gold_window_stats(spark: SparkSession, folder: str, width: str = "1 hour") -> DataFrame:
+    """Gold table of readings and mean readings per arrival window, country and model."""
     ws = Workspace(spark)
     table = ws.table("gold_telemetry")
     window_reading_stats(silver_telemetry_batch(spark, folder), width).write.format("parquet") \
@@ -212,14 +216,17 @@ def telemetry_device_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def telemetry_active_devices_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and approximate distinct devices per arrival hour and country."""
     return active_devices_approx(silver_telemetry_batch(spark, folder))
 
 
 def telemetry_voltage_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of battery voltage per model."""
     return voltage_quantiles_approx(silver_telemetry_batch(spark, folder))
 
 
 def telemetry_column_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent device, country and model values, ties to the smallest."""
     return column_modes(silver_telemetry_batch(spark, folder), ["deviceID", "country", "modelName"])
 
 
@@ -232,17 +239,20 @@ def telemetry_seeded_sample(spark: SparkSession, folder: str, n: int = 100, seed
 
 def bronze_file_compaction(spark: SparkSession, folder: str,
                            target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Bronze telemetry rewritten as files of about ``target_bytes`` in a new folder, same rows."""
     ws = Workspace(spark)
     table = land_telemetry(spark, folder, ws)
     return compact_table(spark, table, ws.path("bronze_telemetry/compacted-1"), target_bytes)
 
 
 def bronze_ingest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per landing commit of bronze telemetry: version, time, rows added and total."""
     ws = Workspace(spark)
     return ingest_history(spark.table(land_telemetry(spark, folder, ws)))
 
 
 def bronze_as_of_version(spark: SparkSession, folder: str, version: int = 0) -> DataFrame:
+    """Bronze telemetry as it was at commit ``version`` (an unknown version is an error)."""
     ws = Workspace(spark)
     return as_of_version(spark.table(land_telemetry(spark, folder, ws)), version)
 
@@ -266,5 +276,6 @@ def bronze_stale_file_report(spark: SparkSession, folder: str, retain_hours: flo
 
 
 def table_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files behind the bronze telemetry table with size, time and rows each."""
     ws = Workspace(spark)
     return file_inventory(spark.table(land_telemetry(spark, folder, ws)))

@@ -98,10 +98,12 @@ def registered_model(spark: SparkSession, folder: str, name: str = MODEL_NAME,
 # ---- feature steps ----------------------------------------------------------------
 
 def voltage_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Six features, the voltage target and trace columns of silver rows with a target."""
     return fx.training_rows(silver_telemetry_batch(spark, folder))
 
 
 def voltage_training_split(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Training rows with a seeded 60/20/20 train, val and test split."""
     return split_rows(spark, folder, seed).select(*fx.SPLIT_COLUMNS)
 
 
@@ -110,38 +112,46 @@ def _with_event_time(rows: DataFrame) -> DataFrame:
 
 
 def event_time_impute(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading time parsed as UTC; unreadable or missing times get the train-split mean."""
     return _with_event_time(split_rows(spark, folder))
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading time plus whole epoch seconds and a UTC weekend flag."""
     return fx.with_calendar(_with_event_time(split_rows(spark, folder)))
 
 
 def holiday_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading time plus a flag for public holidays of the row's country, from the calendar."""
     return fx.with_holiday(_with_event_time(split_rows(spark, folder)), calendar_keys(spark, folder))
 
 
 def cyclic_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour of day, week, month and year of the reading time as sine and cosine pairs."""
     return fx.with_cyclic(_with_event_time(split_rows(spark, folder)))
 
 
 def hour_one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """25 hour-of-day indicators; the last one marks an imputed time."""
     return fx.with_hour_onehot(_with_event_time(split_rows(spark, folder)))
 
 
 def model_name_one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle-model indicators over train-split models except the first; unseen gives zeros."""
     rows = split_rows(spark, folder)
     cats = fx.fit_categories(fx.train_rows(rows), "modelName")
     return rows.withColumn("model_onehot", fx.onehot("modelName", cats, drop_first=True))
 
 
 def country_one_hot_with_unknown(spark: SparkSession, folder: str) -> DataFrame:
+    """Country indicators over train-split countries plus one slot for unseen or null."""
     rows = split_rows(spark, folder)
     cats = fx.fit_categories(fx.train_rows(rows), "country")
     return rows.withColumn("country_onehot", fx.onehot("country", cats, unknown_slot=True))
 
 
 def coerce_numeric_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Split rows with NaN and infinite readings turned into nulls."""
     return fx.coerce_readings(split_rows(spark, folder))
 
 
@@ -151,16 +161,19 @@ def _imputed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_mean_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing engine speed, vehicle speed and accelerometer readings filled with train means."""
     return _imputed(spark, folder)
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and epoch time scaled with train-split mean and population deviation."""
     rows = fx.with_calendar(_with_event_time(_imputed(spark, folder)))
     scaled = fx.standardize(rows, fx.fit_scaling(fx.train_rows(rows)))
     return scaled.select(*fx.SPLIT_COLUMNS, *[f"{c}_z" for c in fx.SCALED])
 
 
 def voltage_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """One feature array per training row, with preprocessing fitted on train rows."""
     rows = split_rows(spark, folder)
     prep = VoltageFeatures(holidayKeys=calendar_keys(spark, folder)).fit(fx.train_rows(rows))
     return prep.feature_array(rows).select(
@@ -169,6 +182,7 @@ def voltage_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_mode_for_explain(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing raw features filled with their most frequent train values."""
     rows = split_rows(spark, folder)
     return impute_modes(rows, fit_modes(fx.train_rows(rows), fx.RAW_FEATURES))
 
@@ -182,6 +196,7 @@ def voltage_model_training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def voltage_regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """R squared, MAE, MSE and RMSE per split for the registered model."""
     model, _ = registered_model(spark, folder)
     scored = score(model, split_rows(spark, folder)).withColumnRenamed(fx.TARGET, "label")
     return regression_metrics(scored)
@@ -189,6 +204,7 @@ def voltage_regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def voltage_hyperparameter_search(spark: SparkSession, folder: str,
                                   space: dict | None = None, max_evals: int = 1) -> DataFrame:
+    """One row per search trial with its settings and val R squared; best marked."""
     table, best = hyperparameter_search(split_rows(spark, folder), calendar_keys(spark, folder),
                                         space, max_evals)
     if best is not None:
@@ -210,6 +226,7 @@ def voltage_shapley_attribution(spark: SparkSession, folder: str, examples: int
 
 
 def voltage_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The six raw features ranked by mean absolute Shapley value."""
     return feature_importance(voltage_shapley_attribution(spark, folder))
 
 
