@@ -289,3 +289,22 @@ def test_republished_bodies_parse_back_to_silver(spark, small):
     keys = out.select(F.json_object_keys("body").alias("k")).distinct().collect()
     assert {tuple(r.k) for r in keys} == {tuple(REPUBLISHED_FIELDS)}
     assert out.select("enqueuedTime").distinct().count() == 1
+
+
+def test_landing_accepts_a_new_envelope_column_on_restart(spark, small, scratch):
+    parts = _parts(spark, small, scratch, parts=2)
+    inbox = os.path.join(scratch, "inbox")
+    ws = Workspace(spark, root=scratch)
+    table = ws.table("bronze")
+    _inbox_add(parts[0], inbox, 0)
+    wait_for(*land_bronze(stream_messages(spark, inbox), table, ws.path("bronze"),
+                          ws.checkpoint("bronze")))
+    assert "region" not in spark.table(table).columns
+    _inbox_add(parts[1], inbox, 1)
+    wider = stream_messages(spark, inbox).withColumn("region", F.lit("eu-north"))
+    wait_for(*land_bronze(wider, table, ws.path("bronze"), ws.checkpoint("bronze")))
+    landed = spark.table(table)
+    assert "region" in landed.columns
+    first = spark.read.parquet(parts[0]).count()
+    assert landed.where(F.col("region").isNull()).count() == first
+    assert landed.where(F.col("region") == "eu-north").count() == spark.read.parquet(parts[1]).count()
