@@ -11,6 +11,7 @@ being read is never overwritten and every state stays readable.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,34 +67,58 @@ def _switch_location(spark: SparkSession, table: str, path: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+LAST_SNAPSHOT_PROPERTY = "quayside.last_snapshot"
+
+
+def last_applied_snapshot(spark: SparkSession, silver_table: str) -> int | None:
+    """The last snapshot id a silver table has taken (applied or rejected), if any."""
+    if not spark.catalog.tableExists(silver_table):
+        return None
+    for row in spark.sql(f"SHOW TBLPROPERTIES {silver_table}").collect():
+        if row.key == LAST_SNAPSHOT_PROPERTY:
+            return int(row.value)
+    return None
+
+
 def refresh_dimension(spark: SparkSession, snapshots: DataFrame, ws: Workspace,
                       upto: int | None = None, silver_name: str = "silver_products",
                       bronze_name: str = "bronze_products") -> DimensionRun:
-    """Apply snapshots 1..``upto`` in order to the silver dimension.
+    """Apply, in order, the snapshots up to ``upto`` that silver has not taken yet.
 
-    Only one small row per snapshot (its check) reaches the driver.
+    Silver records the last snapshot it took as a table property, so a later
+    refresh continues where the previous one stopped.  Only one small row per
+    snapshot (its check) reaches the driver.
     """
     checks = {r.snapshot_id: r for r in validate_snapshots(snapshots).collect()}
-    ids = sorted(i for i in checks if upto is None or i <= upto)
     run = DimensionRun(silver_table=ws.table(silver_name), bronze_table=ws.table(bronze_name))
+    done = last_applied_snapshot(spark, run.silver_table)
+    ids = sorted(i for i in checks if (upto is None or i <= upto) and (done is None or i > done))
+    tag = uuid.uuid4().hex[:8]
     for sid in ids:
         check = checks[sid]
         if not check.accepted:
             log.warning("snapshot %s rejected: %s repeated keys", sid, check.repeated_keys)
             run.rejected.append(sid)
-            continue
-        load_bronze_snapshot(spark, snapshots, sid, run.bronze_table,
-                             ws.path(f"{bronze_name}/load-{sid}"))
-        create_empty_like(spark, run.silver_table, run.bronze_table, ws.path(f"{silver_name}/v0"))
-        source = recode_origin(spark.table(run.bronze_table))
-        merged = merge_branches(spark.table(run.silver_table), source).select(*PRODUCT_COLUMNS)
-        target = ws.path(f"{silver_name}/v{sid}")
-        merged.write.mode("errorifexists").parquet(target)
-        _switch_location(spark, run.silver_table, target)
-        run.applied.append(sid)
+        else:
+            load_bronze_snapshot(spark, snapshots, sid, run.bronze_table,
+                                 ws.path(f"{bronze_name}/load-{sid}-{tag}"))
+            create_empty_like(spark, run.silver_table, run.bronze_table,
+                              ws.path(f"{silver_name}/v0-{tag}"))
+            source = recode_origin(spark.table(run.bronze_table))
+            merged = merge_branches(spark.table(run.silver_table), source).select(*PRODUCT_COLUMNS)
+            target = ws.path(f"{silver_name}/v{sid}-{tag}")
+            merged.write.mode("errorifexists").parquet(target)
+            _switch_location(spark, run.silver_table, target)
+            run.applied.append(sid)
+        if spark.catalog.tableExists(run.silver_table):
+            spark.sql(f"ALTER TABLE {run.silver_table} SET TBLPROPERTIES "
+                      f"('{LAST_SNAPSHOT_PROPERTY}' = '{sid}')")
     if not spark.catalog.tableExists(run.silver_table):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {run.silver_table} ({PRODUCT_SCHEMA}) "
-                  f"USING parquet LOCATION '{ws.path(f'{silver_name}/v0')}'")
+                  f"USING parquet LOCATION '{ws.path(f'{silver_name}/v0-{tag}')}'")
+        if ids:
+            spark.sql(f"ALTER TABLE {run.silver_table} SET TBLPROPERTIES "
+                      f"('{LAST_SNAPSHOT_PROPERTY}' = '{ids[-1]}')")
     run.rows = spark.table(run.silver_table).count()
     return run
 

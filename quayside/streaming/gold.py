@@ -29,6 +29,44 @@ def sales_gold_stream(spark: SparkSession, silver_table: str, products: DataFram
     return append_to_table(gold, table, path, checkpoint, available_now)
 
 
+def sales_gold_writer(spark: SparkSession, dimension_table: str, path: str):
+    """``foreachBatch`` function for a long-running gold stream.
+
+    The dimension table is read again for every micro-batch, so products merged
+    while the stream runs are matched from the next batch on.  Each batch goes
+    to its own folder and is overwritten when retried, so a batch never lands
+    twice.  Read the result with :func:`read_batch_folders`.
+    """
+
+    def write(sales_batch: DataFrame, batch_id: int) -> None:
+        spark.catalog.refreshTable(dimension_table)
+        products = spark.table(dimension_table)
+        gold = sales_with_products(sales_batch, products, "inner", products.count())
+        gold.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:08d}")
+
+    return write
+
+
+def sales_gold_continuous(spark: SparkSession, silver_table: str, dimension_table: str,
+                          path: str, checkpoint: str,
+                          processing_time: str | None = "1 minute") -> StreamingQuery:
+    """Gold stream that keeps running and sees dimension refreshes per batch.
+
+    With ``processing_time=None`` it processes what has arrived and stops.
+    """
+    writer = (stream_table(spark, silver_table).writeStream
+              .foreachBatch(sales_gold_writer(spark, dimension_table, path))
+              .option("checkpointLocation", checkpoint))
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
+def read_batch_folders(spark: SparkSession, path: str) -> DataFrame:
+    """All rows written by a per-batch-folder writer."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+
+
 def _merge_sums(current: DataFrame, delta: DataFrame) -> DataFrame:
     """Add window sums of new rows to the stored sums; keys match null-safely."""
     both = current.unionByName(delta)

@@ -107,3 +107,32 @@ def test_search_picks_the_best_trial_and_shares_preprocessing(spark, trained):
     top = max(trials, key=lambda t: (t.val_r2, -t.trial))
     assert top.best
     assert best.stages[1].getOrDefault("maxDepth") == json.loads(top.params)["maxDepth"]
+
+
+class _LinearModel:
+    """A stand-in for a non-Spark model: fixed weights on two readings."""
+
+    def predict(self, frame):
+        return 10.0 + 0.001 * frame["engineRPM"].fillna(0.0) + 0.01 * frame["vehicleSpeed"].fillna(0.0)
+
+
+def test_python_model_scores_batch_and_stream_alike(spark, trained, scratch):
+    from quayside.ml.scoring import with_python_predictions
+    folder, _, _ = trained
+    silver = silver_telemetry_batch(spark, folder)
+    feats = ["engineRPM", "vehicleSpeed"]
+    batch = with_python_predictions(silver, _LinearModel(), feats)
+    got = {(r.Partition, r.enqueuedTime, r.eventTS): r.prediction for r in batch.collect()}
+    for r in batch.limit(20).collect():
+        want = 10.0 + 0.001 * (r.engineRPM or 0.0) + 0.01 * (r.vehicleSpeed or 0.0)
+        assert r.prediction == pytest.approx(want)
+    path = os.path.join(scratch, "silver")
+    silver.write.parquet(path)
+    stream = spark.readStream.schema(silver.schema).parquet(path)
+    q = (with_python_predictions(stream, _LinearModel(), feats).writeStream.format("parquet")
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True)
+         .start(os.path.join(scratch, "out")))
+    q.awaitTermination()
+    streamed = {(r.Partition, r.enqueuedTime, r.eventTS): r.prediction
+                for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
+    assert streamed == got

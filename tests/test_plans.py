@@ -70,3 +70,34 @@ def test_gold_stream_reads_the_dimension_fresh_on_each_run(spark, small):
                                ws.path("gold"), ws.checkpoint("gold")))
     assert spark.table(gold).count() == first
     assert spark.table(gold).where(F.col("productstatus") != "new in silver").count() == 0
+
+
+def test_continuous_gold_reads_the_dimension_each_batch(spark, small, scratch):
+    from quayside.streaming.gold import read_batch_folders, sales_gold_continuous
+    ws = Workspace(spark)
+    snaps = spark.read.parquet(os.path.join(small, "product_snapshots.parquet"))
+    refresh_dimension(spark, snaps, ws, upto=1)
+    silver_rows = refine_sales(decode_body(read_messages(spark, small, "sales_messages")))
+    silver_path = ws.path("silver_plain")
+    silver_rows.where("Partition = '0'").write.parquet(silver_path)
+    silver = ws.table("silver_plain")
+    spark.sql(f"CREATE TABLE {silver} USING parquet LOCATION '{silver_path}'")
+    gold_path = ws.path("gold_continuous")
+
+    def run():
+        wait_for(sales_gold_continuous(spark, silver, ws.table("silver_products"), gold_path,
+                                       ws.checkpoint("gold_continuous"), processing_time=None))
+
+    run()
+    first = read_batch_folders(spark, gold_path)
+    assert {r.productstatus for r in first.select("productstatus").distinct().collect()} == {"new in silver"}
+    first_rows = first.count()
+    refreshed = refresh_dimension(spark, snaps, ws, upto=3)
+    assert refreshed.applied == [3] and refreshed.rejected == [2]
+    silver_rows.where("Partition = '1'").write.mode("append").parquet(silver_path)
+    run()
+    gold = read_batch_folders(spark, gold_path)
+    later = gold.join(silver_rows.where("Partition = '1'").select(F.col("id").alias("salesid")), "salesid", "left_semi")
+    assert later.count() > 0
+    assert later.where(F.col("productstatus") != "new in silver").count() > 0
+    assert gold.count() == first_rows + later.count()
