@@ -29,7 +29,7 @@ from quayside.streaming.landing import (
 )
 from quayside.streaming.publish import to_envelopes
 from quayside.streaming.refine import refine_evolving, refine_to_folder, stream_table
-from quayside.streaming.sinks import append_to_folder, append_to_table, wait_for
+from quayside.streaming.sinks import append_to_folder, wait_for
 from quayside.upkeep.files import compact_table, file_inventory, stale_files
 from quayside.upkeep.history import as_of_timestamp, as_of_version, ingest_history
 
