@@ -217,6 +217,36 @@ def soft_deleted_products(spark: SparkSession, folder: str, snapshot_id: int = 3
                     "SELECT * FROM {view} WHERE status LIKE 'not%'")
 
 
+AUDIT_SCHEMA = ("snapshot_id int, accepted boolean, repeated_keys bigint, matched bigint, "
+                "inserted bigint, flagged bigint, price_changes bigint, rows_after bigint")
+
+
+def product_merge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue snapshot in load order: accepted or not, and for accepted
+    ones how many rows the merge matched, inserted and flagged as gone, how many
+    matched products changed price, and silver's size afterwards."""
+    ws = Workspace(spark)
+    snapshots = _snapshots(spark, folder)
+    checks = sorted(validate_snapshots(snapshots).collect(), key=lambda r: r.snapshot_id)
+    prior = spark.createDataFrame([], PRODUCT_SCHEMA)
+    rows = []
+    for check in checks:
+        sid = check.snapshot_id
+        if not check.accepted:
+            rows.append((sid, False, check.repeated_keys, 0, 0, 0, 0, prior.count()))
+            continue
+        source = recode_origin(snapshot_rows(snapshots, sid))
+        merged = ws.materialize(merge_branches(prior, source), f"audit/state-{sid}")
+        changed = (source.where(F.col("productid").isNotNull()).alias("s")
+                   .join(prior.where(F.col("productid").isNotNull()).alias("t"), "productid")
+                   .where(~F.col("s.price").eqNullSafe(F.col("t.price"))).count())
+        counts = {r.branch: r.n for r in merged.groupBy("branch").agg(F.count(F.lit(1)).alias("n")).collect()}
+        prior = merged.select(*PRODUCT_COLUMNS)
+        rows.append((sid, True, 0, counts.get(MATCHED, 0), counts.get(INSERTED, 0),
+                     counts.get(MISSING, 0), changed, sum(counts.values())))
+    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+
+
 def product_snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot: counts, null and repeated keys, and whether the merge takes it."""
     return validate_snapshots(_snapshots(spark, folder))

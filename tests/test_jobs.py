@@ -84,3 +84,14 @@ def test_prediction_error_by_window_brute_force(spark, small):
         assert row.readings == len(part)
         assert row.mae == pytest.approx(part["err"].abs().mean())
         assert row.bias == pytest.approx(part["err"].mean())
+
+
+def test_merge_audit_agrees_with_the_branches(spark, small):
+    from quayside.plans import products
+    audit = {r.snapshot_id: r for r in products.product_merge_audit(spark, small).collect()}
+    assert not audit[2].accepted and audit[2].repeated_keys > 0 and not audit[5].accepted
+    assert audit[3].matched == products.product_merge_updates(spark, small, 3).count()
+    assert audit[3].flagged == products.product_merge_missing_flags(spark, small, 3).count()
+    assert audit[4].inserted == products.product_merge_inserts(spark, small, 4).count()
+    assert audit[4].rows_after == products.product_dimension_merge(spark, small, 4).count()
+    assert audit[1].inserted == audit[1].rows_after and audit[1].matched == 0
