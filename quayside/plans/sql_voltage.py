@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the voltage feature steps, used to test them.
 
 The split draws the same seeded value as ``quayside.functions.random``: the
-first 32 bits of the MD5 of ``seed|Partition|arrival micros|eventTS|modelName|country``.
+first 52 bits of the MD5 of ``seed|Partition|arrival micros|eventTS|modelName|country``.
 """
 
 from quayside.plans.sql_telemetry import SILVER_CTES
@@ -18,8 +18,8 @@ training AS (SELECT {_BASE} FROM silver WHERE internalBatteryVoltage IS NOT NULL
 drawn AS (
   SELECT *, CAST('0x' || substr(md5('42|' || concat_ws('|', coalesce(Partition, ''),
               coalesce(CAST(epoch_us(enqueuedTime) AS VARCHAR), ''), coalesce(eventTS, ''),
-              coalesce(modelName, ''), coalesce(country, ''))), 1, 8) AS UBIGINT)
-            / 4294967296.0 AS u
+              coalesce(modelName, ''), coalesce(country, ''))), 1, 13) AS UBIGINT)
+            / 4503599627370496.0 AS u
   FROM training),
 split AS (
   SELECT {_BASE}, CASE WHEN u < 0.6 THEN 'train' WHEN u < 0.8 THEN 'val' ELSE 'test' END AS split

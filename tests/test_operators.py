@@ -180,3 +180,19 @@ def test_time_features_ignore_the_session_time_zone(spark):
     assert out["UTC"] == out["America/Los_Angeles"]
     assert out["UTC"][0][0] == 1749339000 and out["UTC"][0][1] is True
     assert out["UTC"][1][4][0] == 1
+
+
+def test_large_sample_with_a_hot_group_of_copies(spark):
+    from quayside.plans import telemetry as tele
+    # Made-up rows: one reading delivered 3,000 times and 2,000 distinct ones.
+    rows = [("0xhot", 1.0)] * 3000 + [(f"0x{i}", float(i)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "deviceID string, engineRPM double").repartition(5)
+    old = tele.TOP_K_MAX
+    tele.TOP_K_MAX = 50
+    try:
+        for n in (1000, 2500, 4200):
+            a = tele.seeded_sample(df, n, 9, ["deviceID", "engineRPM"]).collect()
+            b = tele.seeded_sample(df.repartition(3), n, 9, ["deviceID", "engineRPM"]).collect()
+            assert len(a) == n and sorted(map(tuple, a)) == sorted(map(tuple, b))
+    finally:
+        tele.TOP_K_MAX = old
