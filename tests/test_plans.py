@@ -101,3 +101,20 @@ def test_continuous_gold_reads_the_dimension_each_batch(spark, small, scratch):
     assert later.count() > 0
     assert later.where(F.col("productstatus") != "new in silver").count() > 0
     assert gold.count() == first_rows + later.count()
+
+
+def test_salted_join_equals_the_broadcast_join(spark, small):
+    from quayside.operators.joins import sales_with_products
+    from quayside.plans.products import product_dimension
+    from quayside.plans.sales import silver_sales_batch
+    dim, run = product_dimension(spark, small)
+    silver = silver_sales_batch(spark, small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for how in ("inner", "left"):
+            broadcast = sales_with_products(silver, dim, how, run.rows)
+            salted = sales_with_products(silver, dim, how, run.rows, max_rows=0, salts=4)
+            assert "BroadcastHashJoin" not in _plan(salted)
+            assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, salted.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
