@@ -97,7 +97,8 @@ def column_modes(df: DataFrame, columns: list[str]) -> DataFrame:
     ])).alias("p")).select("p.*").where(F.col("value").isNotNull())
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
     best = counts.groupBy("column_name").agg(F.max("occurrences").alias("top"))
-    modes = (counts.join(best, "column_name")
+    # One row per column: the broadcast is bounded by the column list.
+    modes = (counts.join(F.broadcast(best), "column_name")
              .where(F.col("occurrences") == F.col("top"))
              .groupBy("column_name")
              .agg(F.min("value").alias("mode"), F.first("top").alias("occurrences")))
