@@ -31,11 +31,21 @@ def to_bronze(envelopes: DataFrame) -> DataFrame:
 
 def land_bronze(messages: DataFrame, table: str, path: str, checkpoint: str,
                 copy_path: str | None = None, copy_checkpoint: str | None = None,
-                available_now: bool = True) -> list[StreamingQuery]:
+                available_now: bool = True, by_arrival_date: bool = False) -> list[StreamingQuery]:
     """Start the landing stream into a bronze table, and optionally a second,
-    independent copy into a bronze folder with its own checkpoint."""
+    independent copy into a bronze folder with its own checkpoint.
+
+    With ``by_arrival_date`` the table gains ``arrival_date`` (UTC date of
+    ``enqueuedTime``) and is partitioned by it, so reads bounded in arrival
+    time prune whole days.
+    """
     bronze = to_bronze(messages)
-    queries = [append_to_table(bronze, table, path, checkpoint, available_now)]
+    partitions = None
+    if by_arrival_date:
+        bronze = bronze.withColumn("arrival_date", F.to_date(F.col("enqueuedTime")))
+        partitions = ["arrival_date"]
+    queries = [append_to_table(bronze, table, path, checkpoint, available_now,
+                               partition_by=partitions)]
     if copy_path:
         queries.append(append_to_folder(bronze, copy_path, copy_checkpoint, available_now))
     return queries

@@ -37,15 +37,19 @@ def add_missing_columns(spark: SparkSession, table: str, frame: DataFrame) -> li
 
 def append_to_table(stream: DataFrame, table: str, path: str, checkpoint: str,
                     available_now: bool = True, processing_time: str | None = None,
-                    query_name: str | None = None) -> StreamingQuery:
+                    query_name: str | None = None,
+                    partition_by: list[str] | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table, created over ``path`` if missing.
 
     Columns new to an existing table are added to it first, so appends with a
-    wider schema are accepted.
+    wider schema are accepted.  ``partition_by`` lays files out in folders per
+    value, so filters on those columns skip whole folders.
     """
     add_missing_columns(stream.sparkSession, table, stream)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, available_now, processing_time).toTable(table)

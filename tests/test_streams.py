@@ -308,3 +308,19 @@ def test_landing_accepts_a_new_envelope_column_on_restart(spark, small, scratch)
     first = spark.read.parquet(parts[0]).count()
     assert landed.where(F.col("region").isNull()).count() == first
     assert landed.where(F.col("region") == "eu-north").count() == spark.read.parquet(parts[1]).count()
+
+
+def test_bronze_partitioned_by_arrival_date_prunes_days(spark, small, scratch):
+    ws = Workspace(spark, root=scratch)
+    table = ws.table("bronze_by_day")
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    shutil.copy(os.path.join(small, "telemetry_messages.parquet"), os.path.join(inbox, "m.parquet"))
+    wait_for(*land_bronze(stream_messages(spark, inbox), table, ws.path("bronze_by_day"),
+                          ws.checkpoint("bronze_by_day"), by_arrival_date=True))
+    landed = spark.table(table)
+    assert landed.count() == spark.read.parquet(inbox).count()
+    one_day = landed.where(F.col("arrival_date") == dt.date(2025, 6, 3))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(arrival_date" in plan
+    assert one_day.count() == landed.where(F.to_date("enqueuedTime") == dt.date(2025, 6, 3)).count()
