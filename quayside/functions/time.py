@@ -37,11 +37,3 @@ def utc_hour(ts: Column | str) -> Column:
     """Hour of day of a timestamp in UTC, independent of the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / F.lit(3600)).cast("int")
-
-
-def bucket_start(ts: Column | str, seconds: int) -> Column:
-    """Start of the tumbling bucket of ``seconds`` holding ``ts``, from the epoch."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.unix_micros(ts)
-    width = F.lit(int(seconds) * 1_000_000)
-    return F.timestamp_micros(micros - F.pmod(micros, width))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.dimension import (
     INSERTED, MATCHED, MISSING, PRODUCT_COLUMNS, PRODUCT_SCHEMA,
-    merge_branches, recode_origin, snapshot_rows, validate_snapshots,
+    merge_branches, merge_dimension, recode_origin, snapshot_rows, validate_snapshots,
 )
 from quayside.session import Workspace
 from quayside.sources.tables import PRODUCT_SNAPSHOTS, read_table
@@ -105,7 +105,7 @@ def refresh_dimension(spark: SparkSession, snapshots: DataFrame, ws: Workspace,
             create_empty_like(spark, run.silver_table, run.bronze_table,
                               ws.path(f"{silver_name}/v0-{tag}"))
             source = recode_origin(spark.table(run.bronze_table))
-            merged = merge_branches(spark.table(run.silver_table), source).select(*PRODUCT_COLUMNS)
+            merged = merge_dimension(spark.table(run.silver_table), source)
             target = ws.path(f"{silver_name}/v{sid}-{tag}")
             merged.write.mode("errorifexists").parquet(target)
             _switch_location(spark, run.silver_table, target)
