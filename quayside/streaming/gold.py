@@ -88,7 +88,13 @@ def incremental_gold_writer(spark: SparkSession, state_path: str, staging: str,
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         delta = (window_reading_sums(batch, width)
-                 .withColumn("window_day", F.to_date(F.col("window_start"))))
+                 .withColumn("window_day", F.to_date(F.col("window_start")))).persist()
+        try:
+            _fold(delta, batch_id)
+        finally:
+            delta.unpersist()
+
+    def _fold(delta: DataFrame, batch_id: int) -> None:
         days = [r.window_day for r in delta.select("window_day").distinct().collect()]
         if not days:
             return

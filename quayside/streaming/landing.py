@@ -97,7 +97,14 @@ def dedup_writer(spark, path: str, bucket: int = SEQUENCE_BUCKET):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         firsts = (decode_body(batch).dropDuplicates(["partition", "sequenceNumber"])
-                  .withColumn("seq_bucket", F.floor(F.col("sequenceNumber") / F.lit(bucket)).cast("bigint")))
+                  .withColumn("seq_bucket", F.floor(F.col("sequenceNumber") / F.lit(bucket)).cast("bigint"))
+                  .persist())
+        try:
+            _write_fresh(firsts, batch_id)
+        finally:
+            firsts.unpersist()
+
+    def _write_fresh(firsts: DataFrame, batch_id: int) -> None:
         fresh = firsts
         if path_exists(spark, path):
             seen = (spark.read.schema(DEDUP_SCHEMA).parquet(path)
