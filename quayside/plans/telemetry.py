@@ -60,10 +60,16 @@ def refine_telemetry_stream(spark: SparkSession, bronze_table: str, ws: Workspac
     wait_for(refine_to_folder(spark, bronze_table, refine_telemetry, path,
                               ws.checkpoint("silver_telemetry")))
     table = ws.table("silver_telemetry")
-    register_folder(spark, table, path)
+    register_folder(spark, table, path, schema=SILVER_TELEMETRY_DDL)
     return table, path
 
 
+SILVER_TELEMETRY_DDL = (
+    "deviceID string, country string, modelName string, engineRPM double, vehicleSpeed double, "
+    "internalBatteryVoltage double, XAccelerometer double, eventTS string, "
+    "enqueuedTime timestamp, Partition string")
+
+
 def bronze_telemetry_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze telemetry rows computed in batch (body as text)."""
     return decode_body(read_messages(spark, folder, TELEMETRY_TOPIC))

@@ -17,6 +17,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def bytes_under(spark: SparkSession, path: str) -> int:
     """Bytes under a folder, from one metadata call."""
     fs, hpath = _fs_path(spark, path)

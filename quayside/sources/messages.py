@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.sources.files import is_folder
+
 ENVELOPE_SCHEMA = (
     "body binary, partition string, offset string, "
     "sequenceNumber bigint, enqueuedTime timestamp"
@@ -34,16 +36,21 @@ def read_messages(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 def stream_messages(spark: SparkSession, folder: str, topic: str | None = None,
                     max_files_per_trigger: int | None = None,
                     schema: str = ENVELOPE_SCHEMA) -> DataFrame:
-    """Envelopes of a topic as a stream over its folder.
+    """Envelopes of a topic as a stream.
 
-    With ``topic`` set, only ``<topic>.parquet`` files of the folder are read;
-    otherwise every Parquet file in it is a batch of messages.
+    With ``topic`` set, the topic is ``<folder>/<topic>.parquet``: a folder of
+    message files, each file a batch of arrivals, or a single file picked from
+    ``folder`` by name.  Without ``topic`` every Parquet file in ``folder`` is
+    a batch of messages.
     """
     reader = spark.readStream.schema(schema)
-    if topic:
-        reader = reader.option("pathGlobFilter", f"{topic}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if topic:
+        path = topic_file(folder, topic)
+        if is_folder(spark, path):
+            return reader.parquet(path)
+        reader = reader.option("pathGlobFilter", f"{topic}.parquet")
     return reader.parquet(folder)
 
 

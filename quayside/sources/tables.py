@@ -30,14 +30,20 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"table {name} has no location")
 
 
-def register_folder(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Name a folder as a table if the name is free; point it at ``path`` otherwise."""
+def register_folder(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+                    schema: str | None = None) -> None:
+    """Name a folder as a table if the name is free; point it at ``path`` otherwise.
+
+    With ``schema`` (DDL) the table is declared rather than inferred, so an
+    empty folder can be registered too.
+    """
     if spark.catalog.tableExists(name):
         if table_location(spark, name).rstrip("/") != _qualified(path).rstrip("/"):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
         return
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
+    columns = f"({schema}) " if schema else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {columns}USING {fmt} LOCATION '{path}'")
 
 
 def _qualified(path: str) -> str:

@@ -324,3 +324,14 @@ def test_bronze_partitioned_by_arrival_date_prunes_days(spark, small, scratch):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(arrival_date" in plan
     assert one_day.count() == landed.where(F.to_date("enqueuedTime") == dt.date(2025, 6, 3)).count()
+
+
+def test_topics_stored_as_folders_of_files(spark, small, scratch):
+    from quayside.plans.telemetry import telemetry_silver_refine
+    folder = os.path.join(scratch, "lake")
+    spark.read.parquet(os.path.join(small, "telemetry_messages.parquet")).repartition(3) \
+        .write.parquet(os.path.join(folder, "telemetry_messages.parquet"))
+    silver = telemetry_silver_refine(spark, folder)
+    expected = refine_telemetry(decode_body(read_messages(spark, small, "telemetry_messages")))
+    cols = ["deviceID", "engineRPM", "eventTS", "enqueuedTime", "Partition"]
+    assert _bag(silver, cols) == _bag(expected, cols)
