@@ -82,12 +82,16 @@ def last_applied_snapshot(spark: SparkSession, silver_table: str) -> int | None:
 
 def refresh_dimension(spark: SparkSession, snapshots: DataFrame, ws: Workspace,
                       upto: int | None = None, silver_name: str = "silver_products",
-                      bronze_name: str = "bronze_products") -> DimensionRun:
+                      bronze_name: str = "bronze_products",
+                      stage_bronze: bool = True) -> DimensionRun:
     """Apply, in order, the snapshots up to ``upto`` that silver has not taken yet.
 
     Silver records the last snapshot it took as a table property, so a later
-    refresh continues where the previous one stopped.  Only one small row per
-    snapshot (its check) reaches the driver.
+    refresh continues where the previous one stopped.  With ``stage_bronze``
+    each accepted snapshot is first loaded into the bronze table and merged
+    from there; without it the snapshot rows are merged directly, for jobs
+    that only need the resulting dimension.  Only one small row per snapshot
+    (its check) reaches the driver.
     """
     checks = {r.snapshot_id: r for r in validate_snapshots(snapshots).collect()}
     run = DimensionRun(silver_table=ws.table(silver_name), bronze_table=ws.table(bronze_name))
@@ -100,11 +104,16 @@ def refresh_dimension(spark: SparkSession, snapshots: DataFrame, ws: Workspace,
             log.warning("snapshot %s rejected: %s repeated keys", sid, check.repeated_keys)
             run.rejected.append(sid)
         else:
-            load_bronze_snapshot(spark, snapshots, sid, run.bronze_table,
-                                 ws.path(f"{bronze_name}/load-{sid}-{tag}"))
-            create_empty_like(spark, run.silver_table, run.bronze_table,
-                              ws.path(f"{silver_name}/v0-{tag}"))
-            source = recode_origin(spark.table(run.bronze_table))
+            if stage_bronze:
+                load_bronze_snapshot(spark, snapshots, sid, run.bronze_table,
+                                     ws.path(f"{bronze_name}/load-{sid}-{tag}"))
+                create_empty_like(spark, run.silver_table, run.bronze_table,
+                                  ws.path(f"{silver_name}/v0-{tag}"))
+                source = recode_origin(spark.table(run.bronze_table))
+            else:
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {run.silver_table} ({PRODUCT_SCHEMA}) "
+                          f"USING parquet LOCATION '{ws.path(f'{silver_name}/v0-{tag}')}'")
+                source = recode_origin(snapshot_rows(snapshots, sid))
             merged = merge_dimension(spark.table(run.silver_table), source)
             target = ws.path(f"{silver_name}/v{sid}-{tag}")
             merged.write.mode("errorifexists").parquet(target)
@@ -132,10 +141,11 @@ def _greatest_snapshot(snapshots: DataFrame) -> int:
 
 
 def product_dimension(spark: SparkSession, folder: str, upto: int | None = None,
-                      ws: Workspace | None = None) -> tuple[DataFrame, DimensionRun]:
+                      ws: Workspace | None = None,
+                      stage_bronze: bool = True) -> tuple[DataFrame, DimensionRun]:
     """The silver product dimension after snapshots 1..``upto`` (all by default)."""
     ws = ws or Workspace(spark)
-    run = refresh_dimension(spark, _snapshots(spark, folder), ws, upto)
+    run = refresh_dimension(spark, _snapshots(spark, folder), ws, upto, stage_bronze=stage_bronze)
     return spark.table(run.silver_table), run
 
 

@@ -61,14 +61,14 @@ def silver_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
 def gold_sales_batch(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
     """Gold rows in batch: silver sales joined to the dimension after all snapshots."""
     ws = ws or Workspace(spark)
-    dim, run = product_dimension(spark, folder, ws=ws)
+    dim, run = product_dimension(spark, folder, ws=ws, stage_bronze=False)
     return sales_with_products(silver_sales_batch(spark, folder), dim, "inner", run.rows)
 
 
 def stream_sales_gold(spark: SparkSession, folder: str, ws: Workspace) -> str:
     """Bronze, silver and dimension, then the gold stream; returns the gold table."""
     silver = refine_sales_stream(spark, land_sales(spark, folder, ws), ws)
-    dim, run = product_dimension(spark, folder, ws=ws)
+    dim, run = product_dimension(spark, folder, ws=ws, stage_bronze=False)
     table = ws.table("gold_sales")
     wait_for(sales_gold_stream(spark, silver, dim, run.rows, table,
                                ws.path("gold_sales"), ws.checkpoint("gold_sales")))
@@ -157,14 +157,14 @@ def sales_origin_report_end_to_end(spark: SparkSession, folder: str) -> DataFram
 def sales_product_left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every silver sale with its product's origin, price and status, or nulls."""
     ws = Workspace(spark)
-    dim, run = product_dimension(spark, folder, ws=ws)
+    dim, run = product_dimension(spark, folder, ws=ws, stage_bronze=False)
     return sales_with_products(silver_sales_batch(spark, folder), dim, "left", run.rows)
 
 
 def sales_unknown_products(spark: SparkSession, folder: str) -> DataFrame:
     """Product ids sold but missing from the dimension after all snapshots."""
     ws = Workspace(spark)
-    dim, run = product_dimension(spark, folder, ws=ws)
+    dim, run = product_dimension(spark, folder, ws=ws, stage_bronze=False)
     return unknown_products(silver_sales_batch(spark, folder), dim, run.rows)
 
 
