@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.json import json_text
-from quayside.functions.random import HASH_RANGE, row_key, seeded_hash
 from quayside.operators.aggregates import (
     active_devices_approx, arrival_lag, column_modes, device_health, ingest_rate,
     voltage_quantiles_approx,
     window_reading_stats,
 )
 from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS, refine_telemetry
+from quayside.operators.sampling import seeded_sample
 from quayside.operators.validate import quarantine, telemetry_reason
 from quayside.session import Workspace
 from quayside.sources.messages import TELEMETRY_TOPIC, decode_body, read_messages, stream_messages
@@ -80,92 +80,6 @@ def silver_telemetry_batch(spark: SparkSession, folder: str) -> DataFrame:
     return refine_telemetry(bronze_telemetry_batch(spark, folder))
 
 
-TOP_K_MAX = 100_000
-BUCKETS = 1024
-
-
-def seeded_sample(df: DataFrame, n: int, seed: int, key_columns: list[str]) -> DataFrame:
-    """Exactly min(n, rows) rows: those with the smallest seeded values.
-
-    A bounded ``n`` is a top-k, which keeps at most ``n`` rows per partition
-    before merging.  For a larger ``n`` the cut-off is narrowed with small
-    histograms of the seeded 52-bit integer (exact bucket bounds), rows below
-    it are kept by a filter, and only the last bucket needs more care (see
-    :func:`_take_in_key_order`).  Ties break on the key text.
-    """
-    keyed = (df.withColumn("_k", row_key(*key_columns))
-             .withColumn("_u", seeded_hash(seed, F.col("_k"))))
-    if n <= TOP_K_MAX:
-        return keyed.orderBy("_u", "_k").limit(n).drop("_u", "_k")
-    total = keyed.count()
-    if n >= total:
-        return df
-    lo, hi, need = 0, HASH_RANGE, n
-    while need > TOP_K_MAX and hi - lo > 1:
-        width = -(-(hi - lo) // BUCKETS)
-        inside = keyed.where((F.col("_u") >= F.lit(lo)) & (F.col("_u") < F.lit(hi)))
-        hist = sorted((r.b, r.c) for r in inside.groupBy(
-            F.expr(f"(_u - {lo}L) div {width}L").alias("b")
-        ).agg(F.count(F.lit(1)).alias("c")).collect())
-        cum = 0
-        for b, c in hist:
-            if cum + c >= need:
-                lo, hi = lo + b * width, min(hi, lo + (b + 1) * width)
-                need -= cum
-                break
-            cum += c
-    below = keyed.where(F.col("_u") < F.lit(lo))
-    inside = keyed.where((F.col("_u") >= F.lit(lo)) & (F.col("_u") < F.lit(hi)))
-    if need <= TOP_K_MAX:
-        edge = inside.orderBy("_u", "_k").limit(need)
-    else:
-        edge = _take_in_key_order(inside, need)
-    return below.unionByName(edge).drop("_u", "_k")
-
-
-def _take_in_key_order(rows: DataFrame, need: int) -> DataFrame:
-    """``need`` rows of a bucket too narrow to split further, in (value, key) order.
-
-    Such a bucket holds few distinct keys, possibly with very many copies each
-    (one message delivered again and again).  Keys are counted with a partial
-    aggregation; whole keys are kept by a filter, and of the last key only as
-    many copies as needed are kept by per-partition quotas, which needs no
-    ordering because the copies are identical.
-    """
-    counts = (rows.groupBy("_u", "_k").agg(F.count(F.lit(1)).alias("c"))
-              .orderBy("_u", "_k").limit(TOP_K_MAX + 1).collect())
-    if len(counts) > TOP_K_MAX:
-        raise ValueError("too many distinct rows share one seeded value")
-    whole, partial = [], None
-    for r in counts:
-        if need >= r.c:
-            whole.append(r._k)
-            need -= r.c
-        elif need > 0:
-            partial, need = (r._k, need), 0
-    out = rows.where(F.col("_k").isin(whole)) if whole else rows.limit(0)
-    if partial:
-        out = out.unionByName(_take_copies(rows.where(F.col("_k") == partial[0]), partial[1]))
-    return out
-
-
-def _take_copies(copies: DataFrame, count: int) -> DataFrame:
-    """``count`` of a set of identical rows, by position within each partition."""
-    part = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
-    tagged = copies.withColumn("_part", part).withColumn("_pos", position)
-    sizes = sorted((r._part, r.c) for r in tagged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("c")).collect())
-    quota, left = {}, count
-    for p, c in sizes:
-        quota[p], left = min(c, left), left - min(c, left)
-    keep = F.lit(False)
-    for p, q in quota.items():
-        if q:
-            keep = keep | ((F.col("_part") == p) & (F.col("_pos") < q))
-    return tagged.where(keep).drop("_part", "_pos")
-
-
 # ---- query entry points: landing and silver ------------------------------------------
 
 def telemetry_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,9 @@ from quayside.ml.training import (
     model_exists, regression_metrics, save_model, score,
 )
 from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS
+from quayside.operators.sampling import seeded_sample
 from quayside.plans.telemetry import (
-    land_telemetry, refine_telemetry_stream, seeded_sample, silver_telemetry_batch,
+    land_telemetry, refine_telemetry_stream, silver_telemetry_batch,
 )
 from quayside.session import Workspace, shared_root
 from quayside.sources.files import file_status

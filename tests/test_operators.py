@@ -14,7 +14,8 @@ from quayside.operators.dimension import (
 )
 from quayside.operators.parse import refine_sales, refine_telemetry
 from quayside.operators.validate import sales_reason, telemetry_reason
-from quayside.plans.telemetry import seeded_sample, silver_telemetry_batch
+from quayside.operators.sampling import seeded_sample
+from quayside.plans.telemetry import silver_telemetry_batch
 
 T0 = dt.datetime(2025, 6, 1, 10, 0, 0)
 
@@ -105,7 +106,7 @@ def test_seeded_sample_is_exact_and_repeatable(spark, small):
     assert len(a) == 50 and sorted(map(repr, a)) == sorted(map(repr, b))
     assert sorted(map(repr, a)) != sorted(map(repr, c))
     assert seeded_sample(silver, 10**9, 1, cols).count() == silver.count()
-    from quayside.plans import telemetry as tele
+    from quayside.operators import sampling as tele
     old, tele.TOP_K_MAX = tele.TOP_K_MAX, 40
     try:
         big = seeded_sample(silver, 700, 3, cols).collect()
@@ -183,7 +184,7 @@ def test_time_features_ignore_the_session_time_zone(spark):
 
 
 def test_large_sample_with_a_hot_group_of_copies(spark):
-    from quayside.plans import telemetry as tele
+    from quayside.operators import sampling as tele
     # Made-up rows: one reading delivered 3,000 times and 2,000 distinct ones.
     rows = [("0xhot", 1.0)] * 3000 + [(f"0x{i}", float(i)) for i in range(2000)]
     df = spark.createDataFrame(rows, "deviceID string, engineRPM double").repartition(5)
