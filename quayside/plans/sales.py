@@ -26,7 +26,9 @@ from quayside.streaming.counts import live_minute_counts, watermarked_minute_cou
 from quayside.streaming.gold import sales_gold_stream
 from quayside.streaming.landing import BRONZE_COLUMNS, land_bronze
 from quayside.streaming.refine import refine_to_table, stream_table
-from quayside.streaming.sinks import append_to_folder, complete_to_memory, wait_for
+from quayside.streaming.sinks import (
+    append_to_folder, complete_to_memory, shuffle_partitions, wait_for,
+)
 
 # ---- building blocks ----------------------------------------------------------------
 
@@ -112,29 +114,39 @@ def sales_silver_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_live_minute_counts(spark: SparkSession, folder: str,
-                             as_of: dt.datetime | None = None) -> DataFrame:
+                             as_of: dt.datetime | None = None,
+                             state_partitions: int | None = None) -> DataFrame:
     """Per-minute counts over the 15 minutes before ``as_of``, as an in-memory view.
 
     ``as_of`` defaults to the latest arrival of the topic, so a replay of
     stored messages sees the same window a live run would have seen then.
+    The state holds one small row per minute window, so it is kept in as many
+    partitions as there are cores unless ``state_partitions`` says otherwise.
     """
     ws = Workspace(spark)
     bronze = land_sales(spark, folder, ws)
     clock = as_of or latest_arrival(spark, folder)
     view = f"{ws.namespace}_live_counts"
-    wait_for(complete_to_memory(live_minute_counts(stream_table(spark, bronze), clock),
-                                view, ws.checkpoint("live_counts")))
+    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        wait_for(complete_to_memory(live_minute_counts(stream_table(spark, bronze), clock),
+                                    view, ws.checkpoint("live_counts")))
     return spark.table(view).orderBy(F.col("window.end"))
 
 
 def sales_watermarked_minute_counts(spark: SparkSession, folder: str,
-                                    delay: str = "15 minutes") -> DataFrame:
-    """Per-minute counts with a watermark; each closed window written once."""
+                                    delay: str = "15 minutes",
+                                    state_partitions: int | None = None) -> DataFrame:
+    """Per-minute counts with a watermark; each closed window written once.
+
+    The state holds one small row per open minute window, so it is kept in as
+    many partitions as there are cores unless ``state_partitions`` says otherwise.
+    """
     ws = Workspace(spark)
     bronze = land_sales(spark, folder, ws)
     path = ws.path("watermarked_counts")
-    wait_for(append_to_folder(watermarked_minute_counts(stream_table(spark, bronze), delay),
-                              path, ws.checkpoint("watermarked_counts")))
+    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        wait_for(append_to_folder(watermarked_minute_counts(stream_table(spark, bronze), delay),
+                                  path, ws.checkpoint("watermarked_counts")))
     return spark.read.parquet(path)
 
 

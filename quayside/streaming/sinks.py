@@ -8,6 +8,8 @@ sink silently skips batch numbers it has already committed.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,6 +80,25 @@ def complete_to_memory(stream: DataFrame, name: str, checkpoint: str,
     return _trigger(writer, available_now, processing_time).start()
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    A stateful stream fixes its state partitions from this setting when its
+    checkpoint is new; use it around a query that is started and waited for
+    inside the block, so the setting is restored only after the query ends.
+    """
+    if not n:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until each query has stopped; re-raise its failure."""
     for query in queries:
