@@ -29,6 +29,18 @@ def sales_gold_stream(spark: SparkSession, silver_table: str, products: DataFram
     return append_to_table(gold, table, path, checkpoint, available_now)
 
 
+def window_stats_stream(silver: DataFrame, width: str = "1 hour",
+                        delay: str = "6 hours") -> DataFrame:
+    """Window statistics of a silver stream, each window emitted once when the
+    watermark on arrival time passes its end; later rows for it are dropped.
+
+    For append-mode gold that a dashboard reads while data keeps arriving; the
+    delay should cover how late rows arrive (see the arrival-lag report).
+    """
+    from quayside.operators.aggregates import window_reading_stats
+    return window_reading_stats(silver.withWatermark("enqueuedTime", delay), width)
+
+
 def sales_gold_writer(spark: SparkSession, dimension_table: str, path: str):
     """``foreachBatch`` function for a long-running gold stream.
 

@@ -335,3 +335,47 @@ def test_topics_stored_as_folders_of_files(spark, small, scratch):
     expected = refine_telemetry(decode_body(read_messages(spark, small, "telemetry_messages")))
     cols = ["deviceID", "engineRPM", "eventTS", "enqueuedTime", "Partition"]
     assert _bag(silver, cols) == _bag(expected, cols)
+
+
+def test_streaming_quarantine_equals_batch(spark, small, scratch):
+    from quayside.operators.validate import quarantine, telemetry_reason
+    from quayside.streaming.refine import quarantine_to_table
+    ws = Workspace(spark, root=scratch)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    shutil.copy(os.path.join(small, "telemetry_messages.parquet"), os.path.join(inbox, "m.parquet"))
+    bronze = ws.table("bronze")
+    wait_for(*land_bronze(stream_messages(spark, inbox), bronze, ws.path("bronze"), ws.checkpoint("bronze")))
+    table = ws.table("quarantine")
+    wait_for(quarantine_to_table(spark, bronze, telemetry_reason(), table, ws.path("quarantine"),
+                                 ws.checkpoint("quarantine")))
+    cols = ["partition", "sequenceNumber", "body", "reason"]
+    expected = quarantine(decode_body(read_messages(spark, small, "telemetry_messages")), telemetry_reason())
+    assert _bag(spark.table(table), cols) == _bag(expected, cols)
+
+
+def test_watermarked_gold_emits_closed_windows_like_batch(spark, small, scratch):
+    from quayside.operators.aggregates import window_reading_stats as batch_stats
+    from quayside.streaming.gold import window_stats_stream
+    parts = _parts(spark, small, scratch, parts=3)
+    silver_dir = os.path.join(scratch, "silver")
+    for i, part in enumerate(parts):
+        refine_telemetry(decode_body(spark.read.parquet(part))).coalesce(1) \
+            .write.parquet(os.path.join(silver_dir, f"p{i}"))
+    inbox = os.path.join(scratch, "silver_inbox")
+    for i in range(3):
+        _inbox_add(os.path.join(silver_dir, f"p{i}"), inbox, i)
+    schema = spark.read.parquet(os.path.join(silver_dir, "p0")).schema
+    out = os.path.join(scratch, "gold")
+    q = (window_stats_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox),
+                             "1 hour", "1 day")
+         .writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch, "ck"))
+         .trigger(availableNow=True).start(out))
+    wait_for(q)
+    streamed = spark.read.parquet(out)
+    keys = ["window_start", "country", "modelName"]
+    full = batch_stats(spark.read.parquet(inbox))
+    watermark = spark.read.parquet(inbox).agg(F.max("enqueuedTime")).first()[0] - dt.timedelta(days=1)
+    closed = full.where(F.col("window_end") <= F.lit(watermark))
+    assert closed.count() > 0
+    assert _bag(streamed, keys + ["readings"]) == _bag(closed, keys + ["readings"])
