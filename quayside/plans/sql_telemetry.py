@@ -2,6 +2,18 @@
 
 from quayside.plans.sql_sales import _num, _text
 
+# Reading-time shapes: ISO-8601 with a zone, and a slash form taken as UTC.
+ISO_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})"
+SLASH_TIME = r"[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+def parsed_reading_time(column: str) -> str:
+    """SQL for the UTC reading time of a text column, null for other shapes."""
+    return (f"CASE WHEN regexp_full_match({column}, '{ISO_TIME}') "
+            f"THEN TRY_CAST({column} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' "
+            f"WHEN regexp_full_match({column}, '{SLASH_TIME}') "
+            f"THEN try_strptime({column}, '%Y/%m/%d %H:%M:%S') END")
+
 _BRONZE = """
 bronze AS (
   SELECT decode(body) AS body, partition, "offset", sequenceNumber,
@@ -101,11 +113,7 @@ ARRIVAL_LAG_SQL = f"""
 WITH {SILVER_CTES},
 timed AS (
   SELECT enqueuedTime,
-         (epoch_us(enqueuedTime) - epoch_us(
-            CASE WHEN regexp_full_match(eventTS, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})')
-                   THEN TRY_CAST(eventTS AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
-                 WHEN regexp_full_match(eventTS, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-                   THEN try_strptime(eventTS, '%Y/%m/%d %H:%M:%S') END)) / 1000000.0 AS lag,
+         (epoch_us(enqueuedTime) - epoch_us({parsed_reading_time('eventTS')})) / 1000000.0 AS lag,
          epoch_us(enqueuedTime) - epoch_us(enqueuedTime) % 3600000000 AS w
   FROM silver)
 SELECT make_timestamp(w) AS window_start, count(*) AS readings, count(lag) AS timed_readings,

@@ -4,14 +4,12 @@ The split draws the same seeded value as ``quayside.functions.random``: the
 first 52 bits of the MD5 of ``seed|Partition|arrival micros|eventTS|modelName|country``.
 """
 
-from quayside.plans.sql_telemetry import SILVER_CTES
+from quayside.plans.sql_telemetry import SILVER_CTES, parsed_reading_time
 
 _BASE = ("engineRPM, XAccelerometer, modelName, eventTS, country, vehicleSpeed, "
          "internalBatteryVoltage, enqueuedTime, Partition")
 _SPLIT_BASE = _BASE + ", split"
 
-_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})"
-_SLASH = r"[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 _SPLIT_CTES = SILVER_CTES + f""",
 training AS (SELECT {_BASE} FROM silver WHERE internalBatteryVoltage IS NOT NULL),
@@ -27,10 +25,7 @@ split AS (
 
 _EVENT_CTES = _SPLIT_CTES + f""",
 time_parsed AS (
-  SELECT *, CASE WHEN regexp_full_match(eventTS, '{_ISO}')
-                   THEN TRY_CAST(eventTS AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
-                 WHEN regexp_full_match(eventTS, '{_SLASH}')
-                   THEN try_strptime(eventTS, '%Y/%m/%d %H:%M:%S') END AS parsed_time
+  SELECT *, {parsed_reading_time('eventTS')} AS parsed_time
   FROM split),
 fill AS (
   SELECT CAST(round(avg(epoch_us(parsed_time)) / 1000000.0) AS BIGINT) AS s
@@ -122,10 +117,7 @@ MEAN_IMPUTED_SQL = f"WITH {_IMPUTED_CTES}\nSELECT * FROM imputed"
 
 STANDARDIZED_SQL = "WITH " + _IMPUTED_CTES + f""",
 time_parsed AS (
-  SELECT *, CASE WHEN regexp_full_match(eventTS, '{_ISO}')
-                   THEN TRY_CAST(eventTS AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
-                 WHEN regexp_full_match(eventTS, '{_SLASH}')
-                   THEN try_strptime(eventTS, '%Y/%m/%d %H:%M:%S') END AS parsed_time
+  SELECT *, {parsed_reading_time('eventTS')} AS parsed_time
   FROM imputed),
 fill AS (
   SELECT CAST(round(avg(epoch_us(parsed_time)) / 1000000.0) AS BIGINT) AS s
