@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.aggregates import READINGS, means_from_sums, window_reading_sums
 from quayside.operators.joins import sales_with_products
+from quayside.functions.time import utc_date
 from quayside.sources.files import path_exists
 from quayside.streaming.refine import stream_table
 from quayside.streaming.sinks import append_to_table
@@ -100,7 +101,7 @@ def incremental_gold_writer(spark: SparkSession, state_path: str, staging: str,
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         delta = (window_reading_sums(batch, width)
-                 .withColumn("window_day", F.to_date(F.col("window_start")))).persist()
+                 .withColumn("window_day", utc_date("window_start"))).persist()
         try:
             _fold(delta, batch_id)
         finally:
@@ -124,7 +125,7 @@ def incremental_gold_writer(spark: SparkSession, state_path: str, staging: str,
         else:
             merged = _merge_sums(delta.limit(0).drop("window_day"), delta.drop("window_day"))
         stage = f"{staging}/batch-{batch_id:08d}"
-        (merged.withColumn("window_day", F.to_date(F.col("window_start")))
+        (merged.withColumn("window_day", utc_date("window_start"))
          .withColumn("folded_batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").partitionBy("window_day").parquet(stage))
         (spark.read.parquet(stage).write.mode("overwrite")
