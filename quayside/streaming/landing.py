@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.time import utc_date
 from quayside.sources.files import path_exists
 from quayside.sources.messages import ENVELOPE_COLUMNS, decode_body
 from quayside.streaming.sinks import append_to_folder, append_to_table
@@ -42,7 +43,7 @@ def land_bronze(messages: DataFrame, table: str, path: str, checkpoint: str,
     bronze = to_bronze(messages)
     partitions = None
     if by_arrival_date:
-        bronze = bronze.withColumn("arrival_date", F.to_date(F.col("enqueuedTime")))
+        bronze = bronze.withColumn("arrival_date", utc_date("enqueuedTime"))
         partitions = ["arrival_date"]
     queries = [append_to_table(bronze, table, path, checkpoint, available_now,
                                partition_by=partitions)]
