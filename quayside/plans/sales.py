@@ -77,9 +77,10 @@ def stream_sales_gold(spark: SparkSession, folder: str, ws: Workspace) -> str:
     return table
 
 
-def latest_arrival(spark: SparkSession, folder: str) -> dt.datetime:
-    """Greatest arrival time of the sales topic, used as the clock for replays."""
-    return read_messages(spark, folder, SALES_TOPIC).agg(F.max("enqueuedTime")).first()[0]
+def latest_arrival(spark: SparkSession, folder: str) -> int:
+    """Greatest arrival time of the sales topic in epoch microseconds, the clock
+    for replays (kept as a number so no time zone is applied on the way)."""
+    return read_messages(spark, folder, SALES_TOPIC).agg(F.max(F.unix_micros("enqueuedTime"))).first()[0]
 
 
 # ---- query entry points -------------------------------------------------------------
@@ -114,7 +115,7 @@ def sales_silver_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_live_minute_counts(spark: SparkSession, folder: str,
-                             as_of: dt.datetime | None = None,
+                             as_of: dt.datetime | int | None = None,
                              state_partitions: int | None = None) -> DataFrame:
     """Per-minute counts over the 15 minutes before ``as_of``, as an in-memory view.
 
