@@ -228,8 +228,7 @@ def bronze_as_of_timestamp(spark: SparkSession, folder: str,
     """Bronze as it was at ``ts`` (by default, when the landing run ended)."""
     ws = Workspace(spark)
     table = land_telemetry(spark, folder, ws)
-    clock = ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return as_of_timestamp(spark.table(table), clock)
+    return as_of_timestamp(spark.table(table), ts)
 
 
 def bronze_stale_file_report(spark: SparkSession, folder: str, retain_hours: float = 168,

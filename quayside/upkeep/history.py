@@ -32,9 +32,10 @@ def ingest_history(table: DataFrame) -> DataFrame:
     )
 
 
-def as_of_timestamp(table: DataFrame, ts: dt.datetime) -> DataFrame:
-    """The table as it was at ``ts``: rows stamped at or before it."""
-    return table.where(F.col(STAMP) <= F.lit(ts).cast("timestamp"))
+def as_of_timestamp(table: DataFrame, ts: dt.datetime | None = None) -> DataFrame:
+    """The table as it was at ``ts`` (default now): rows stamped at or before it."""
+    clock = F.lit(ts).cast("timestamp") if ts is not None else F.current_timestamp()
+    return table.where(F.col(STAMP) <= clock)
 
 
 def as_of_version(table: DataFrame, version: int) -> DataFrame:
