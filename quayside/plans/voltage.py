@@ -205,12 +205,17 @@ def voltage_regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def voltage_hyperparameter_search(spark: SparkSession, folder: str,
                                   space: dict | None = None, max_evals: int = 1) -> DataFrame:
-    """One row per search trial with its settings and val R squared; best marked."""
+    """One row per search trial with its settings and val R squared; best marked.
+
+    The best trial's model, with its preprocessing, is registered under
+    ``<model name>_search`` so scoring jobs can load it by name and version.
+    """
     table, best = hyperparameter_search(split_rows(spark, folder), calendar_keys(spark, folder),
                                         space, max_evals)
-    if best is not None:
-        ws = Workspace(spark)
-        save_model(best, ws.path("search"), MODEL_NAME, "best")
+    name = f"{MODEL_NAME}_search"
+    version = free_version(spark, registry_root(spark), name,
+                           default_version(spark, folder, {"space": space, "max_evals": max_evals}))
+    save_model(best, registry_root(spark), name, version)
     return table
 
 
