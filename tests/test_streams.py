@@ -379,3 +379,22 @@ def test_watermarked_gold_emits_closed_windows_like_batch(spark, small, scratch)
     closed = full.where(F.col("window_end") <= F.lit(watermark))
     assert closed.count() > 0
     assert _bag(streamed, keys + ["readings"]) == _bag(closed, keys + ["readings"])
+
+
+def test_silver_stream_resumes_without_loss_or_repeats(spark, small, scratch):
+    from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS
+    from quayside.streaming.refine import refine_to_table
+    parts = _parts(spark, small, scratch, parts=2)
+    inbox = os.path.join(scratch, "inbox")
+    ws = Workspace(spark, root=scratch)
+    bronze, silver = ws.table("bronze"), ws.table("silver")
+    for i, part in enumerate(parts):
+        _inbox_add(part, inbox, i)
+        wait_for(*land_bronze(stream_messages(spark, inbox), bronze, ws.path("bronze"),
+                              ws.checkpoint("bronze")))
+        wait_for(refine_to_table(spark, bronze, refine_telemetry, silver, ws.path("silver"),
+                                 ws.checkpoint("silver")))
+    wait_for(refine_to_table(spark, bronze, refine_telemetry, silver, ws.path("silver"),
+                             ws.checkpoint("silver")))
+    expected = refine_telemetry(decode_body(read_messages(spark, small, "telemetry_messages")))
+    assert _bag(spark.table(silver), TELEMETRY_SILVER_COLUMNS) == _bag(expected, TELEMETRY_SILVER_COLUMNS)
