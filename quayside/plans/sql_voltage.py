@@ -153,3 +153,54 @@ SELECT coalesce(engineRPM, {_mode('engineRPM')}) AS engineRPM,
        coalesce(vehicleSpeed, {_mode('vehicleSpeed')}) AS vehicleSpeed,
        internalBatteryVoltage, enqueuedTime, Partition, split
 FROM split"""
+
+# The whole feature vector per row, block by block, from the same statistics
+# of train rows as the separate steps above.
+FEATURE_MATRIX_SQL = "WITH " + _IMPUTED_CTES + f""",
+time_parsed AS (SELECT *, {parsed_reading_time('eventTS')} AS parsed_time FROM imputed),
+fill AS (
+  SELECT CAST(round(avg(epoch_us(parsed_time)) / 1000000.0) AS BIGINT) AS s
+  FROM time_parsed WHERE split = 'train'),
+timed AS (
+  SELECT *, coalesce(parsed_time, make_timestamp(coalesce((SELECT s FROM fill), 0) * 1000000)) AS event_time,
+         parsed_time IS NULL AS event_time_missing
+  FROM time_parsed),
+clocked AS (
+  SELECT *, CAST(floor(epoch_us(event_time) / 1000000.0) AS BIGINT) AS unix_time,
+         hour(event_time) AS h_day, (isodow(event_time) - 1) * 24 + hour(event_time) AS h_week,
+         (day(event_time) - 1) * 24 + hour(event_time) AS h_month, day(last_day(event_time)) * 24 AS p_month,
+         (dayofyear(event_time) - 1) * 24 + hour(event_time) AS h_year,
+         date_diff('day', make_date(year(event_time), 1, 1), make_date(year(event_time) + 1, 1, 1)) * 24 AS p_year
+  FROM timed),
+stats AS (
+  SELECT avg(engineRPM) AS m1, stddev_pop(engineRPM) AS d1, avg(vehicleSpeed) AS m2,
+         stddev_pop(vehicleSpeed) AS d2, avg(XAccelerometer) AS m3, stddev_pop(XAccelerometer) AS d3,
+         avg(unix_time) AS m4, stddev_pop(unix_time) AS d4
+  FROM clocked WHERE split = 'train'),
+days AS (SELECT DISTINCT upper(trim(country)) AS c, holiday_date AS d FROM holiday_calendar
+         WHERE country IS NOT NULL AND holiday_date IS NOT NULL),
+models AS (SELECT coalesce(list(DISTINCT modelName ORDER BY modelName), []) AS c
+           FROM split WHERE split = 'train' AND modelName IS NOT NULL),
+countries AS (SELECT coalesce(list(DISTINCT country ORDER BY country), []) AS c
+              FROM split WHERE split = 'train' AND country IS NOT NULL)
+SELECT k.enqueuedTime, k.Partition, k.split, k.internalBatteryVoltage AS label,
+  list_concat(
+    [(k.unix_time - m4) / CASE WHEN coalesce(d4, 0) = 0 THEN 1 ELSE d4 END,
+     CAST(dayofweek(k.event_time) IN (0, 6) AS DOUBLE),
+     CAST(k.country IS NOT NULL AND EXISTS (SELECT 1 FROM days WHERE days.c = upper(trim(k.country))
+                                          AND days.d = CAST(k.event_time AS DATE)) AS DOUBLE),
+     sin(2 * pi() * h_day / 24), cos(2 * pi() * h_day / 24),
+     sin(2 * pi() * h_week / 168), cos(2 * pi() * h_week / 168),
+     sin(2 * pi() * h_month / p_month), cos(2 * pi() * h_month / p_month),
+     sin(2 * pi() * h_year / p_year), cos(2 * pi() * h_year / p_year)],
+    list_transform(range(25), lambda i: CAST(
+      i = CASE WHEN k.event_time_missing THEN 24 ELSE k.h_day END AS DOUBLE)),
+    list_transform(models.c[2:], lambda v: CAST(coalesce(k.modelName = v, false) AS DOUBLE)),
+    [(k.engineRPM - m1) / CASE WHEN coalesce(d1, 0) = 0 THEN 1 ELSE d1 END,
+     (k.vehicleSpeed - m2) / CASE WHEN coalesce(d2, 0) = 0 THEN 1 ELSE d2 END,
+     (k.XAccelerometer - m3) / CASE WHEN coalesce(d3, 0) = 0 THEN 1 ELSE d3 END],
+    list_transform(countries.c, lambda v: CAST(coalesce(k.country = v, false) AS DOUBLE)),
+    [CASE WHEN coalesce(list_contains(countries.c, k.country), false) THEN 0.0 ELSE 1.0 END]
+  ) AS features
+FROM clocked k, stats, models, countries
+"""
