@@ -116,3 +116,50 @@ WHERE coalesce((SELECT accepted FROM checks WHERE snapshot_id = 3), false)
   AND (productid IS NULL
        OR productid NOT IN (SELECT productid FROM this WHERE productid IS NOT NULL))
 """)
+
+# Per snapshot, what its merge changed.  Before snapshot j, silver holds every
+# key of an earlier accepted snapshot (with the row of the last one) and every
+# null-key row of an earlier accepted snapshot.
+MERGE_AUDIT_SQL = """
+WITH checks AS (
+  SELECT snapshot_id, count(*) FILTER (WHERE productid IS NOT NULL AND n > 1) AS repeated_keys
+  FROM (SELECT snapshot_id, productid, count(*) AS n FROM product_snapshots GROUP BY ALL)
+  GROUP BY snapshot_id),
+accepted AS (SELECT snapshot_id FROM checks WHERE repeated_keys = 0),
+rows_of AS (SELECT p.* FROM product_snapshots p JOIN accepted a USING (snapshot_id)),
+keyed AS (SELECT DISTINCT snapshot_id, productid FROM rows_of WHERE productid IS NOT NULL),
+prior_keys AS (
+  SELECT c.snapshot_id AS j, k.productid, max(k.snapshot_id) AS last_s
+  FROM checks c JOIN keyed k ON k.snapshot_id < c.snapshot_id GROUP BY c.snapshot_id, k.productid),
+prior_nulls AS (
+  SELECT c.snapshot_id AS j, count(r.snapshot_id) AS n
+  FROM checks c LEFT JOIN rows_of r ON r.snapshot_id < c.snapshot_id AND r.productid IS NULL
+  GROUP BY c.snapshot_id),
+prior_size AS (
+  SELECT c.snapshot_id AS j,
+         (SELECT count(*) FROM prior_keys pk WHERE pk.j = c.snapshot_id) + pn.n AS n
+  FROM checks c JOIN prior_nulls pn ON pn.j = c.snapshot_id),
+this AS (SELECT * FROM rows_of),
+per_snapshot AS (
+  SELECT c.snapshot_id,
+    (SELECT count(*) FROM this t JOIN prior_keys pk ON pk.j = t.snapshot_id AND pk.productid = t.productid
+     WHERE t.snapshot_id = c.snapshot_id) AS matched,
+    (SELECT count(*) FROM this t WHERE t.snapshot_id = c.snapshot_id AND (t.productid IS NULL OR NOT EXISTS
+       (SELECT 1 FROM prior_keys pk WHERE pk.j = t.snapshot_id AND pk.productid = t.productid))) AS inserted,
+    (SELECT count(*) FROM prior_keys pk WHERE pk.j = c.snapshot_id AND NOT EXISTS
+       (SELECT 1 FROM this t WHERE t.snapshot_id = c.snapshot_id AND t.productid = pk.productid))
+      + (SELECT n FROM prior_nulls WHERE j = c.snapshot_id) AS flagged,
+    (SELECT count(*) FROM this t
+       JOIN prior_keys pk ON pk.j = t.snapshot_id AND pk.productid = t.productid
+       JOIN rows_of old ON old.snapshot_id = pk.last_s AND old.productid = pk.productid
+     WHERE t.snapshot_id = c.snapshot_id AND t.price IS DISTINCT FROM old.price) AS price_changes
+  FROM checks c)
+SELECT c.snapshot_id, c.repeated_keys = 0 AS accepted,
+       CAST(c.repeated_keys AS BIGINT) AS repeated_keys,
+       CAST(CASE WHEN c.repeated_keys = 0 THEN s.matched ELSE 0 END AS BIGINT) AS matched,
+       CAST(CASE WHEN c.repeated_keys = 0 THEN s.inserted ELSE 0 END AS BIGINT) AS inserted,
+       CAST(CASE WHEN c.repeated_keys = 0 THEN s.flagged ELSE 0 END AS BIGINT) AS flagged,
+       CAST(CASE WHEN c.repeated_keys = 0 THEN s.price_changes ELSE 0 END AS BIGINT) AS price_changes,
+       CAST(ps.n + CASE WHEN c.repeated_keys = 0 THEN s.inserted ELSE 0 END AS BIGINT) AS rows_after
+FROM checks c JOIN per_snapshot s USING (snapshot_id) JOIN prior_size ps ON ps.j = c.snapshot_id
+"""
