@@ -53,8 +53,6 @@ def assign_split(rows: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def train_rows(df: DataFrame) -> DataFrame:
-
-
     """Rows of the train split."""
     return df.where(F.col("split") == "train")
 
@@ -72,8 +70,6 @@ def fit_time_fill(train: DataFrame) -> int:
 
 
 def with_event_time(df: DataFrame, fill_seconds: int) -> DataFrame:
-
-
     """Parsed UTC reading time, or ``fill_seconds`` with a missing flag."""
     parsed = parse_reading_time("eventTS")
     return df.withColumns({
@@ -107,8 +103,6 @@ def holiday_keys(calendar: DataFrame, max_keys: int = MAX_CATEGORIES) -> list[st
 
 
 def is_holiday(keys: list[str]) -> Column:
-
-
     """True when the row's country has a holiday on its UTC date."""
     key = F.concat_ws("|", F.upper(F.trim("country")),
                       F.date_format(utc_date("event_time"), "yyyy-MM-dd"))
@@ -117,8 +111,6 @@ def is_holiday(keys: list[str]) -> Column:
 
 
 def with_holiday(df: DataFrame, keys: list[str]) -> DataFrame:
-
-
     """Rows with the holiday flag."""
     return df.withColumn("is_holiday", is_holiday(keys))
 
@@ -182,16 +174,12 @@ def coerce_readings(df: DataFrame, columns: list[str] = COERCED) -> DataFrame:
 
 
 def fit_means(train: DataFrame, columns: list[str] = NUMERIC_READINGS) -> dict[str, float | None]:
-
-
     """Mean of each column's non-null values."""
     row = train.agg(*[F.avg(c).alias(c) for c in columns]).first()
     return {c: row[c] for c in columns}
 
 
 def impute_means(df: DataFrame, means: dict[str, float | None]) -> DataFrame:
-
-
     """Nulls replaced by the given means."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(m).cast("double"))
                            for c, m in means.items()})
@@ -209,8 +197,6 @@ def fit_scaling(train: DataFrame, columns: list[str] = SCALED) -> dict[str, tupl
 
 
 def standardize(df: DataFrame, scaling: dict[str, tuple[float, float]]) -> DataFrame:
-
-
     """``<column>_z`` columns scaled by the given mean and deviation."""
     return df.withColumns({f"{c}_z": (F.col(c).cast("double") - F.lit(m)) / F.lit(d)
                            for c, (m, d) in scaling.items()})

@@ -11,8 +11,6 @@ READINGS = ["engineRPM", "vehicleSpeed", "internalBatteryVoltage", "XAcceleromet
 
 
 def count_rows(df: DataFrame) -> DataFrame:
-
-
     """All rows of a table, nulls and repeats included, as one count."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
 

@@ -52,8 +52,6 @@ def recode_values(column: str, mapping: dict[str, str]) -> Column:
 
 
 def recode_origin(products: DataFrame) -> DataFrame:
-
-
     """Products with origin codes SE and FR written out; other values kept."""
     return products.withColumn("origin", recode_values("origin", ORIGIN_NAMES))
 

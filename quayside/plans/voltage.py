@@ -41,8 +41,6 @@ EXPLAIN_SEED = 7
 
 
 def registry_root(spark: SparkSession) -> str:
-
-
     """Folder of registered models below the shared folder."""
     return f"{shared_root(spark)}/model_registry"
 
@@ -60,8 +58,6 @@ def split_rows(spark: SparkSession, folder: str, seed: int = SPLIT_SEED,
 
 
 def calendar_keys(spark: SparkSession, folder: str) -> list[str]:
-
-
     """Holiday keys of the calendar table in the folder."""
     return fx.holiday_keys(read_table(spark, folder, HOLIDAY_CALENDAR))
 

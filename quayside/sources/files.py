@@ -13,16 +13,12 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-
-
     """Whether a file or folder exists."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-
-
     """Whether a path exists and is a folder."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

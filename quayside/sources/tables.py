@@ -14,15 +14,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-
-
     """A given table read from its folder."""
     return spark.read.parquet(table_path(folder, name))
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-
-
     """Whether a name is registered in the catalog."""
     return spark.catalog.tableExists(name)
 
