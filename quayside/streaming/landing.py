@@ -118,8 +118,11 @@ def dedup_writer(spark, path: str, bucket: int = SEQUENCE_BUCKET):
                 seen = seen.where(F.concat_ws("|", "partition", F.col("seq_bucket").cast("string"))
                                   .isin(keys))
             fresh = firsts.join(seen, ["partition", "seq_bucket", "sequenceNumber"], "left_anti")
+        # One file per (partition, bucket) folder; a bucket holds at most
+        # ``bucket`` messages, so even a hot broker partition spreads over tasks.
         (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .select("sequenceNumber", "offset", "enqueuedTime", "body", "partition", "seq_bucket", "batch_id")
+         .repartition("partition", "seq_bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("partition", "seq_bucket", "batch_id").parquet(path))
 
