@@ -127,6 +127,7 @@ def incremental_gold_writer(spark: SparkSession, state_path: str, staging: str,
         stage = f"{staging}/batch-{batch_id:08d}"
         (merged.withColumn("window_day", utc_date("window_start"))
          .withColumn("folded_batch", F.lit(batch_id).cast("bigint"))
+         .repartition("window_day")
          .write.mode("overwrite").partitionBy("window_day").parquet(stage))
         (spark.read.parquet(stage).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
