@@ -95,3 +95,15 @@ def test_merge_audit_agrees_with_the_branches(spark, small):
     assert audit[4].inserted == products.product_merge_inserts(spark, small, 4).count()
     assert audit[4].rows_after == products.product_dimension_merge(spark, small, 4).count()
     assert audit[1].inserted == audit[1].rows_after and audit[1].matched == 0
+
+
+def test_split_shares_and_copies_share_a_split(spark, medium):
+    rows = voltage.voltage_training_split(spark, medium)
+    n = rows.count()
+    assert n >= 10_000
+    shares = {r.split: r["count"] / n for r in rows.groupBy("split").count().collect()}
+    for split, p in (("train", 0.6), ("val", 0.2), ("test", 0.2)):
+        assert abs(shares[split] - p) <= 0.01
+    per_row = rows.groupBy(*[c for c in rows.columns if c != "split"]).agg(
+        F.countDistinct("split").alias("splits"))
+    assert per_row.where("splits > 1").count() == 0
