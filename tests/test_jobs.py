@@ -107,3 +107,11 @@ def test_split_shares_and_copies_share_a_split(spark, medium):
     per_row = rows.groupBy(*[c for c in rows.columns if c != "split"]).agg(
         F.countDistinct("split").alias("splits"))
     assert per_row.where("splits > 1").count() == 0
+
+
+def test_command_line_writes_a_job_result(spark, small, scratch):
+    from quayside.__main__ import main
+    out = os.path.join(scratch, "per_origin")
+    assert main(["run", "sales_per_origin", "--folder", small, "--output", out]) == 0
+    written = {r.productorigin: r.sales for r in spark.read.parquet(out).collect()}
+    assert written == {r.productorigin: r.sales for r in sales.sales_per_origin(spark, small).collect()}
