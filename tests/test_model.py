@@ -136,3 +136,24 @@ def test_python_model_scores_batch_and_stream_alike(spark, trained, scratch):
     streamed = {(r.Partition, r.enqueuedTime, r.eventTS): r.prediction
                 for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
     assert streamed == got
+
+
+def test_nothing_is_fitted_on_val_or_test_rows(spark, trained):
+    from quayside.ml.pipeline import VoltageFeatures
+    folder, rows, _ = trained
+    keys = calendar_keys(spark, folder)
+
+    def distort(df, splits):
+        hit = F.col("split").isin(*splits)
+        return df.withColumn("engineRPM", F.when(hit, F.col("engineRPM") * 1000).otherwise(F.col("engineRPM"))) \
+                 .withColumn("country", F.when(hit, F.lit("ZZ")).otherwise(F.col("country")))
+
+    base = VoltageFeatures(holidayKeys=keys).fit(fx.train_rows(rows)).fitted()
+    moved = VoltageFeatures(holidayKeys=keys).fit(fx.train_rows(distort(rows, ["val", "test"]))).fitted()
+    assert base == moved
+    first = fit_voltage_model(rows, keys, FAST)
+    second = fit_voltage_model(distort(rows, ["test"]), keys, FAST)
+    train = rows.where("split = 'train'")
+    a = [r.prediction for r in score(first, train).orderBy("enqueuedTime", "Partition").collect()]
+    b = [r.prediction for r in score(second, train).orderBy("enqueuedTime", "Partition").collect()]
+    assert a == b
