@@ -197,3 +197,22 @@ def test_large_sample_with_a_hot_group_of_copies(spark):
             assert len(a) == n and sorted(map(tuple, a)) == sorted(map(tuple, b))
     finally:
         tele.TOP_K_MAX = old
+
+
+def test_driver_side_collections_are_bounded(spark):
+    from quayside.ml.explain import shapley_values
+    from quayside.operators.joins import checked_broadcast
+    cal = spark.createDataFrame([(dt.date(2025, 1, d), "SE", "x") for d in range(1, 21)],
+                                "holiday_date date, country string, holiday_name string")
+    with pytest.raises(ValueError):
+        fx.holiday_keys(cal, max_keys=10)
+    assert len(fx.holiday_keys(cal)) == 20
+    cats = spark.createDataFrame([(f"c{i}", "train") for i in range(30)], "country string, split string")
+    with pytest.raises(ValueError):
+        fx.fit_categories(cats, "country", max_values=5)
+    rows = spark.createDataFrame([(float(i),) for i in range(20)], "engineRPM double")
+    with pytest.raises(ValueError):
+        shapley_values(None, rows, rows, features=["engineRPM"], max_background=10)
+    small = spark.range(3)
+    assert "broadcast" in checked_broadcast(small, 3, 10)._jdf.queryExecution().logical().toString().lower()
+    assert checked_broadcast(small, 30, 10) is small
