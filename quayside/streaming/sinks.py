@@ -106,3 +106,25 @@ def wait_for(*queries: StreamingQuery) -> None:
         error = query.exception()
         if error is not None:
             raise error
+
+
+PROGRESS_SCHEMA = ("query string, batch_id bigint, timestamp string, input_rows bigint, "
+                   "input_rows_per_second double, processed_rows_per_second double, "
+                   "duration_ms bigint")
+
+
+def stream_progress(spark: SparkSession, *queries: StreamingQuery) -> DataFrame:
+    """Per micro-batch of each query: rows read, rows per second in and
+    processed, and batch duration, from Spark's own progress reports.
+
+    Spark keeps only the most recent reports per query
+    (``spark.sql.streaming.numRecentProgressUpdates``), so this stays small.
+    """
+    rows = []
+    for query in queries:
+        for p in query.recentProgress:
+            rows.append((query.name or str(query.id), int(p["batchId"]), p["timestamp"],
+                         int(p["numInputRows"]), float(p.get("inputRowsPerSecond") or 0.0),
+                         float(p.get("processedRowsPerSecond") or 0.0),
+                         int((p.get("durationMs") or {}).get("triggerExecution", 0))))
+    return spark.createDataFrame(rows, PROGRESS_SCHEMA)

@@ -398,3 +398,18 @@ def test_silver_stream_resumes_without_loss_or_repeats(spark, small, scratch):
                              ws.checkpoint("silver")))
     expected = refine_telemetry(decode_body(read_messages(spark, small, "telemetry_messages")))
     assert _bag(spark.table(silver), TELEMETRY_SILVER_COLUMNS) == _bag(expected, TELEMETRY_SILVER_COLUMNS)
+
+
+def test_stream_progress_reports_every_batch(spark, small, scratch):
+    from quayside.streaming.sinks import stream_progress
+    parts = _parts(spark, small, scratch, parts=3)
+    inbox = os.path.join(scratch, "inbox")
+    for i, part in enumerate(parts):
+        _inbox_add(part, inbox, i)
+    ws = Workspace(spark, root=scratch)
+    queries = land_bronze(stream_messages(spark, inbox, max_files_per_trigger=1), ws.table("bronze"),
+                          ws.path("bronze"), ws.checkpoint("bronze"))
+    wait_for(*queries)
+    progress = stream_progress(spark, *queries).collect()
+    assert [p.batch_id for p in progress] == [0, 1, 2]
+    assert sum(p.input_rows for p in progress) == spark.read.parquet(inbox).count()
