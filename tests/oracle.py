@@ -54,11 +54,27 @@ def duck_bag(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_bag(df, con, sql: str) -> None:
+    """Same multiset of rows; floats equal to 7 significant digits, and rows
+    left over after that (values rounding either side of a digit) paired when
+    every field is within a relative 1e-6."""
     got, want = spark_bag(df), duck_bag(con, sql)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(
-            f"bags differ: {sum(got.values())} rows vs {sum(want.values())} expected\n"
-            f"only in Spark: {extra}\nonly in SQL: {missing}")
+    extra, missing = got - want, want - got
+    left = list(missing.elements())
+    for row in extra.elements():
+        match = next((i for i, other in enumerate(left) if _close(row, other)), None)
+        if match is None:
+            raise AssertionError(
+                f"bags differ: {sum(got.values())} rows vs {sum(want.values())} expected\n"
+                f"only in Spark: {list(extra.items())[:5]}\nonly in SQL: {list(missing.items())[:5]}")
+        left.pop(match)
+    if left:
+        raise AssertionError(f"rows only in SQL: {left[:5]}")
