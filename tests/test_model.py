@@ -157,3 +157,26 @@ def test_nothing_is_fitted_on_val_or_test_rows(spark, trained):
     a = [r.prediction for r in score(first, train).orderBy("enqueuedTime", "Partition").collect()]
     b = [r.prediction for r in score(second, train).orderBy("enqueuedTime", "Partition").collect()]
     assert a == b
+
+
+def test_stream_scoring_resumes_without_loss_or_repeats(spark, trained, scratch):
+    from quayside.streaming.sinks import append_to_table, wait_for
+    folder, _, model = trained
+    silver = silver_telemetry_batch(spark, folder)
+    source = os.path.join(scratch, "silver")
+    silver.where("Partition in ('0', '1')").write.parquet(source)
+    ws = Workspace(spark, root=scratch)
+    table = ws.table("scored")
+
+    def run():
+        stream = spark.readStream.schema(silver.schema).parquet(source)
+        wait_for(append_to_table(score(model, stream), table, ws.path("scored"), ws.checkpoint("scored")))
+
+    run()
+    silver.where("Partition not in ('0', '1')").write.mode("append").parquet(source)
+    run()
+    run()
+    out = spark.table(table)
+    assert out.count() == silver.count()
+    assert out.groupBy("Partition", "enqueuedTime", "eventTS", "deviceID").count().where("count > 1").count() == \
+        silver.groupBy("Partition", "enqueuedTime", "eventTS", "deviceID").count().where("count > 1").count()
