@@ -413,3 +413,19 @@ def test_stream_progress_reports_every_batch(spark, small, scratch):
     progress = stream_progress(spark, *queries).collect()
     assert [p.batch_id for p in progress] == [0, 1, 2]
     assert sum(p.input_rows for p in progress) == spark.read.parquet(inbox).count()
+
+
+def test_catalog_description_shows_a_grown_column(spark, small, scratch):
+    from quayside.upkeep.catalog import describe_columns
+    ws = Workspace(spark, root=scratch)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    shutil.copy(os.path.join(small, "telemetry_messages.parquet"), os.path.join(inbox, "m.parquet"))
+    bronze = ws.table("bronze")
+    wait_for(*land_bronze(stream_messages(spark, inbox), bronze, ws.path("bronze"), ws.checkpoint("bronze")))
+    before = [r.col_name for r in describe_columns(spark, bronze).orderBy("position").collect()]
+    assert before == ENVELOPE_COLUMNS + ["_ingested_at"]
+    wider = stream_messages(spark, inbox).withColumn("region", F.lit("eu"))
+    wait_for(*land_bronze(wider, bronze, ws.path("bronze"), ws.checkpoint("bronze")))
+    after = describe_columns(spark, bronze).orderBy("position").collect()
+    assert [r.col_name for r in after] == before + ["region"] and after[-1].data_type == "string"
