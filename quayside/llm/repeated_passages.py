@@ -20,18 +20,19 @@ from quayside.llm.storage import extended, saved
 from quayside.llm.text import window_hashes, word_hashes, word_spans
 
 _KEY = ["doc_key", "text_key"]
-_RUNS = "doc_key long, text_key long, hash long, first int, last int"
+_RUNS = "doc_key long, text_key int, hash long, span long"
+#: The span of all windows of a text.
+_WHOLE = 0x7FFFFFFF
 
 
-def _runs_table(keys: list, found: list[tuple]) -> pa.RecordBatch:
-    """Rows of ``_RUNS``: per document its run hashes and the windows they stand for."""
+def _runs_table(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+    """Rows of ``_RUNS``: per document its run hashes and the windows they stand
+    for, the first and the last one packed into a number."""
     counts = [len(hashes) for hashes, _, _ in found]
-    columns = [np.repeat(np.array(key, np.int64), counts) for key in keys]
-    hashes, first, last = (np.concatenate(part) if part else np.zeros(0) for part in (zip(*found) if found else [[]] * 3))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(column) for column in columns]
-        + [pa.array(hashes.astype(np.uint64).view(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-        ["doc_key", "text_key", "hash", "first", "last"])
+    columns = [pa.array(np.repeat(batch.column(key).to_numpy(), counts)) for key in _KEY]
+    hashes, first, last = (np.concatenate([np.zeros(0, np.int64), *part]) for part in (
+        [hashes.view(np.int64) for hashes, _, _ in found], [one[1] for one in found], [one[2] for one in found]))
+    return pa.RecordBatch.from_arrays([*columns, pa.array(hashes), pa.array(first << 32 | last)], [*_KEY, "hash", "span"])
 
 
 def _chosen_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +53,7 @@ def _half_runs(texts: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             found = [_chosen_runs(word_hashes(data, *word_spans(data)), window)
                      for data in batch.column("text").cast(pa.binary()).to_pylist()]
-            yield _runs_table([batch.column(key).to_numpy() for key in _KEY], found)
+            yield _runs_table(batch, found)
 
     return texts.mapInArrow(cut, _RUNS)
 
@@ -63,7 +64,7 @@ def _marked(spans: list[int], size: int, reach: int) -> np.ndarray:
     packed = np.array(spans, np.int64)
     steps = np.zeros(size + 1, np.int32)
     np.add.at(steps, packed >> 32, 1)
-    np.add.at(steps, (packed & 0xFFFFFFFF) + reach + 1, -1)
+    np.add.at(steps, np.minimum((packed & 0xFFFFFFFF) + reach + 1, size), -1)
     return np.cumsum(steps[:-1]) > 0
 
 
@@ -76,7 +77,7 @@ def _full_windows(candidates: DataFrame, window: int) -> DataFrame:
                 hashes = window_hashes(word_hashes(data, *word_spans(data)), window)
                 at = np.flatnonzero(_marked(spans, len(hashes), 0))
                 found.append((hashes[at], at, at))
-            yield _runs_table([batch.column(key).to_numpy() for key in _KEY], found)
+            yield _runs_table(batch, found)
 
     return candidates.mapInArrow(cut, _RUNS)
 
@@ -85,7 +86,16 @@ def _repeated(runs: DataFrame) -> DataFrame:
     """Per document the windows whose run stands in more than one place."""
     twice = runs.groupBy("hash").count().where("count > 1").select("hash")
     return (runs.join(twice, "hash", "left_semi").groupBy(*_KEY)
-            .agg(F.collect_list(F.expr("shiftleft(cast(first as bigint), 32) + last")).alias("spans")))
+            .agg(F.collect_list("span").alias("spans")))
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    """Keys of texts that stand on several rows; ``again`` marks all but one."""
+    same = [F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("hash2")]
+    texts = rows.where("text is not null").select(*_KEY, *same)
+    groups = texts.groupBy("hash", "hash2").agg(F.count("*").alias("rows"), F.min("doc_key").alias("first"))
+    return (texts.join(groups.where("rows > 1"), ["hash", "hash2"])
+            .select(*_KEY, (F.col("doc_key") > F.col("first")).alias("again")).distinct())
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -102,10 +112,15 @@ def without_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     rows = docs.drop("n_words", "n_removed", "spans", *_KEY).withColumns({
         "doc_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)),
-        "text_key": F.xxhash64("text")})
+        "text_key": F.xxhash64("text").bitwiseAND(F.lit(0xFFFF)).cast("int")})
     texts = rows.select(*_KEY, "text").where("text is not null")
-    halves = saved(_repeated(_half_runs(texts, window)), "half_runs")
-    spans = _repeated(_full_windows(rows.join(halves, _KEY).select(*_KEY, "text", "spans"), window))
+    copies = saved(_copies(rows), "copies")
+    # Of equal texts one stands for all: only its windows are looked up.
+    halves = saved(_repeated(_half_runs(texts, window)).join(copies.where("again"), _KEY, "left_anti"), "half_runs")
+    # All columns are kept here, so that the texts are shuffled once for both joins.
+    windows = _repeated(_full_windows(rows.join(halves, _KEY), window))
+    whole = copies.select(*_KEY, F.array(F.lit(_WHOLE).cast("long")).alias("spans"))
+    spans = windows.join(copies, _KEY, "left_anti").union(whole)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +130,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
                 starts, _ = word_spans(data or b"")
                 n_words.append(len(starts))
                 n_removed.append(0)
-                if found:
+                if found and len(starts) >= window:
                     gone = _marked(found, len(starts), window - 1)
                     n_removed[-1] = int(gone.sum())
                     sizes = np.diff(np.append(starts, len(data)))
