@@ -13,7 +13,12 @@ def json_text(body: Column | str, path: str) -> Column:
     arrays as compact JSON.  Null when the body is null, empty or malformed, or
     the path is missing or JSON null.  With a repeated key the first one counts.
     """
-    return F.get_json_object(body, path)
+    return F.get_json_object(_object(body), path)
+
+
+def _object(body: Column | str) -> Column:
+    """The body where it is one complete JSON object, else null."""
+    return F.when(is_json_object(body), F.col(body) if isinstance(body, str) else body)
 
 
 def json_fields(body: Column | str, keys: list[str], names: list[str]) -> Column:
@@ -22,17 +27,23 @@ def json_fields(body: Column | str, keys: list[str], names: list[str]) -> Column
     Used inside ``select``; yields one column per key, named by ``names``.
     Keys match exactly; a body that is not a complete JSON object gives nulls.
     """
-    return F.json_tuple(body, *keys).alias(*names)
+    return F.json_tuple(_object(body), *keys).alias(*names)
 
 
 def is_json_object(body: Column | str) -> Column:
     """True when the body is one complete, valid JSON object.
 
-    ``json_object_keys`` walks the whole outer object and is null for broken
-    text, arrays and scalars; the closing-brace test rejects trailing text.
+    ``json_object_keys`` is null for broken text, arrays and scalars.  Readers
+    stop behind the first value, so the body is also read as the only item of an
+    array and as a field of an object: text behind it breaks one of the two.
+    Single quotes around names or values, which readers accept, are not JSON.
     """
     body = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(body).isNotNull() & F.rtrim(body).endswith("}")
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    quoted = ~F.contains(body, F.lit("'")) | F.from_json(
+        body, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & closed & quoted, F.lit(False))
 
 
 def json_has_value(body: Column | str, key: str) -> Column:

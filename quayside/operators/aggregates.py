@@ -62,11 +62,15 @@ def means_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
-def active_devices_approx(silver: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Readings and HyperLogLog++ distinct devices per arrival hour and country."""
+def active_devices_approx(silver: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Readings and approximate distinct devices per arrival hour and country.
+
+    The sketch counts small groups exactly and keeps 2**``log2_buckets`` buckets
+    for large ones, which puts the standard error below 1 percent.
+    """
     return silver.groupBy(F.window("enqueuedTime", "1 hour").alias("w"), "country").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct("deviceID", relative_sd).alias("approx_devices"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("deviceID", log2_buckets)), F.lit(0)).alias("approx_devices"),
     ).select(F.col("w.start").alias("window_start"), "country", "readings", "approx_devices")
 
 
@@ -144,19 +148,19 @@ def arrival_lag(silver: DataFrame, late_seconds: int = 600) -> DataFrame:
 
 def unknown_products(sales: DataFrame, products: DataFrame, product_rows: int | None = None) -> DataFrame:
     """Product ids that sales name but the dimension lacks, with sales and first
-    and last arrival.  A left anti join against the (checked-size) dimension,
-    then a partial aggregation per product id."""
+    and last arrival.  Sales are counted per product id first, so the join sees
+    each id once, however often it was sold."""
     from quayside.operators.joins import checked_broadcast
     known = products.select(F.col("productid").cast("bigint").alias("productid")).where(
         F.col("productid").isNotNull())
     if product_rows is not None:
         known = checked_broadcast(known, product_rows)
-    missing = sales.where(F.col("productid").isNotNull()).join(known, "productid", "left_anti")
-    return missing.groupBy("productid").agg(
+    sold = sales.where(F.col("productid").isNotNull()).groupBy("productid").agg(
         F.count(F.lit(1)).alias("sales"),
         F.min("enqueuedTime").alias("first_seen"),
         F.max("enqueuedTime").alias("last_seen"),
     )
+    return sold.join(known, "productid", "left_anti")
 
 
 def device_health(silver: DataFrame) -> DataFrame:

@@ -3,13 +3,12 @@
 Jobs read times as UTC and rely on adaptive query execution to size shuffles and
 split skewed join partitions at run time.  Folders that jobs write (tables,
 stream checkpoints, model versions) live under the shared folder the cluster
-names in ``spark.checkpoint.dir``; only when that is unset, as in local tests, a
-fresh local folder is taken instead.
+names in ``spark.checkpoint.dir``, or in the session's warehouse where that is
+unset.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,16 +48,16 @@ def build_session(master: str | None = None, app_name: str = "quayside",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints, from ``spark.checkpoint.dir``.
 
-    When the cluster names none (local runs and tests), a new local folder is
-    made and set as the checkpoint folder of this session.
+    Where the cluster names none, a folder in the session's warehouse, which
+    executors share too, becomes the checkpoint folder of this session.
     """
     sc = spark.sparkContext
     named = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    local = tempfile.mkdtemp(prefix="quayside-")
-    sc.setCheckpointDir(local)
-    return (sc.getCheckpointDir() or local).rstrip("/")
+    shared = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_runs"
+    sc.setCheckpointDir(shared)
+    return (sc.getCheckpointDir() or shared).rstrip("/")
 
 
 class Workspace:

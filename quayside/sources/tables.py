@@ -34,19 +34,16 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 def register_folder(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                     schema: str | None = None) -> None:
-    """Name a folder as a table if the name is free; point it at ``path`` otherwise.
+    """Name a folder as a table; a name that is taken keeps its folder.
 
     With ``schema`` (DDL) the table is declared rather than inferred, so an
     empty folder can be registered too.
     """
-    if spark.catalog.tableExists(name):
-        if table_location(spark, name).rstrip("/") != _qualified(path).rstrip("/"):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(name)
-        return
     columns = f"({schema}) " if schema else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {columns}USING {fmt} LOCATION '{path}'")
 
 
-def _qualified(path: str) -> str:
-    return path if ":" in path.split("/")[0] else f"file:{path}"
+def repoint_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let a registered table read another folder from now on."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)

@@ -74,7 +74,6 @@ DEDUP_COLUMNS = ["partition", "sequenceNumber", "offset", "enqueuedTime", "body"
 DEDUP_SCHEMA = ("sequenceNumber bigint, offset string, enqueuedTime timestamp, body string, "
                 "partition string, seq_bucket bigint, batch_id bigint")
 SEQUENCE_BUCKET = 1 << 20
-MAX_PRUNED_BUCKETS = 10_000
 
 
 def read_deduplicated(spark, path: str) -> DataFrame:
@@ -111,12 +110,8 @@ def dedup_writer(spark, path: str, bucket: int = SEQUENCE_BUCKET):
             seen = (spark.read.schema(DEDUP_SCHEMA).parquet(path)
                     .where(F.col("batch_id") < F.lit(batch_id))
                     .select("partition", "seq_bucket", "sequenceNumber"))
-            touched = firsts.select("partition", "seq_bucket").distinct() \
-                .limit(MAX_PRUNED_BUCKETS + 1).collect()
-            if len(touched) <= MAX_PRUNED_BUCKETS:
-                keys = [f"{r.partition}|{r.seq_bucket}" for r in touched]
-                seen = seen.where(F.concat_ws("|", "partition", F.col("seq_bucket").cast("string"))
-                                  .isin(keys))
+            touched = firsts.select("partition", "seq_bucket").distinct()
+            seen = seen.join(touched, ["partition", "seq_bucket"], "left_semi")
             fresh = firsts.join(seen, ["partition", "seq_bucket", "sequenceNumber"], "left_anti")
         # One file per (partition, bucket) folder; a bucket holds at most
         # ``bucket`` messages, so even a hot broker partition spreads over tasks.

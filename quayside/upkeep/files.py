@@ -20,17 +20,19 @@ DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
 def file_inventory(table: DataFrame) -> DataFrame:
-    """One row per data file a table reads: path, length, modification time, rows."""
-    meta = table.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("length"),
-        F.col("_metadata.file_modification_time").alias("modificationTime"),
-    )
-    return meta.groupBy("path").agg(
-        F.first("length").alias("length"),
-        F.first("modificationTime").alias("modificationTime"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    """One row per data file a table reads: path, length, modification time, rows.
+
+    Files without rows are listed too, with 0 rows.
+    """
+    counts = table.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+    files = table.inputFiles()
+    if not files:
+        return counts.select("path", F.lit(None).cast("bigint").alias("length"),
+                             F.lit(None).cast("timestamp").alias("modificationTime"), "rows").limit(0)
+    listed = (table.sparkSession.read.format("binaryFile").load(files)
+              .select("path", "length", "modificationTime"))
+    return (listed.join(counts, "path", "left")
+            .withColumn("rows", F.coalesce("rows", F.lit(0)).cast("bigint")))
 
 
 def list_data_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
@@ -51,7 +53,7 @@ def stale_files(spark: SparkSession, table: str, folder: str, retain_hours: floa
     """Dry run of clean-up: files under ``folder`` that the table does not read
     and that were last changed more than ``retain_hours`` before ``as_of``.
     Nothing is deleted."""
-    in_use = spark.table(table).select(F.col("_metadata.file_path").alias("path")).distinct()
+    in_use = file_inventory(spark.table(table)).select("path")
     clock = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
     cutoff = clock - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
                                         F.lit(float(retain_hours) * 3600.0))

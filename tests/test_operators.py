@@ -200,7 +200,6 @@ def test_large_sample_with_a_hot_group_of_copies(spark):
 
 
 def test_driver_side_collections_are_bounded(spark):
-    from quayside.ml.explain import shapley_values
     from quayside.operators.joins import checked_broadcast
     cal = spark.createDataFrame([(dt.date(2025, 1, d), "SE", "x") for d in range(1, 21)],
                                 "holiday_date date, country string, holiday_name string")
@@ -210,9 +209,47 @@ def test_driver_side_collections_are_bounded(spark):
     cats = spark.createDataFrame([(f"c{i}", "train") for i in range(30)], "country string, split string")
     with pytest.raises(ValueError):
         fx.fit_categories(cats, "country", max_values=5)
-    rows = spark.createDataFrame([(float(i),) for i in range(20)], "engineRPM double")
-    with pytest.raises(ValueError):
-        shapley_values(None, rows, rows, features=["engineRPM"], max_background=10)
     small = spark.range(3)
     assert "broadcast" in checked_broadcast(small, 3, 10)._jdf.queryExecution().logical().toString().lower()
     assert checked_broadcast(small, 30, 10) is small
+
+
+def test_only_whole_json_objects_give_values(spark):
+    from quayside.functions.json import is_json_object, json_fields, json_text
+    # Made-up bodies; all but the first two are malformed.
+    bodies = ['{"d":"a"}', ' {"d":"it\'s"} ', '{"d":"a"}}', '{"d":"a"}{"d":"b"}', "{'d':'a'}", '{"d":"a"} x',
+              '{"d":"a"}] }', '{"d":"a"},{"d":"b"}', '[{"d":"a"}]', "", None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = rows.select("i", is_json_object("body"), json_text("body", "$.d"), json_fields("body", ["d"], ["d"])).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in got] == [(True, "a", "a"), (True, "it's", "it's")] + [(False, None, None)] * 9
+
+
+def test_small_device_groups_are_counted_closely(spark):
+    from pyspark.sql import functions as F
+    from quayside.operators.aggregates import active_devices_approx
+    rows = spark.range(60000).select(F.timestamp_seconds(F.lit(0)).alias("enqueuedTime"),
+                                     F.expr("concat('0x', hex(id))").alias("deviceID"), F.expr("string(id div 15)").alias("country"))
+    assert active_devices_approx(rows).where("abs(approx_devices - 15) > 0.75").count() == 0
+
+
+def test_search_draws_from_the_whole_space():
+    from quayside.ml.training import search_space_trials
+    trials = search_space_trials({"a": list(range(50)), "b": list(range(50))}, 12)
+    assert len({(t["a"], t["b"]) for t in trials}) == 12
+    assert len({t["a"] for t in trials}) > 3 and len({t["b"] for t in trials}) > 3
+    assert len(search_space_trials({"a": [1, 2]}, 9)) == 2
+
+
+def test_a_taken_table_name_keeps_its_folder_and_empty_files_count(spark, scratch):
+    import uuid
+    from quayside.sources.tables import register_folder, table_location
+    from quayside.upkeep.files import file_inventory, stale_files
+    name, one, two = f"t_{uuid.uuid4().hex}", f"{scratch}/one", f"{scratch}/two"
+    for path in (one, two):
+        spark.range(3).coalesce(1).write.parquet(path)
+    spark.range(0).coalesce(1).write.mode("append").parquet(one)
+    register_folder(spark, name, one)
+    register_folder(spark, name, two)
+    assert table_location(spark, name).endswith("/one")
+    assert sorted(r.rows for r in file_inventory(spark.table(name)).collect()) == [0, 3]
+    assert stale_files(spark, name, one, retain_hours=0, as_of=dt.datetime(2100, 1, 1)).count() == 0

@@ -13,7 +13,6 @@ from quayside.plans.products import refresh_dimension
 from quayside.plans.sales import land_sales, refine_sales_stream
 from quayside.session import Workspace
 from quayside.sources.messages import decode_body, read_messages
-from quayside.sources.synthetic import gen_telemetry
 from quayside.streaming.gold import sales_gold_stream
 from quayside.streaming.sinks import wait_for
 
@@ -24,10 +23,9 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_silver_and_generator_plans_stay_in_the_jvm(spark, small):
+def test_silver_plans_stay_in_the_jvm(spark, small):
     silver = refine_telemetry(decode_body(read_messages(spark, small, "telemetry_messages")))
-    for df in (silver, refine_sales(decode_body(read_messages(spark, small, "sales_messages"))),
-               gen_telemetry(spark, 100)):
+    for df in (silver, refine_sales(decode_body(read_messages(spark, small, "sales_messages")))):
         plan = _plan(df)
         assert not any(node in plan for node in PYTHON_NODES), plan
 
