@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.ordering import running_totals
+from quayside.llm.storage import saved
 from quayside.llm.text import SPACES, WORD, count_words
 
 BLOCK_WORDS = 256
@@ -123,11 +124,14 @@ def packed(docs: DataFrame, block_words: int = BLOCK_WORDS, with_text: bool = Tr
             .select("*", "piece.*").drop("piece"))
 
 
-def _sized(docs: DataFrame, repeats: int) -> tuple[DataFrame, DataFrame]:
-    """``docs`` with word counts and targets of their sources, and the targets."""
-    rows = docs.drop("size", "row_hash", "source_id", "source_size", "target").withColumns(
+def _with_sizes(docs: DataFrame) -> DataFrame:
+    return docs.drop("size", "row_hash", "source_id", "source_size", "target").withColumns(
         {"size": count_words(F.col("text")), "row_hash": F.xxhash64("text")})
-    targets = source_targets(rows.select("source", "size"), repeats)
+
+
+def _aimed(rows: DataFrame, repeats: int) -> tuple[DataFrame, DataFrame]:
+    """Sized ``rows`` with the targets of their sources, and the targets."""
+    targets = saved(source_targets(rows.select("source", "size"), repeats), "targets")
     named = targets.withColumnRenamed("source", "of")
     return rows.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of"), targets
 
@@ -139,8 +143,9 @@ def words_taken(docs: DataFrame, block_words: int = BLOCK_WORDS, repeats: int =
     have size 0 and give nothing.  Runs over the same rows agree, however these
     are partitioned.  Repeated rows are separate documents.
     """
-    rows, targets = _sized(docs.select("doc_id", "source", "text"), repeats)
-    rows = rows.drop("text", "source")
+    sizes = saved(_with_sizes(docs.select("doc_id", "source", "text")).drop("text"), "sizes")
+    rows, targets = _aimed(sizes, repeats)
+    rows = rows.drop("source")
     times = slots(targets, block_words, repeats).groupBy("source_id", "block").agg(F.count("*").alias("times"))
     taken = (packed(rows, block_words, with_text=False).join(times, ["source_id", "block"], "left")
              .groupBy("doc_id", "row_hash", "size", "source_size", "target", "source_id", "before")
@@ -156,7 +161,7 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS, repeats: int = REPEAT
     ``text`` is the piece, ``n_chars`` its length if ``docs`` has that column,
     and other columns are those of the document.
     """
-    rows, targets = _sized(docs, repeats)
+    rows, targets = _aimed(_with_sizes(docs), repeats)
     pieces = packed(rows, block_words).join(slots(targets, block_words, repeats), ["source_id", "block"])
     if "n_chars" in docs.columns:
         pieces = pieces.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -54,16 +54,18 @@ def edited_document_likeness(spark: SparkSession, folder: str) -> DataFrame:
     smallest of their starts is taken.
     """
     docs = _documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lanes = fingerprints.with_fingerprint(docs.withColumn("n_chars", F.length("text").cast("long")))
+    # A key that is never null lets both joins below read the same shuffled texts.
+    lanes = fingerprints.with_fingerprint(docs.withColumns({
+        "n_chars": F.length("text").cast("long"), "key": F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))}))
     sizes = docs.groupBy(F.col("doc_id").alias("id")).agg(F.max(F.length("text")).alias("size"))
     linked = successors(docs.select(F.col("doc_id").alias("id"))).join(sizes, "id")
     starts = (lanes.join(linked.select(F.col("id").alias("before"), "next_id", "size"),
-                         F.col("doc_id") == F.col("next_id"))
-              .select("before", F.expr("left(text, size div 3)").alias("start"), F.col("fingerprint").alias("next"))
-              .groupBy("before").agg(F.min(F.struct("start", "next")).alias("following")))
+                         F.col("key") == F.col("next_id"))
+              .select("before", F.expr("left(text, least(size div 3, n_chars))").alias("start"), F.col("fingerprint").alias("next"), "doc_id")
+              .groupBy("before").agg(F.min(F.struct("start", "next", "doc_id")).alias("following")))
     kept = F.expr("left(text, n_chars - n_chars div 3)")
     start = F.expr("left(coalesce(following.start, ''), n_chars div 3)")
-    edited = lanes.join(starts, F.col("doc_id") == F.col("before"), "left").select(
+    edited = lanes.join(starts, F.col("key") == F.col("before"), "left").select(
         "doc_id", "n_chars", "fingerprint", F.coalesce("following.next", fingerprints.fingerprint(F.lit(""))).alias("next"),
         F.concat(kept, start).alias("edited"))
     edited = edited.withColumn("changed", fingerprints.fingerprint(F.col("edited")))
