@@ -200,7 +200,7 @@ def decoded(rows: DataFrame, path: str) -> DataFrame:
         of = _token_bytes(definition.value).__getitem__
         for batch in batches:
             ids = batch.column("ids")
-            flat, ends = ids.flatten().to_pylist(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+            flat, ends = ids.flatten().to_numpy().tolist(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
             texts = [b"".join(map(of, flat[a:b])).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
