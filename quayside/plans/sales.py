@@ -29,6 +29,7 @@ from quayside.streaming.refine import refine_to_table, stream_table
 from quayside.streaming.sinks import (
     append_to_folder, complete_to_memory, shuffle_partitions, wait_for,
 )
+from quayside.upkeep.files import catch_up
 
 # ---- building blocks ----------------------------------------------------------------
 
@@ -38,6 +39,7 @@ def land_sales(spark: SparkSession, folder: str, ws: Workspace) -> str:
     table = ws.table("bronze_sales")
     wait_for(*land_bronze(stream_messages(spark, folder, SALES_TOPIC), table,
                           ws.path("bronze_sales"), ws.checkpoint("bronze_sales")))
+    catch_up(spark, table)
     return table
 
 

@@ -7,6 +7,7 @@ reports apply the same silver refinement to the messages in batch.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from quayside.streaming.landing import (
 from quayside.streaming.publish import to_envelopes
 from quayside.streaming.refine import refine_evolving, refine_to_folder, stream_table
 from quayside.streaming.sinks import append_to_folder, wait_for
-from quayside.upkeep.files import compact_table, file_inventory, stale_files
+from quayside.upkeep.files import catch_up, compact_table, file_inventory, stale_files
 from quayside.upkeep.history import as_of_timestamp, as_of_version, ingest_history
 
 # ---- building blocks ----------------------------------------------------------------
@@ -49,6 +50,8 @@ def land_telemetry(spark: SparkSession, folder: str, ws: Workspace,
                           ws.path("bronze_telemetry/stream"), ws.checkpoint("bronze_telemetry"),
                           copy_path=copy_path,
                           copy_checkpoint=ws.checkpoint("bronze_telemetry_copy")))
+    spark.catalog.refreshTable(table)
+    catch_up(spark, table)
     if with_copy:
         register_folder(spark, ws.table("bronze_telemetry_copy"), copy_path)
     return table
@@ -61,6 +64,7 @@ def refine_telemetry_stream(spark: SparkSession, bronze_table: str, ws: Workspac
                               ws.checkpoint("silver_telemetry")))
     table = ws.table("silver_telemetry")
     register_folder(spark, table, path, schema=SILVER_TELEMETRY_DDL)
+    spark.catalog.refreshTable(table)
     return table, path
 
 
@@ -82,23 +86,26 @@ def silver_telemetry_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- query entry points: landing and silver ------------------------------------------
 
-def telemetry_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_bronze_landing(spark: SparkSession, folder: str,
+                             workspace: Workspace | None = None) -> DataFrame:
     """Bronze telemetry after landing every message once, plus an independent
     copy in a second bronze folder."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     return spark.table(land_telemetry(spark, folder, ws, with_copy=True)).select(*BRONZE_COLUMNS)
 
 
-def telemetry_silver_refine(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_silver_refine(spark: SparkSession, folder: str,
+                            workspace: Workspace | None = None) -> DataFrame:
     """Silver telemetry streamed from bronze into a folder registered as a table."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     table, _ = refine_telemetry_stream(spark, land_telemetry(spark, folder, ws), ws)
     return spark.table(table)
 
 
-def telemetry_silver_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_silver_schema_evolution(spark: SparkSession, folder: str,
+                                      workspace: Workspace | None = None) -> DataFrame:
     """Silver telemetry that gains ``firmwareVersion`` once messages carry it."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     bronze = land_telemetry(spark, folder, ws)
     table = ws.table("silver_telemetry_evolving")
     wait_for(refine_evolving(spark, bronze, table, ws.path("silver_telemetry_evolving"),
@@ -118,9 +125,10 @@ def telemetry_redelivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return read_deduplicated(spark, path)
 
 
-def telemetry_republish_messages(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_republish_messages(spark: SparkSession, folder: str,
+                                 workspace: Workspace | None = None) -> DataFrame:
     """Silver rows packed as JSON envelopes into an outgoing topic folder."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     silver, _ = refine_telemetry_stream(spark, land_telemetry(spark, folder, ws), ws)
     path = ws.path("outgoing_telemetry")
     wait_for(append_to_folder(to_envelopes(stream_table(spark, silver)), path,
@@ -154,9 +162,10 @@ def telemetry_gold_window_stats(spark: SparkSession, folder: str, width: str = "
     return spark.table(table)
 
 
-def telemetry_gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_gold_incremental_refresh(spark: SparkSession, folder: str,
+                                       workspace: Workspace | None = None) -> DataFrame:
     """Gold folded from silver files not loaded before; equal to one full run."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     silver, path = refine_telemetry_stream(spark, land_telemetry(spark, folder, ws), ws)
     state = ws.path("gold_telemetry_sums")
     wait_for(refresh_telemetry_gold(spark, path, spark.table(silver).schema, state,
@@ -165,9 +174,10 @@ def telemetry_gold_incremental_refresh(spark: SparkSession, folder: str) -> Data
     return telemetry_gold_view(spark, state)
 
 
-def telemetry_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_ingest_rate(spark: SparkSession, folder: str,
+                          workspace: Workspace | None = None) -> DataFrame:
     """Messages, sequence and arrival ranges and rate per landing batch and partition."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     return ingest_rate(spark.table(land_telemetry(spark, folder, ws)))
 
 
@@ -203,44 +213,55 @@ def telemetry_seeded_sample(spark: SparkSession, folder: str, n: int = 100, seed
 
 # ---- query entry points: upkeep of bronze -------------------------------------------
 
+def _compacted_folder(ws: Workspace) -> str:
+    """A folder beside the landed files that no earlier compaction has used."""
+    return ws.path(f"bronze_telemetry/compacted-{uuid.uuid4().hex[:12]}")
+
+
 def bronze_file_compaction(spark: SparkSession, folder: str,
-                           target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+                           target_bytes: int = 128 * 1024 * 1024,
+                           workspace: Workspace | None = None) -> DataFrame:
     """Bronze telemetry rewritten as files of about ``target_bytes`` in a new folder, same rows."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     table = land_telemetry(spark, folder, ws)
-    return compact_table(spark, table, ws.path("bronze_telemetry/compacted-1"), target_bytes)
+    return compact_table(spark, table, _compacted_folder(ws), target_bytes)
 
 
-def bronze_ingest_history(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_ingest_history(spark: SparkSession, folder: str,
+                          workspace: Workspace | None = None) -> DataFrame:
     """One row per landing commit of bronze telemetry: version, time, rows added and total."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     return ingest_history(spark.table(land_telemetry(spark, folder, ws)))
 
 
-def bronze_as_of_version(spark: SparkSession, folder: str, version: int = 0) -> DataFrame:
+def bronze_as_of_version(spark: SparkSession, folder: str, version: int = 0,
+                         workspace: Workspace | None = None) -> DataFrame:
     """Bronze telemetry as it was at commit ``version`` (an unknown version is an error)."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     return as_of_version(spark.table(land_telemetry(spark, folder, ws)), version)
 
 
 def bronze_as_of_timestamp(spark: SparkSession, folder: str,
-                           ts: dt.datetime | None = None) -> DataFrame:
+                           ts: dt.datetime | None = None,
+                           workspace: Workspace | None = None) -> DataFrame:
     """Bronze as it was at ``ts`` (by default, when the landing run ended)."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     table = land_telemetry(spark, folder, ws)
     return as_of_timestamp(spark.table(table), ts)
 
 
 def bronze_stale_file_report(spark: SparkSession, folder: str, retain_hours: float = 168,
-                             as_of: dt.datetime | None = None) -> DataFrame:
+                             as_of: dt.datetime | None = None,
+                             workspace: Workspace | None = None) -> DataFrame:
     """Files under the bronze folder the table no longer reads, past retention."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     table = land_telemetry(spark, folder, ws)
-    compact_table(spark, table, ws.path("bronze_telemetry/compacted-1"))
+    compact_table(spark, table, _compacted_folder(ws))
     return stale_files(spark, table, ws.path("bronze_telemetry"), retain_hours, as_of)
 
 
-def table_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def table_file_inventory(spark: SparkSession, folder: str,
+                         workspace: Workspace | None = None) -> DataFrame:
     """Data files behind the bronze telemetry table with size, time and rows each."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     return file_inventory(spark.table(land_telemetry(spark, folder, ws)))

@@ -65,7 +65,9 @@ class Workspace:
 
     Each run writes below its own folder and registers tables in its own
     namespace, so a new stream checkpoint is never paired with an old sink
-    folder and reruns never see each other's tables.
+    folder and reruns never see each other's tables.  A job that is given the
+    workspace of an earlier run continues its tables instead: streams resume from
+    their checkpoints and take only what is new.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,

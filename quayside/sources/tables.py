@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 PRODUCT_SNAPSHOTS = "product_snapshots"
 HOLIDAY_CALENDAR = "holiday_calendar"
 
+#: Table property that compaction sets.
+LANDING_FOLDER = "landing_folder"
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of a given table's Parquet data inside a folder of tables."""
@@ -32,6 +35,15 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"table {name} has no location")
 
 
+def landing_folder(spark: SparkSession, name: str) -> str | None:
+    """The folder that streams write and read for a table that was compacted.
+
+    Null for other tables, whose own folder serves streams and queries alike.
+    """
+    found = [row.value for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if row.key == LANDING_FOLDER]
+    return found[0] if found else None
+
+
 def register_folder(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                     schema: str | None = None) -> None:
     """Name a folder as a table; a name that is taken keeps its folder.

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.sources.tables import table_exists
+from quayside.sources.tables import landing_folder, table_exists
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -46,15 +46,21 @@ def append_to_table(stream: DataFrame, table: str, path: str, checkpoint: str,
     Columns new to an existing table are added to it first, so appends with a
     wider schema are accepted.  ``partition_by`` lays files out in folders per
     value, so filters on those columns skip whole folders.
+
+    The stream of a compacted table stays in the folder where it began, beside
+    its commit log; ``quayside.upkeep.files.catch_up`` adds its rows to the table.
     """
-    add_missing_columns(stream.sparkSession, table, stream)
+    spark = stream.sparkSession
+    add_missing_columns(spark, table, stream)
+    landing = landing_folder(spark, table) if table_exists(spark, table) else None
     writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", path))
+              .option("checkpointLocation", checkpoint).option("path", landing or path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, available_now, processing_time).toTable(table)
+    writer = _trigger(writer, available_now, processing_time)
+    return writer.start() if landing else writer.toTable(table)
 
 
 def append_to_folder(stream: DataFrame, path: str, checkpoint: str,

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sources.files import bytes_under
-from quayside.sources.tables import table_location
+from quayside.sources.tables import LANDING_FOLDER, landing_folder, repoint_table, table_location
+from quayside.upkeep.history import STAMP
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
@@ -69,13 +70,36 @@ def compact_table(spark: SparkSession, table: str, new_path: str,
     and point the table there.
 
     Partitions are merged without a shuffle (``coalesce``) down to total bytes
-    over target; the old folder, which a stream may still append to, is not
-    written.  Every row, with all columns, is kept as it was.
+    over target.  Every row, with all columns, is kept as it was.  Streams go on
+    writing to and reading from the folder where rows land, which the table
+    remembers; ``catch_up`` adds what lands there later.
     """
-    rows = spark.table(table)
-    files = max(1, math.ceil(bytes_under(spark, table_location(spark, table)) / target_bytes))
+    catch_up(spark, table)
+    rows, location = spark.table(table), table_location(spark, table)
+    files = max(1, math.ceil(bytes_under(spark, location) / target_bytes))
     out = rows.coalesce(files) if files < rows.rdd.getNumPartitions() else rows
     out.write.mode("errorifexists").parquet(new_path)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_path}'")
-    spark.catalog.refreshTable(table)
+    if landing_folder(spark, table) is None:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LANDING_FOLDER}' = '{location}')")
+    repoint_table(spark, table, new_path)
     return spark.table(table)
+
+
+def catch_up(spark: SparkSession, table: str) -> None:
+    """Add to a compacted bronze table the rows that have landed since.
+
+    Rows are new where their batch stamp is later than any in the table; a
+    second call finds none.  Tables that were never compacted need nothing.
+    """
+    landing = landing_folder(spark, table)
+    if landing is None:
+        return
+    spark.catalog.refreshTable(table)
+    held = spark.table(table)
+    latest = held.agg(F.unix_micros(F.max(STAMP))).first()[0]
+    landed = spark.read.schema(held.schema).parquet(landing)
+    if latest is not None:
+        landed = landed.where(F.col(STAMP) > F.timestamp_micros(F.lit(latest)))
+    if not landed.isEmpty():
+        landed.write.mode("append").parquet(table_location(spark, table))
+        spark.catalog.refreshTable(table)

@@ -97,6 +97,41 @@ def test_versions_survive_compaction(spark, small, scratch):
     assert stale_files(spark, table, ws.path("bronze")).count() == 0
 
 
+def test_jobs_continue_their_tables_across_compaction(spark, small, scratch):
+    from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS
+    from quayside.plans import telemetry
+    parts = _parts(spark, small, scratch, parts=4)
+    lake = os.path.join(scratch, "lake")
+    inbox = os.path.join(lake, "telemetry_messages.parquet")
+    ws = Workspace(spark, root=scratch)
+    stamped = ENVELOPE_COLUMNS + ["_ingested_at"]
+
+    def check(versions):
+        bronze = spark.table(ws.table("bronze_telemetry"))
+        sent = decode_body(spark.read.parquet(inbox))
+        assert _bag(bronze, ENVELOPE_COLUMNS) == _bag(sent, ENVELOPE_COLUMNS)
+        assert ingest_history(bronze).count() == versions
+        silver = telemetry.telemetry_silver_refine(spark, lake, workspace=ws)
+        assert _bag(silver, TELEMETRY_SILVER_COLUMNS) == _bag(refine_telemetry(sent), TELEMETRY_SILVER_COLUMNS)
+
+    _inbox_add(parts[0], inbox, 0)
+    telemetry.telemetry_bronze_landing(spark, lake, workspace=ws)
+    check(1)
+    first = _bag(telemetry.bronze_as_of_version(spark, lake, 0, workspace=ws), stamped)
+    for i in (1, 2):
+        telemetry.bronze_file_compaction(spark, lake, workspace=ws)
+        _inbox_add(parts[i], inbox, i)
+        telemetry.telemetry_ingest_rate(spark, lake, workspace=ws)
+        check(i + 1)
+    _inbox_add(parts[3], inbox, 3)
+    telemetry.bronze_file_compaction(spark, lake, workspace=ws)
+    check(4)
+    files = set(glob.glob(os.path.join(ws.root, "**", "*.parquet"), recursive=True))
+    assert _bag(telemetry.bronze_as_of_version(spark, lake, 0, workspace=ws), stamped) == first
+    check(4)
+    assert set(glob.glob(os.path.join(ws.root, "**", "*.parquet"), recursive=True)) == files
+
+
 def test_silver_gains_new_field_without_rewriting(spark, small, scratch):
     rows = read_messages(spark, small, "telemetry_messages")
     has_fw = F.get_json_object(F.col("body").cast("string"), "$.firmwareVersion").isNotNull()
