@@ -87,21 +87,24 @@ def latest_arrival(spark: SparkSession, folder: str) -> int:
 
 # ---- query entry points -------------------------------------------------------------
 
-def sales_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
+def sales_bronze_landing(spark: SparkSession, folder: str,
+                         workspace: Workspace | None = None) -> DataFrame:
     """Bronze sales table after landing every message once."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     return spark.table(land_sales(spark, folder, ws)).select(*BRONZE_COLUMNS)
 
 
-def sales_ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
+def sales_ingest_rate(spark: SparkSession, folder: str,
+                      workspace: Workspace | None = None) -> DataFrame:
     """Messages, sequence and arrival ranges and rate per landing batch and partition."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     return ingest_rate(spark.table(land_sales(spark, folder, ws)))
 
 
-def sales_silver_refine(spark: SparkSession, folder: str) -> DataFrame:
+def sales_silver_refine(spark: SparkSession, folder: str,
+                        workspace: Workspace | None = None) -> DataFrame:
     """Silver sales table streamed from bronze."""
-    ws = Workspace(spark)
+    ws = workspace or Workspace(spark)
     return spark.table(refine_sales_stream(spark, land_sales(spark, folder, ws), ws))
 
 

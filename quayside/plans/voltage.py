@@ -29,11 +29,11 @@ from quayside.plans.telemetry import (
     land_telemetry, refine_telemetry_stream, silver_telemetry_batch,
 )
 from quayside.session import Workspace, shared_root
-from quayside.sources.files import file_status
 from quayside.sources.messages import TELEMETRY_TOPIC, topic_file
 from quayside.sources.tables import HOLIDAY_CALENDAR, read_table
 from quayside.streaming.refine import stream_table
 from quayside.streaming.sinks import append_to_table, wait_for
+from quayside.upkeep.files import list_data_files
 
 MODEL_NAME = "battery_voltage"
 SPLIT_SEED = 42
@@ -63,9 +63,15 @@ def calendar_keys(spark: SparkSession, folder: str) -> list[str]:
 
 
 def default_version(spark: SparkSession, folder: str, settings: dict) -> str:
-    """Version id from the training input's file status and the settings."""
-    status = [":".join(map(str, file_status(spark, path))) for path in (
-        topic_file(folder, TELEMETRY_TOPIC), f"{folder.rstrip('/')}/{HOLIDAY_CALENDAR}.parquet")]
+    """Version id from the data files of the training input and the settings.
+
+    Every file counts with its path, length and time, also in sub-folders, so a
+    model is never taken for data that it has not seen.
+    """
+    status = []
+    for path in (topic_file(folder, TELEMETRY_TOPIC), f"{folder.rstrip('/')}/{HOLIDAY_CALENDAR}.parquet"):
+        file = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+        status.append([str(v) for v in list_data_files(spark, path).agg(F.count("*"), F.sum(file)).first()])
     text = json.dumps({"inputs": status, "settings": settings, "seed": SPLIT_SEED}, sort_keys=True)
     return "v-" + hashlib.md5(text.encode("utf-8")).hexdigest()[:16]
 

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from quayside.sources.files import remove_folder
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -76,12 +78,23 @@ class Workspace:
         base = (root or shared_root(spark)).rstrip("/")
         self.spark = spark
         self.root = f"{base}/run-{run_id}"
+        self.own_namespace = namespace is None
         self.namespace = namespace or f"quayside_{run_id}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.namespace} "
             f"LOCATION '{self.root}/_catalog'"
         )
 
+    def remove(self) -> None:
+        """Delete what this run wrote: its catalog namespace and its own folder.
+
+        Call it once the results are no longer read.  A namespace that was
+        given by name may hold other tables and stays.
+        """
+        if self.own_namespace:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.namespace} CASCADE")
+        remove_folder(self.spark, self.root)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

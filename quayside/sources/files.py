@@ -30,8 +30,7 @@ def bytes_under(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def file_status(spark: SparkSession, path: str) -> tuple[str, int, int]:
-    """Qualified path, length and modification time (ms) of a file or folder."""
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that it holds."""
     fs, hpath = _fs_path(spark, path)
-    st = fs.getFileStatus(hpath)
-    return st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())
+    fs.delete(hpath, True)

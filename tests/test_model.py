@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.ml.feature import SQLTransformer
@@ -68,6 +69,19 @@ def _examples(rows, n):
     return ex.withColumn("example_id", F.row_number().over(Window.orderBy("enqueuedTime")) - 1)
 
 
+def test_model_version_follows_every_input_file(spark, small, scratch):
+    from quayside.plans.voltage import default_version
+    for name in ("telemetry_messages", "holiday_calendar"):
+        os.makedirs(os.path.join(scratch, f"{name}.parquet", "day=1"))
+        shutil.copy(os.path.join(small, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet", "day=1", "a.parquet"))
+    before = default_version(spark, scratch, {})
+    assert default_version(spark, scratch, {}) == before != default_version(spark, scratch, {"maxDepth": 3})
+    topic = os.path.join(scratch, "telemetry_messages.parquet", "day=1")
+    shutil.copy(os.path.join(topic, "a.parquet"), os.path.join(topic, "b.parquet"))
+    assert default_version(spark, scratch, {}) != before
+    assert default_version(spark, small, {}) != before
+
+
 def test_shapley_sums_to_prediction_minus_base(trained):
     _, rows, model = trained
     filled = rows.na.drop(subset=fx.RAW_FEATURES)

@@ -132,6 +132,15 @@ def test_jobs_continue_their_tables_across_compaction(spark, small, scratch):
     assert set(glob.glob(os.path.join(ws.root, "**", "*.parquet"), recursive=True)) == files
 
 
+def test_a_run_removes_only_its_own_folder_and_namespace(spark, scratch):
+    kept, gone = Workspace(spark, root=scratch), Workspace(spark, root=scratch)
+    for ws in (kept, gone):
+        spark.range(3).write.option("path", ws.path("t")).saveAsTable(ws.table("t"))
+    gone.remove()
+    assert not os.path.exists(gone.root) and not spark.catalog.databaseExists(gone.namespace)
+    assert spark.table(kept.table("t")).count() == 3
+
+
 def test_silver_gains_new_field_without_rewriting(spark, small, scratch):
     rows = read_messages(spark, small, "telemetry_messages")
     has_fw = F.get_json_object(F.col("body").cast("string"), "$.firmwareVersion").isNotNull()
