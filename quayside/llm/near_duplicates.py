@@ -1,23 +1,32 @@
 """Near-duplicate documents by a set similarity join over chosen paths.
 
 Documents are sets of word shingles.  A forest of independent trees branches
-them by selected minwise tokens: documents that share the selected token stay
+them by selected minwise tokens: documents that share the selected tokens stay
 together.  The documents of a small node are compared with each other; those of
-a large node are compared with a few of their number and branched again.  Two
-documents of similarity s part in one tree with probability 1 - s, so each
-further tree multiplies the chance to miss a pair by 1 - s.
+a large node are compared with the one in their middle.  Documents that are
+linked already, in whatever way, need no comparison with each other, so a node
+is done when all its documents are linked.  If a few stand apart, they are
+compared with the whole node; if many do, the node is branched again, each time
+by tokens that it was not branched by before, until none is left open.
+
+Two documents of similarity s part in one tree with probability 1 - s, so each
+further tree multiplies the chance to miss a pair by 1 - s.  Nodes are branched
+again in so many ways that a pair at the threshold stays together in one of
+them on average.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from quayside.llm.components import components
 from quayside.llm.storage import saved
@@ -27,6 +36,10 @@ from quayside.llm.text import mix, shingles
 TOKENS = 64
 #: Nodes of at most so many documents are compared exhaustively.
 SMALL_NODE = 24
+#: So many documents apart from a large node's main group are compared with all of it.
+FEW = 8
+#: Documents of a large node, on average, that its commonest tokens are taken from.
+SAMPLE = 32
 #: Estimated similarity, in percent below the threshold, from which a pair's
 #: full sets are compared: over three standard deviations of the estimate.
 MARGIN = 18
@@ -73,48 +86,133 @@ def shingle_sets(docs: DataFrame, length: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, _SIGNED)
 
 
-def _branches(docs: DataFrame, node, count: int) -> DataFrame:
-    """``count`` child nodes per document: a chosen token's place and value."""
-    places = [F.pmod(F.xxhash64(node, F.lit(i)), F.lit(TOKENS)).cast("int") for i in range(count)]
-    child = [F.xxhash64(node, F.lit(i), F.get("tokens", place)) for i, place in enumerate(places)]
-    return docs.select("id", F.explode(F.array(*child)).alias("node"))
+def _roots(sets: DataFrame, trees: int) -> DataFrame:
+    """The first node of each set in every tree, and the places of tokens used so far as bits."""
+    roots = [F.struct(F.xxhash64(F.lit(i), F.get("tokens", F.lit(i))).alias("node"),
+                      F.lit(1 << i).cast("long").alias("used")) for i in range(trees)]
+    return sets.select("id", F.col("id").alias("group"), F.inline(F.array(*roots)))
+
+
+def _branches(large: DataFrame, percent: int) -> DataFrame:
+    """Child nodes by the values of several tokens at places not used before.
+
+    The more alike the wanted pairs are, the more tokens are taken at a time.
+    """
+    share = min(percent, 99) / 100
+    step = min(8, max(1, int(math.log(0.5) / math.log(share))))
+    ways = max(2, math.ceil(share ** -step))
+    places = F.array_sort(F.transform(
+        F.filter(F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda at: F.getbit("used", at) == 0),
+        lambda at: F.struct(F.xxhash64("node", at).alias("order"), at.alias("at"))))
+    large = large.withColumn("places", F.slice(places, 1, step * ways)["at"])
+    children = []
+    for i in range(ways):
+        chosen = F.slice("places", i * step + 1, step)
+        children.append(F.when(F.size(chosen) > 0, F.struct(
+            F.xxhash64("node", F.lit(i), F.transform(chosen, lambda at: F.get("tokens", at))).alias("node"),
+            F.aggregate(chosen, F.col("used"), lambda used, at: used.bitwiseOR(
+                F.call_function("shiftleft", F.lit(1).cast("long"), at))).alias("used"))))
+    return large.select("id", "group", F.inline(F.array_compact(F.array(*children))))
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _commonest(samples: pd.Series) -> pd.Series:
+    """The commonest token at each place of several token lists."""
+    out = []
+    for sample in samples:
+        tokens = np.stack(list(sample))
+        counts = (tokens[:, None] == tokens[None]).sum(axis=0)
+        out.append(tokens[counts.argmax(axis=0), np.arange(tokens.shape[1])])
+    return pd.Series(out)
+
+
+def _equal(left: str, right: str) -> Column:
+    """Places at which two token lists are equal."""
+    return F.aggregate(F.zip_with(left, right, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+
+
+def _across(left: str, right: str) -> Column:
+    """A pair ``a < b`` of two members, null if they are linked already."""
+    ids = [F.col(f"{left}.id"), F.col(f"{right}.id")]
+    return F.when(F.col(f"{left}.group") != F.col(f"{right}.group"),
+                  F.struct(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")))
 
 
-def candidates(sets: DataFrame, trees: int, depth: int) -> DataFrame:
-    """Pairs ``a < b`` of set ids that meet in some node of the forest."""
-    nodes, found = _branches(sets, F.lit(0), trees), []
-    for level in range(depth):
+def _member() -> Column:
+    return F.struct("id", "group")
+
+
+def _within(small: DataFrame) -> DataFrame:
+    """All pairs of every small node."""
+    return (small.groupBy("node").agg(F.collect_list(_member()).alias("members"))
+            .select("members", F.posexplode("members").alias("at", "one"))
+            .select("one", F.explode(F.slice("members", F.col("at") + 2, SMALL_NODE)).alias("other"))
+            .select(_across("one", "other").alias("pair")))
+
+
+def _with_middle(large: DataFrame) -> DataFrame:
+    """Every member of a large node with the one that has most of its commonest tokens."""
+    middle = (large.where(F.pmod(F.xxhash64("id", "node"), "size") < SAMPLE)
+              .groupBy("node").agg(F.collect_list("tokens").alias("sample"))
+              .select("node", _commonest("sample").alias("middle")))
+    leads = (large.join(middle, "node").groupBy("node")
+             .agg(F.max(F.struct(_equal("tokens", "middle").alias("equal"), "id", "group")).alias("lead")))
+    return (large.select("node", _member().alias("one")).join(leads, "node")
+            .select(_across("one", "lead").alias("pair")))
+
+
+def _with_strays(nodes: DataFrame) -> DataFrame:
+    """Every member of a node with those outside the node's main group."""
+    strays = nodes.where(F.col("group") != F.col("main")).groupBy("node").agg(F.collect_list(_member()).alias("strays"))
+    return (nodes.select("node", _member().alias("one")).join(strays, "node")
+            .select("one", F.explode("strays").alias("stray"))
+            .select(_across("one", "stray").alias("pair")))
+
+
+def linked(sets: DataFrame, docs: DataFrame, links: DataFrame, length: int, percent: int, trees: int) -> DataFrame:
+    """The component of every linked id, as ``node, component``.
+
+    ``links`` are pairs ``a, b`` known beforehand.
+    """
+    nodes, owed = _roots(sets, trees), None
+    while True:
         nodes = saved(nodes, "nodes")
-        sizes = nodes.groupBy("node").agg(
-            F.count("*").alias("size"),
-            *[F.min(F.col("id").bitwiseXOR(F.xxhash64("node", F.lit(i)))).alias(f"lead{i}") for i in (0, 1)],
-        ).where("size > 1")
+        sizes = (nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
+                 .where("low < high").select("node", "size"))
         placed = nodes.join(sizes, "node")
-        small = (placed.where(F.col("size") <= SMALL_NODE).groupBy("node")
-                 .agg(F.array_sort(F.collect_list("id")).alias("ids"))
-                 .select("ids", F.posexplode("ids").alias("at", "a"))
-                 .select("a", F.explode(F.slice("ids", F.col("at") + 2, SMALL_NODE)).alias("b")))
-        large = saved(placed.where(F.col("size") > SMALL_NODE), "large")
-        leads = F.array(*[F.col(f"lead{i}").bitwiseXOR(F.xxhash64("node", F.lit(i))) for i in (0, 1)])
-        led = (large.select("id", F.explode(leads).alias("lead"))
-               .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")))
-        found.append(saved(small.union(led).where("a < b").distinct(), "pairs"))
-        if level + 1 == depth or large.isEmpty():
-            break
-        nodes = _branches(large.select("id", "node").join(sets, "id"), F.col("node"), 2).distinct()
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.distinct() if len(found) > 1 else pairs
+        large = saved(placed.where(F.col("size") > SMALL_NODE).join(sets, "id"), "large")
+        more = not large.isEmpty()
+        pairs = _within(placed.where(F.col("size") <= SMALL_NODE))
+        if more:
+            pairs = pairs.union(_with_middle(large))
+        if owed is not None:
+            pairs = pairs.union(owed)
+        pairs = saved(pairs.where("pair is not null").select("pair.*").distinct(), "pairs")
+        likely = saved(_likely(pairs, sets, percent), "likely")
+        groups = components(confirmed(likely, docs, length, percent).union(links))
+        if not more:
+            return groups
+        groups = saved(groups, "groups")
+        links = groups.toDF("a", "b")
+        large = large.drop("group", "size").join(groups.toDF("id", "group"), "id", "left").withColumn(
+            "group", F.coalesce("group", "id"))
+        mains = (large.groupBy("node", "group").agg(F.count("*").alias("size")).groupBy("node")
+                 .agg(F.max(F.struct("size", "group")).alias("most"), F.sum("size").alias("size"))
+                 .select("node", F.col("most.group").alias("main"), (F.col("size") - F.col("most.size")).alias("apart"))
+                 .where("apart > 0"))
+        still = saved(large.join(mains, "node"), "open")
+        if still.isEmpty():
+            return groups
+        docs = saved(docs.join(still.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
+        owed = _with_strays(still.where(F.col("apart") <= FEW))
+        nodes = _branches(still.where(F.col("apart") > FEW), percent)
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose tokens agree about as often as similar sets' tokens do."""
-    equal = F.aggregate(F.zip_with("left", "right", lambda x, y: (x == y).cast("int")),
-                        F.lit(0), lambda n, x: n + x)
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("right")), "b")
-            .where(100 * equal >= (percent - MARGIN) * TOKENS).select("a", "b"))
+            .where(100 * _equal("left", "right") >= (percent - MARGIN) * TOKENS).select("a", "b"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -131,7 +229,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> D
             out.append(100 * shared >= percent * (both - shared))
         return pd.Series(out, dtype=bool)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("text is not null")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
     left, right = texts.alias("left"), texts.alias("right")
     return (pairs.join(right, F.col("b") == F.col("right.id"))
             .select("a", "b", F.col("right.text").alias("other"))
@@ -140,7 +238,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> D
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
-                    trees: int = 10, depth: int = 3) -> DataFrame:
+                    trees: int = 10) -> DataFrame:
     """Per document its set size and the group of near copies it belongs to.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Words are
@@ -159,10 +257,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     first = saved(filled.groupBy(*same).agg(F.min("doc_id").alias("id")), "first")
     sets = saved(filled.join(first, same).where("doc_id = id")
                  .select("id", "tokens"), "sets")
-    pairs = saved(_likely(candidates(sets, trees, depth), sets, percent), "likely")
     # Rows that share a doc_id but not a set are linked through that doc_id.
     own = filled.join(first, same).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    groups = components(confirmed(pairs, docs, length, percent).union(own))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    groups = linked(sets, texts, own, length, percent, trees)
     reached = first.join(groups, F.col("id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "id").alias("component_id"))
     return signed.join(reached, same, "left").select(

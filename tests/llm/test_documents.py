@@ -62,6 +62,34 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def _edited(rng, text, edits, name):
+    """``text``, a list of words, with so many words replaced by new ones."""
+    text = list(text)
+    for i in rng.sample(range(len(text)), edits):
+        text[i] = f"{name}x{i}"
+    return text
+
+
+def test_copies_edited_apart_are_linked_through_their_original(spark):
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(300)]
+    # Made-up edits: each copy is 0.85 like the original, but mostly below 0.8 to other copies.
+    rows = [(i, " ".join(original if i == 200 else _edited(rng, original, 6, f"c{i}"))) for i in range(400)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), length=4).collect()
+    assert {r.component_id for r in got} == {0}
+
+
+def test_pairs_are_found_among_many_texts_that_are_less_alike(spark):
+    rng = random.Random(4)
+    original = [f"w{i}" for i in range(300)]
+    # Made-up edits: the first 250 are about 0.6 like each other, and each of the rest is a near copy of one of them.
+    texts = [_edited(rng, original, 10, f"c{i}") for i in range(250)]
+    texts += [_edited(rng, texts[i], 1, f"d{i}") for i in range(50)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), length=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 250 for i in range(300)}
+
+
 def test_repeated_passages_match_a_count_of_all_windows(docs, texts):
     words = {i: _words(t) for i, t in enumerate(texts)}
     counts = Counter(tuple(w[i:i + 35]) for w in words.values() for i in range(len(w) - 34))
