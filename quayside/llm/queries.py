@@ -15,7 +15,7 @@ from quayside.llm.ordering import successors
 from quayside.llm.repeated_passages import without_repeated_passages
 from quayside.llm.storage import new_folder, saved
 from quayside.llm.text import words
-from quayside.llm.token_totals import TokenTotals
+from quayside.llm.token_totals import KEYS, TokenTotals
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,20 +108,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source and language, exact copies counted once.
+    """Documents and tokens by source and language, with and without exact copies.
 
-    All documents are loaded as one batch of inserts; a second batch deletes
-    those whose text stands under a smaller doc_id too.
+    ``documents`` and ``tokens`` count every row.  The columns ``distinct_`` leave
+    out texts that stand under a smaller doc_id too; null texts are no copies.
+    All documents are loaded as one batch of inserts; a second batch deletes the
+    copies, and a third inserts them again.
     """
     name = "byte_bpe_50k.json"
-    text_key = [F.xxhash64("text").alias("key"), F.xxhash64(F.lit(1), "text").alias("key2")]
+    text_key = [F.when(F.col("text").isNotNull(), F.xxhash64(F.lit(seed), "text")).alias(key)
+                for seed, key in enumerate(["key", "key2"])]
     rows = encoded(_documents(spark, folder).select("doc_id", "source", "lang", "text"), tokenizer_file(name))
     counted = saved(rows.select("doc_id", "source", "lang", F.lit(name).alias("tokenizer"), *text_key,
                                 F.size("ids").cast("long").alias("n_tokens")), "counted")
     first = counted.groupBy("key", "key2").agg(F.min("doc_id").alias("first_id"))
     copies = counted.join(first, ["key", "key2"]).where("doc_id > first_id")
+    copies = saved(copies.select(*KEYS, "n_tokens"), "copies")
     none = F.lit(None).cast("long")
+    inserted = {"old_tokens": none, "new_tokens": F.col("n_tokens")}
     totals = TokenTotals(spark, new_folder(spark, "token_totals"))
-    totals.commit("load", counted.withColumns({"old_tokens": none, "new_tokens": F.col("n_tokens")}))
-    totals.commit("copies", copies.withColumns({"old_tokens": F.col("n_tokens"), "new_tokens": none}))
-    return totals.totals()
+    totals.commit("load", counted.withColumns(inserted))
+    totals.commit("without copies", copies.withColumns({"old_tokens": F.col("n_tokens"), "new_tokens": none}))
+    distinct = saved(totals.totals(), "distinct").alias("distinct")
+    totals.commit("with copies", copies.withColumns(inserted))
+    every = totals.totals().alias("every")
+    same = [F.col(f"every.{key}").eqNullSafe(F.col(f"distinct.{key}")) for key in KEYS]
+    return every.join(distinct, same, "left").select(
+        "every.*", *[F.coalesce(f"distinct.{count}", F.lit(0)).alias(f"distinct_{count}") for count in ("documents", "tokens")])

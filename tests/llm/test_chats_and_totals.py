@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from quayside.llm.queries import document_token_totals, token_round_trip
 from quayside.llm.token_totals import TokenTotals
 from quayside.llm.tool_calls import linked_calls
 
@@ -21,6 +22,16 @@ def test_batches_count_once_and_signed(spark, scratch):
     assert [tuple(r) for r in totals.totals().collect()] == [("a", "en", "t1", 1, 9)]
 
 
+def test_totals_count_every_document(spark, tmp_path):
+    rows = [(1, "a", "en", "one two"), (2, "a", "en", "one two"), (3, "b", None, "one two"), (4, "b", None, None),
+            (5, "b", None, None), (6, "c", "en", "three")]
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    tokens = {r.doc_id: r.n_tokens for r in token_round_trip(spark, str(tmp_path)).collect()}
+    got = {r.source: tuple(r)[3:] for r in document_token_totals(spark, str(tmp_path)).collect()}
+    assert got == {"a": (2, 2 * tokens[1], 1, tokens[1]), "b": (3, tokens[3], 2, 0), "c": (1, tokens[6], 1, tokens[6])}
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls of one conversation.
     calls = spark.createDataFrame([
