@@ -7,8 +7,8 @@ fingerprint without the rest of the text.
 
 Lanes count modulo 2**32.  The first ``EXACT`` sum hashes of whole paragraphs
 and tell different texts apart.  The other ``LANES`` sum one random sign per
-clause of the paragraphs: the products of two such sums estimate how many
-clauses two texts have in common.
+run of ``RUN`` words inside a paragraph: the products of two such sums estimate
+how many runs two texts have in common.
 """
 
 from __future__ import annotations
@@ -16,11 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.text import words
+
 EXACT = 6
 LANES = 64
 
 PARAGRAPHS = "\n"
-CLAUSES = r"[\n.,;:!?|]+\s*"
+#: Words of a run; a shorter paragraph is one run.
+RUN = 3
 
 
 def _lane(value: Column) -> Column:
@@ -34,11 +37,14 @@ def fingerprint(text: Column) -> Column:
         F.filter(F.split(text, PARAGRAPHS), lambda line: line != ""),
         F.array(*[F.lit(0).cast("bigint")] * EXACT),
         lambda sums, line: F.array(*[F.get(sums, F.lit(i)) + _lane(F.xxhash64(line, F.lit(i))) for i in range(EXACT)]))
-    hashes = F.transform(F.filter(F.split(text, CLAUSES), lambda clause: clause != ""), lambda clause: F.xxhash64(clause))
-    signs = F.transform(F.array(hashes), lambda clauses: F.transform(
+    lines = F.filter(F.transform(F.split(text, PARAGRAPHS), words), lambda line: F.size(line) > 0)
+    hashes = F.flatten(F.transform(lines, lambda line: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(line) - (RUN - 1), F.lit(1))),
+        lambda at: F.xxhash64(F.slice(line, at, RUN)))))
+    signs = F.transform(F.array(hashes), lambda runs: F.transform(
         F.sequence(F.lit(0), F.lit(LANES - 1)),
-        lambda lane: 2 * F.aggregate(clauses, F.lit(0).cast("bigint"),
-                                     lambda total, x: total + F.getbit(x, lane)) - F.size(clauses)))[0]
+        lambda lane: 2 * F.aggregate(runs, F.lit(0).cast("bigint"),
+                                     lambda total, x: total + F.getbit(x, lane)) - F.size(runs)))[0]
     return F.transform(F.concat(exact, signs), _lane)
 
 
@@ -49,10 +55,10 @@ def combined(left: Column, right: Column, sign: int = 1) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Estimated share of clauses that two fingerprinted texts have in common.
+    """Estimated share of word runs that two fingerprinted texts have in common.
 
     1 for equal fingerprints, also of two empty texts; else twice the shared
-    clauses over those in both, within about a tenth, cut off to 0 to 1.
+    runs over those in both, within about a tenth, cut off to 0 to 1.
     """
     def signed(lane: Column) -> Column:
         return F.when(lane < 2**31, lane).otherwise(lane - 2**32).cast("double")

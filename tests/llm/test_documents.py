@@ -127,6 +127,13 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert tuple(got)[:5] == (True, True, True, False, 1.0) and set(got[5]) == {"0"}
 
 
+def test_long_texts_without_punctuation_stay_alike(spark):
+    kept = [f"w{i}" for i in range(400)]
+    rows = [(" ".join(kept + [f"a{i}" for i in range(200)]), " ".join(kept + [f"b{i}" for i in range(200)]))]
+    x, y = (fingerprints.fingerprint(F.col(c)) for c in "xy")
+    assert spark.createDataFrame(rows, "x string, y string").select(fingerprints.likeness(x, y)).first()[0] > 0.45
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(docs, texts):
     got = {r.doc_id: r for r in words_taken(docs, block_words=16).collect()}
     again = {r.doc_id: r for r in words_taken(docs.repartition(5), block_words=16).collect()}
