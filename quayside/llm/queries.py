@@ -12,10 +12,13 @@ from quayside.llm.licences import licence_scan
 from quayside.llm.mixing import words_taken
 from quayside.llm.near_duplicates import near_duplicates
 from quayside.llm.ordering import successors
+from quayside.llm.ranked_search import ranked_documents
 from quayside.llm.repeated_passages import without_repeated_passages
 from quayside.llm.storage import new_folder, saved
 from quayside.llm.text import words
 from quayside.llm.token_totals import KEYS, TokenTotals
+from quayside.llm.url_rules import with_verdicts
+from quayside.llm.whitening import whitened
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +138,25 @@ def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     same = [F.col(f"every.{key}").eqNullSafe(F.col(f"distinct.{key}")) for key in KEYS]
     return every.join(distinct, same, "left").select(
         "every.*", *[F.coalesce(f"distinct.{count}", F.lit(0)).alias(f"distinct_{count}") for count in ("documents", "tokens")])
+
+
+def ranked_benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    return ranked_documents(_documents(spark, folder), items)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding, with measures of the fit."""
+    return whitened(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
+
+
+#: Top-level domains and language sections that a crawl leaves out or keeps.
+PAGE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet").select("page_id", "url")
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return with_verdicts(pages, rules).drop("url")
