@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.storage import saved
+from quayside.llm.storage import Steps
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, steps: Steps) -> DataFrame:
     """The smallest node that each linked node can reach, as ``node, component``.
 
     ``links`` holds pairs of long ids ``a, b``.  Every pass hangs the larger
@@ -20,8 +20,9 @@ def components(links: DataFrame) -> DataFrame:
     smaller ones, so that each component ends as a star around its smallest
     node after a number of passes that grows with the logarithm of its size.
     """
-    links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                              F.least("a", "b").alias("b")).distinct(), "links")
+    base = len(steps.made)
+    links = steps.saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
+                                                    F.least("a", "b").alias("b")).distinct(), "links")
     state = None
     while True:
         both = links.union(links.select("b", "a"))
@@ -31,7 +32,8 @@ def components(links: DataFrame) -> DataFrame:
         smaller = (larger.join(lows, "a").where("b <> low")
                    .select(F.col("b").alias("a"), F.col("low").alias("b"))
                    .union(lows.select("a", "low")).distinct())
-        links = saved(smaller, "links")
+        links = steps.saved(smaller, "links")
+        steps.forget(base, keep=[links])
         before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -1,13 +1,16 @@
 """Near-duplicate documents by a set similarity join over chosen paths.
 
-Documents are sets of word shingles.  A forest of independent trees branches
-them by selected minwise tokens: documents that share the selected tokens stay
-together.  The documents of a small node are compared with each other; those of
-a large node are compared with the one in their middle.  Documents that are
-linked already, in whatever way, need no comparison with each other, so a node
-is done when all its documents are linked.  If a few stand apart, they are
-compared with the whole node; if many do, the node is branched again, each time
-by tokens that it was not branched by before, until none is left open.
+Documents are sets of word shingles, each with a short sketch of minwise tokens.
+In every tree, documents that share the selected token go down the same path.  All
+pairs of a small node are compared by their sketches, and those that look alike by
+their full sets.  Documents that are linked already, in whatever way, need no
+comparison with each other, so a node is done when all its documents are linked.
+
+A large node is dealt into blocks.  Each block gets those documents near the node's
+middle too, so that copies that were edited apart meet what they have in common.  If
+only few documents then stand apart from the node's main group, they are compared
+with the whole node, block by block.  If many do, the node is branched by further
+tokens, each time others, until no node is open.
 
 Two documents of similarity s part in one tree with probability 1 - s, so each
 further tree multiplies the chance to miss a pair by 1 - s.  Nodes are branched
@@ -19,27 +22,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from quayside.llm.components import components
-from quayside.llm.storage import saved
-from quayside.llm.text import mix, shingles
+from quayside.llm.storage import Steps
+from quayside.llm.text import WORD, mix, shingles
 
 #: Minwise tokens kept of each document.
 TOKENS = 64
-#: Nodes of at most so many documents are compared exhaustively.
-SMALL_NODE = 24
-#: So many documents apart from a large node's main group are compared with all of it.
-FEW = 8
+#: Nodes up to this weight are compared exhaustively by one task.
+SMALL_NODE = 2048
+#: Shingles that weigh as much as one document.
+SHINGLES = 4096
+#: Documents near the middle of a large node that every block of it gets.
+LEADERS = 16
 #: Documents of a large node, on average, that its commonest tokens are taken from.
 SAMPLE = 32
+#: Trees of the first pass; the others then leave out what these have linked.
+FIRST_TREES = 2
 #: Estimated similarity, in percent below the threshold, from which a pair's
 #: full sets are compared: over three standard deviations of the estimate.
 MARGIN = 18
@@ -57,11 +63,6 @@ def _minwise(runs: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-@lru_cache(maxsize=64)
-def _text_shingles(text: str, length: int) -> np.ndarray:
-    return shingles(text.encode().lower(), length)
-
-
 def shingle_sets(docs: DataFrame, length: int) -> DataFrame:
     """Size, two hashes of the whole set and the minwise tokens per document."""
 
@@ -86,11 +87,11 @@ def shingle_sets(docs: DataFrame, length: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, _SIGNED)
 
 
-def _roots(sets: DataFrame, trees: int) -> DataFrame:
+def _roots(sets: DataFrame, trees: range) -> DataFrame:
     """The first node of each set in every tree, and the places of tokens used so far as bits."""
-    roots = [F.struct(F.xxhash64(F.lit(i), F.get("tokens", F.lit(i))).alias("node"),
-                      F.lit(1 << i).cast("long").alias("used")) for i in range(trees)]
-    return sets.select("id", F.col("id").alias("group"), F.inline(F.array(*roots)))
+    roots = [F.struct(F.xxhash64(F.lit(i), F.get("tokens", F.lit(i % TOKENS))).alias("node"),
+                      F.lit(1 << i % TOKENS).cast("long").alias("used")) for i in trees]
+    return sets.select("id", "weight", F.inline(F.array(*roots)), F.lit(False).alias("dealt"))
 
 
 def _branches(large: DataFrame, percent: int) -> DataFrame:
@@ -112,7 +113,7 @@ def _branches(large: DataFrame, percent: int) -> DataFrame:
             F.xxhash64("node", F.lit(i), F.transform(chosen, lambda at: F.get("tokens", at))).alias("node"),
             F.aggregate(chosen, F.col("used"), lambda used, at: used.bitwiseOR(
                 F.call_function("shiftleft", F.lit(1).cast("long"), at))).alias("used"))))
-    return large.select("id", "group", F.inline(F.array_compact(F.array(*children))))
+    return large.select("id", "weight", F.inline(F.array_compact(F.array(*children))), F.lit(False).alias("dealt"))
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
@@ -126,119 +127,196 @@ def _commonest(samples: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def _equal(left: str, right: str) -> Column:
-    """Places at which two token lists are equal."""
-    return F.aggregate(F.zip_with(left, right, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-
-
-def _across(left: str, right: str) -> Column:
-    """A pair ``a < b`` of two members, null if they are linked already."""
-    ids = [F.col(f"{left}.id"), F.col(f"{right}.id")]
-    return F.when(F.col(f"{left}.group") != F.col(f"{right}.group"),
-                  F.struct(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")))
-
-
-def _member() -> Column:
-    return F.struct("id", "group")
+def _leaders(large: DataFrame) -> DataFrame:
+    """The documents of each large node that have most of its commonest tokens."""
+    middle = (large.select("node", "id", "tokens", "total")
+              .where(F.pmod(F.xxhash64("id", "node"), "total") < SAMPLE)
+              .groupBy("node").agg(F.collect_list("tokens").alias("sample"))
+              .select("node", _commonest("sample").alias("middle")))
+    equal = F.aggregate(F.zip_with("tokens", "middle", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    order = Window.partitionBy("node").orderBy(F.desc("equal"), "id")
+    return (large.join(middle, "node").select("node", "id", equal.alias("equal"))
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS).select("node", "id"))
+
+
+def _dealt(large: DataFrame, everywhere: Column, small_node: int) -> DataFrame:
+    """Blocks of large nodes, each with one part of the node and all rows that are ``everywhere``."""
+    parts = F.ceil(2 * F.col("total") / small_node).cast("int")
+    own = F.array(F.pmod(F.xxhash64("id", "node"), parts).cast("int"))
+    blocks = F.when(everywhere, F.sequence(F.lit(0), parts - 1)).otherwise(own)
+    return (large.select("node", "id", "group", F.explode(blocks).alias("part"))
+            .select(F.xxhash64("node", "part").alias("node"), "id", "group"))
+
+
+def _whole(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in tables that never part rows of one key."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        at = int(np.searchsorted(keys, keys[-1]))
+        if at or waiting and waiting[-1].column(key)[-1].as_py() != keys[0]:
+            done = [*waiting, batch.slice(0, at)]
+            yield pa.Table.from_batches(done)
+            waiting = []
+        waiting.append(batch.slice(at))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _labels(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row that each row can reach over links between rows."""
+    label = np.arange(size)
+    while True:
+        low = np.minimum(label[a], label[b])
+        if (label[a] == low).all() and (label[b] == low).all():
+            return label
+        np.minimum.at(label, a, low)
+        np.minimum.at(label, b, low)
+        while (label[label] != label).any():
+            label = label[label]
 
 
-def _within(small: DataFrame) -> DataFrame:
-    """All pairs of every small node."""
-    return (small.groupBy("node").agg(F.collect_list(_member()).alias("members"))
-            .select("members", F.posexplode("members").alias("at", "one"))
-            .select("one", F.explode(F.slice("members", F.col("at") + 2, SMALL_NODE)).alias("other"))
-            .select(_across("one", "other").alias("pair")))
+def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
+    """Sets of documents within a node that look alike, as ``cluster, members``.
 
+    ``nodes`` has ``node, id, group, tokens``.  Only pairs of different groups are
+    compared, each row with the one behind it, then with the one after that, and so
+    on for all nodes at once.
+    """
+    least = math.ceil((percent - MARGIN) * TOKENS / 100)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole(batches, "node"):
+            node, ids, group = (rows.column(name).to_numpy() for name in ("node", "id", "group"))
+            # The low byte of a token tells enough here.
+            tokens = rows.column("tokens").combine_chunks().flatten().to_numpy().astype(np.uint8).reshape(len(ids), TOKENS)
+            last = np.searchsorted(node, node, side="right")
+            at, found = np.arange(len(ids)), [(np.zeros(0, int), np.zeros(0, int))]
+            for step in range(1, len(ids)):
+                at = at[at + step < last[at]]
+                if not len(at):
+                    break
+                one = at[group[at] != group[at + step]]
+                one = one[(tokens[one] == tokens[one + step]).sum(axis=1) >= least]
+                found.append((one, one + step))
+            a, b = (np.concatenate(side) for side in zip(*found))
+            label = _labels(len(ids), a, b)
+            member = np.unique(np.concatenate([a, b]))
+            member = member[np.lexsort((ids[member], label[member]))]
+            starts = np.flatnonzero(np.diff(label[member], prepend=-1))
+            ids = ids[member]
+            keys = np.add.reduceat(mix(ids.view(np.uint64) + np.uint64(1)), starts) if len(starts) else np.zeros(0, np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)), pa.int32()), pa.array(ids))],
+                ["cluster", "members"])
 
-def _with_middle(large: DataFrame) -> DataFrame:
-    """Every member of a large node with the one that has most of its commonest tokens."""
-    middle = (large.where(F.pmod(F.xxhash64("id", "node"), "size") < SAMPLE)
-              .groupBy("node").agg(F.collect_list("tokens").alias("sample"))
-              .select("node", _commonest("sample").alias("middle")))
-    leads = (large.join(middle, "node").groupBy("node")
-             .agg(F.max(F.struct(_equal("tokens", "middle").alias("equal"), "id", "group")).alias("lead")))
-    return (large.select("node", _member().alias("one")).join(leads, "node")
-            .select(_across("one", "lead").alias("pair")))
+    return (nodes.repartition("node").sortWithinPartitions("node")
+            .mapInArrow(find, "cluster long, members array<long>").dropDuplicates(["cluster"]))
 
 
-def _with_strays(nodes: DataFrame) -> DataFrame:
-    """Every member of a node with those outside the node's main group."""
-    strays = nodes.where(F.col("group") != F.col("main")).groupBy("node").agg(F.collect_list(_member()).alias("strays"))
-    return (nodes.select("node", _member().alias("one")).join(strays, "node")
-            .select("one", F.explode("strays").alias("stray"))
-            .select(_across("one", "stray").alias("pair")))
+def _similar(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Links between similar sets: enough of them to connect all that are linked.
 
+    A set that has been reached is compared only with those not reached yet.
+    """
+    sizes = np.array([len(s) for s in sets])
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.repeat(np.arange(len(sets)), sizes)
+    ends = np.cumsum(sizes)
+    held = np.zeros(len(values), np.int32)
+    left, reached = np.arange(len(sets)), []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+            codes_left = codes[np.isin(own, left)]
+            continue
+        one = reached.pop()
+        mine = codes[ends[one] - sizes[one]:ends[one]]
+        held[mine] = 1
+        shared = np.add.reduceat(held[codes_left], np.cumsum(sizes[left]) - sizes[left])
+        held[mine] = 0
+        near = 100 * shared >= percent * (sizes[one] + sizes[left] - shared)
+        if near.any():
+            yield one, left[near]
+            reached.extend(left[near])
+            left = left[~near]
+            codes_left = codes[np.isin(own, left)]
+
+
+def _links(clusters: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of documents whose full shingle sets are similar enough.
+
+    They connect whatever is linked within a cluster.
+    """
 
-def linked(sets: DataFrame, docs: DataFrame, links: DataFrame, length: int, percent: int, trees: int) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole(batches, "cluster"):
+            cluster, ids = rows.column("cluster").to_numpy(), rows.column("id").to_numpy()
+            texts = rows.column("text").cast(pa.binary())
+            starts = np.flatnonzero(np.append(True, cluster[1:] != cluster[:-1]))
+            pairs = [np.zeros((2, 0), np.int64)]
+            for start, end in zip(starts, [*starts[1:], len(ids)]):
+                sets = [shingles(text.as_py().lower(), length) for text in texts[start:end]]
+                for one, near in _similar(sets, percent):
+                    pairs.append(np.stack([np.full(len(near), ids[start + one]), ids[start + near]]))
+            a, b = np.concatenate(pairs, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    members = clusters.select("cluster", F.explode("members").alias("id"))
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.col("text").rlike(WORD))
+    return (members.join(texts, "id").repartition("cluster").sortWithinPartitions("cluster")
+            .mapInArrow(compare, "a long, b long"))
+
+
+def linked(sets: DataFrame, docs: DataFrame, links: DataFrame, length: int, percent: int, trees: int,
+           small_node: int, steps: Steps) -> DataFrame:
     """The component of every linked id, as ``node, component``.
 
-    ``links`` are pairs ``a, b`` known beforehand.
+    ``sets`` has ``id, weight, tokens``; ``links`` are pairs ``a, b`` known beforehand.
     """
-    nodes, owed = _roots(sets, trees), None
-    while True:
-        nodes = saved(nodes, "nodes")
-        sizes = (nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-                 .where("low < high").select("node", "size"))
-        placed = nodes.join(sizes, "node")
-        large = saved(placed.where(F.col("size") > SMALL_NODE).join(sets, "id"), "large")
-        more = not large.isEmpty()
-        pairs = _within(placed.where(F.col("size") <= SMALL_NODE))
-        if more:
-            pairs = pairs.union(_with_middle(large))
-        if owed is not None:
-            pairs = pairs.union(owed)
-        pairs = saved(pairs.where("pair is not null").select("pair.*").distinct(), "pairs")
-        likely = saved(_likely(pairs, sets, percent), "likely")
-        groups = components(confirmed(likely, docs, length, percent).union(links))
-        if not more:
-            return groups
-        groups = saved(groups, "groups")
-        links = groups.toDF("a", "b")
-        large = large.drop("group", "size").join(groups.toDF("id", "group"), "id", "left").withColumn(
-            "group", F.coalesce("group", "id"))
-        mains = (large.groupBy("node", "group").agg(F.count("*").alias("size")).groupBy("node")
-                 .agg(F.max(F.struct("size", "group")).alias("most"), F.sum("size").alias("size"))
-                 .select("node", F.col("most.group").alias("main"), (F.col("size") - F.col("most.size")).alias("apart"))
-                 .where("apart > 0"))
-        still = saved(large.join(mains, "node"), "open")
-        if still.isEmpty():
-            return groups
-        docs = saved(docs.join(still.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-        owed = _with_strays(still.where(F.col("apart") <= FEW))
-        nodes = _branches(still.where(F.col("apart") > FEW), percent)
-
-
-def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose tokens agree about as often as similar sets' tokens do."""
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("left")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("right")), "b")
-            .where(100 * _equal("left", "right") >= (percent - MARGIN) * TOKENS).select("a", "b"))
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            a, b = _text_shingles(a, length), _text_shingles(b, length)
-            both = len(a) + len(b)
-            shared = np.sort(np.concatenate([a, b]))
-            shared = int((shared[1:] == shared[:-1]).sum())
-            out.append(100 * shared >= percent * (both - shared))
-        return pd.Series(out, dtype=bool)
-
-    texts = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
-    left, right = texts.alias("left"), texts.alias("right")
-    return (pairs.join(right, F.col("b") == F.col("right.id"))
-            .select("a", "b", F.col("right.text").alias("other"))
-            .join(left, F.col("a") == F.col("left.id"))
-            .where(similar(F.col("left.text"), F.col("other"))).select("a", "b"))
+    base = len(steps.made)
+    links = steps.saved(links, "links")
+    groups = links.toDF("node", "component") if links.isEmpty() else steps.saved(components(links, steps), "groups")
+    nodes, further = _roots(sets, range(min(FIRST_TREES, trees))), range(FIRST_TREES, trees)
+    while nodes is not None:
+        nodes = steps.saved(nodes, "nodes")
+        placed = nodes.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+        unsettled = (placed.groupBy("node").agg(F.sum("weight").alias("total"), F.min("group").alias("low"), F.max("group").alias("high"))
+                     .where("low < high").select("node", "total"))
+        unsettled = steps.saved(placed.join(unsettled, "node"), "open")
+        blocks = unsettled.where(F.col("total") <= small_node).select("node", "id", "group")
+        large = unsettled.where(F.col("total") > small_node)
+        nodes = None
+        if not large.isEmpty():
+            large = large.join(sets.select("id", "tokens"), "id")
+            main = (large.groupBy("node", "group").agg(F.sum("weight").alias("part")).groupBy("node")
+                    .agg(F.max(F.struct("part", "group")).alias("main")))
+            large = steps.saved(large.join(main, "node").withColumn("few", 2 * (F.col("total") - F.col("main.part")) <= small_node), "large")
+            leaders = _leaders(large.where("not few and not dealt")).withColumn("leads", F.lit(True))
+            fresh = large.where("not few and not dealt").join(leaders, ["node", "id"], "left")
+            blocks = (blocks.union(_dealt(large.where("few"), F.col("group") != F.col("main.group"), small_node))
+                      .union(_dealt(fresh, F.col("leads").isNotNull(), small_node)))
+            # A node dealt for the first time is looked at again with its new groups.
+            nodes = _branches(large.where("not few and dealt"), percent).union(
+                fresh.select("id", "weight", "node", "used", F.lit(True)))
+        clusters = steps.saved(_clusters(blocks.join(sets.select("id", "tokens"), "id"), percent), "clusters")
+        found = _links(clusters, docs, length, percent)
+        if nodes is not None:
+            nodes = steps.saved(nodes, "next")
+        groups = steps.saved(components(found.union(groups), steps), "groups")
+        steps.forget(base, keep=[groups, nodes])
+        if nodes is not None and nodes.isEmpty():
+            nodes = None
+        if further:
+            roots = _roots(sets, further)
+            nodes, further = roots if nodes is None else nodes.union(roots), None
+    return groups
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
-                    trees: int = 10) -> DataFrame:
+                    trees: int = 10, small_node: int = SMALL_NODE) -> DataFrame:
     """Per document its set size and the group of near copies it belongs to.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Words are
@@ -249,18 +327,20 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     nothing and are kept.  Equal sets are linked without a comparison, so any
     number of copies counts as one set.  Rows that share a doc_id stand for one
     document; a row without a doc_id is kept only if no row with one has its
-    shingles.
+    shingles.  ``small_node`` bounds what one task compares at a time.
     """
-    signed = saved(shingle_sets(docs, length), "signed")
+    steps = Steps(docs.sparkSession)
+    signed = steps.saved(shingle_sets(docs, length), "signed")
     same = ["n_shingles", "low", "high"]
     filled = signed.where("n_shingles > 0")
-    first = saved(filled.groupBy(*same).agg(F.min("doc_id").alias("id")), "first")
-    sets = saved(filled.join(first, same).where("doc_id = id")
-                 .select("id", "tokens"), "sets")
+    first = steps.saved(filled.groupBy(*same).agg(F.min("doc_id").alias("id")), "first")
+    weight = (1 + F.floor(F.col("n_shingles") / SHINGLES)).alias("weight")
+    sets = steps.saved(filled.join(first, same).where("doc_id = id").dropDuplicates(["id", *same])
+                       .select("id", weight, "tokens"), "sets")
     # Rows that share a doc_id but not a set are linked through that doc_id.
     own = filled.join(first, same).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    groups = linked(sets, texts, own, length, percent, trees)
+    groups = linked(sets, texts, own, length, percent, trees, small_node, steps)
     reached = first.join(groups, F.col("id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "id").alias("component_id"))
     return signed.join(reached, same, "left").select(

@@ -90,6 +90,27 @@ def test_pairs_are_found_among_many_texts_that_are_less_alike(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i % 250 for i in range(300)}
 
 
+@pytest.mark.parametrize("small_node", [40, 400])
+def test_recall_in_a_large_group(spark, small_node):
+    rng = random.Random(6)
+    original = [f"w{i}" for i in range(200)]
+    # Made-up edits: copies are 0.7 to 0.9 like each other, so only some pairs are linked.
+    texts = [_edited(rng, original, rng.choice([2, 4, 6]), f"c{i}") for i in range(500)]
+    texts += [_edited(rng, texts[i], 3, f"d{i}") for i in range(100)] + [None, []]
+    sets = [{tuple(t[j:j + 4]) for j in range(len(t) - 3)} if t else set() for t in texts]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(600), 2):
+        shared = len(sets[a] & sets[b])
+        if group[a] != group[b] and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 400
+    rows = [(i, None if t is None else " ".join(t)) for i, t in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), length=4, small_node=small_node).collect()
+    got = {r.doc_id: r.component_id for r in found}
+    assert sum(got[i] == g for i, g in enumerate(group)) >= 0.98 * len(group)
+
+
 def test_repeated_passages_match_a_count_of_all_windows(docs, texts):
     words = {i: _words(t) for i, t in enumerate(texts)}
     counts = Counter(tuple(w[i:i + 35]) for w in words.values() for i in range(len(w) - 34))
