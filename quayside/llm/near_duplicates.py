@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,14 +31,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from quayside.llm.components import components
+from quayside.llm.components import components, lowest_reachable
 from quayside.llm.storage import Steps
 from quayside.llm.text import WORD, mix, shingles
 
 #: Minwise tokens kept of each document.
 TOKENS = 64
 #: Nodes up to this weight are compared exhaustively by one task.
-SMALL_NODE = 2048
+SMALL_NODE = 4096
 #: Shingles that weigh as much as one document.
 SHINGLES = 4096
 #: Documents near the middle of a large node that every block of it gets.
@@ -91,7 +92,7 @@ def _roots(sets: DataFrame, trees: range) -> DataFrame:
     """The first node of each set in every tree, and the places of tokens used so far as bits."""
     roots = [F.struct(F.xxhash64(F.lit(i), F.get("tokens", F.lit(i % TOKENS))).alias("node"),
                       F.lit(1 << i % TOKENS).cast("long").alias("used")) for i in trees]
-    return sets.select("id", "weight", F.inline(F.array(*roots)), F.lit(False).alias("dealt"))
+    return sets.select("id", "weight", F.inline(F.array(*roots)))
 
 
 def _branches(large: DataFrame, percent: int) -> DataFrame:
@@ -113,7 +114,7 @@ def _branches(large: DataFrame, percent: int) -> DataFrame:
             F.xxhash64("node", F.lit(i), F.transform(chosen, lambda at: F.get("tokens", at))).alias("node"),
             F.aggregate(chosen, F.col("used"), lambda used, at: used.bitwiseOR(
                 F.call_function("shiftleft", F.lit(1).cast("long"), at))).alias("used"))))
-    return large.select("id", "weight", F.inline(F.array_compact(F.array(*children))), F.lit(False).alias("dealt"))
+    return large.select("id", "weight", F.inline(F.array_compact(F.array(*children))))
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
@@ -165,19 +166,6 @@ def _whole(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _labels(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest row that each row can reach over links between rows."""
-    label = np.arange(size)
-    while True:
-        low = np.minimum(label[a], label[b])
-        if (label[a] == low).all() and (label[b] == low).all():
-            return label
-        np.minimum.at(label, a, low)
-        np.minimum.at(label, b, low)
-        while (label[label] != label).any():
-            label = label[label]
-
-
 def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
     """Sets of documents within a node that look alike, as ``cluster, members``.
 
@@ -193,7 +181,7 @@ def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
             # The low byte of a token tells enough here.
             tokens = rows.column("tokens").combine_chunks().flatten().to_numpy().astype(np.uint8).reshape(len(ids), TOKENS)
             last = np.searchsorted(node, node, side="right")
-            at, found = np.arange(len(ids)), [(np.zeros(0, int), np.zeros(0, int))]
+            at, found = np.arange(len(ids), dtype=np.int32), [(np.zeros(0, np.int32),) * 2]
             for step in range(1, len(ids)):
                 at = at[at + step < last[at]]
                 if not len(at):
@@ -202,7 +190,7 @@ def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
                 one = one[(tokens[one] == tokens[one + step]).sum(axis=1) >= least]
                 found.append((one, one + step))
             a, b = (np.concatenate(side) for side in zip(*found))
-            label = _labels(len(ids), a, b)
+            label = lowest_reachable(len(ids), a, b)
             member = np.unique(np.concatenate([a, b]))
             member = member[np.lexsort((ids[member], label[member]))]
             starts = np.flatnonzero(np.diff(label[member], prepend=-1))
@@ -272,46 +260,41 @@ def _links(clusters: DataFrame, docs: DataFrame, length: int, percent: int) -> D
 
 def linked(sets: DataFrame, docs: DataFrame, links: DataFrame, length: int, percent: int, trees: int,
            small_node: int, steps: Steps) -> DataFrame:
-    """The component of every linked id, as ``node, component``.
+    """A link ``a, b`` from every linked id to the smallest one of its group.
 
     ``sets`` has ``id, weight, tokens``; ``links`` are pairs ``a, b`` known beforehand.
     """
     base = len(steps.made)
-    links = steps.saved(links, "links")
-    groups = links.toDF("node", "component") if links.isEmpty() else steps.saved(components(links, steps), "groups")
-    nodes, further = _roots(sets, range(min(FIRST_TREES, trees))), range(FIRST_TREES, trees)
-    while nodes is not None:
-        nodes = steps.saved(nodes, "nodes")
+    groups = components(links, steps)
+    nodes, further = steps.saved(_roots(sets, range(min(FIRST_TREES, trees))), "nodes"), range(FIRST_TREES, trees)
+    while not nodes.isEmpty():
         placed = nodes.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
         unsettled = (placed.groupBy("node").agg(F.sum("weight").alias("total"), F.min("group").alias("low"), F.max("group").alias("high"))
                      .where("low < high").select("node", "total"))
         unsettled = steps.saved(placed.join(unsettled, "node"), "open")
         blocks = unsettled.where(F.col("total") <= small_node).select("node", "id", "group")
         large = unsettled.where(F.col("total") > small_node)
-        nodes = None
+        following = []
         if not large.isEmpty():
-            large = large.join(sets.select("id", "tokens"), "id")
             main = (large.groupBy("node", "group").agg(F.sum("weight").alias("part")).groupBy("node")
                     .agg(F.max(F.struct("part", "group")).alias("main")))
-            large = steps.saved(large.join(main, "node").withColumn("few", 2 * (F.col("total") - F.col("main.part")) <= small_node), "large")
-            leaders = _leaders(large.where("not few and not dealt")).withColumn("leads", F.lit(True))
-            fresh = large.where("not few and not dealt").join(leaders, ["node", "id"], "left")
+            few = 2 * (F.col("total") - F.col("main.part")) <= small_node
+            large = steps.saved(large.join(sets.select("id", "tokens"), "id").join(main, "node").withColumn("few", few), "large")
+            many = large.where("not few")
+            leads = many.join(_leaders(many).withColumn("leads", F.lit(True)), ["node", "id"], "left")
             blocks = (blocks.union(_dealt(large.where("few"), F.col("group") != F.col("main.group"), small_node))
-                      .union(_dealt(fresh, F.col("leads").isNotNull(), small_node)))
-            # A node dealt for the first time is looked at again with its new groups.
-            nodes = _branches(large.where("not few and dealt"), percent).union(
-                fresh.select("id", "weight", "node", "used", F.lit(True)))
+                      .union(_dealt(leads, F.col("leads").isNotNull(), small_node)))
+            following.append(_branches(many, percent))
+        if further:
+            following.append(_roots(sets, further))
+            further = range(0)
         clusters = steps.saved(_clusters(blocks.join(sets.select("id", "tokens"), "id"), percent), "clusters")
-        found = _links(clusters, docs, length, percent)
-        if nodes is not None:
-            nodes = steps.saved(nodes, "next")
-        groups = steps.saved(components(found.union(groups), steps), "groups")
+        groups = components(_links(clusters, docs, length, percent).union(groups), steps)
+        if not following:
+            break
+        nodes = steps.saved(reduce(DataFrame.union, following), "nodes")
         steps.forget(base, keep=[groups, nodes])
-        if nodes is not None and nodes.isEmpty():
-            nodes = None
-        if further:
-            roots = _roots(sets, further)
-            nodes, further = roots if nodes is None else nodes.union(roots), None
+    steps.forget(base, keep=[groups])
     return groups
 
 
@@ -333,16 +316,16 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     signed = steps.saved(shingle_sets(docs, length), "signed")
     same = ["n_shingles", "low", "high"]
     filled = signed.where("n_shingles > 0")
-    first = steps.saved(filled.groupBy(*same).agg(F.min("doc_id").alias("id")), "first")
     weight = (1 + F.floor(F.col("n_shingles") / SHINGLES)).alias("weight")
-    sets = steps.saved(filled.join(first, same).where("doc_id = id").dropDuplicates(["id", *same])
-                       .select("id", weight, "tokens"), "sets")
+    sets = steps.saved(filled.groupBy(*same).agg(F.min("doc_id").alias("id"), F.min_by("tokens", "doc_id").alias("tokens"))
+                       .select(*same, "id", weight, "tokens"), "sets")
     # Rows that share a doc_id but not a set are linked through that doc_id.
-    own = filled.join(first, same).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    repeated = filled.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    own = filled.join(repeated, "doc_id").join(sets, same).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    groups = linked(sets, texts, own, length, percent, trees, small_node, steps)
-    reached = first.join(groups, F.col("id") == F.col("node"), "left").select(
-        *same, F.coalesce("component", "id").alias("component_id"))
+    groups = linked(sets.where("id is not null"), texts, own, length, percent, trees, small_node, steps)
+    reached = sets.join(groups, F.col("id") == F.col("a"), "left").select(
+        *same, F.coalesce("b", "id").alias("component_id"))
     return signed.join(reached, same, "left").select(
         "doc_id", "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
