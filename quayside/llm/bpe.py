@@ -25,9 +25,13 @@ from tokenizers import Tokenizer
 
 from quayside.llm.storage import extended
 
-#: Chunks and pieces that a worker remembers; it then starts anew.
-KNOWN_CHUNKS = 40_000
-KNOWN_PIECES = 400_000
+#: Bytes of chunks and of pieces that a worker remembers; it then starts anew.
+KNOWN_CHUNKS = 24 << 20
+KNOWN_PIECES = 48 << 20
+#: What an entry takes beside its text and tokens.
+ENTRY = 200
+#: Texts that a worker encodes before it passes them on.
+ROWS = 512
 
 _SEAM = re.compile(rb" (?=[!-~\xc3-\xdf])")
 _OTHER_SPACE = re.compile(rb" (?![!-~\xc3-\xdf])")
@@ -71,13 +75,14 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        tokens = _token_bytes(definition)
-        self.sizes = np.array([len(token) for token in tokens])
+        self.tokens = _token_bytes(definition)
+        self.sizes = np.array([len(token) for token in self.tokens])
         self.special = re.compile(b"|".join(
             re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()) or b"(?!)")
-        self.ranked = _ranked_encoding(json.loads(definition), tokens)
+        self.ranked = _ranked_encoding(json.loads(definition), self.tokens)
         self.chunks: dict[bytes, tuple[int, int, bytes] | None] = {}
         self.pieces: dict[bytes, bytes] = {}
+        self.chunk_bytes = self.piece_bytes = 0
 
     def _split(self, data: bytes) -> list[bytes]:
         """``data`` cut at its seams, without the space that each one has."""
@@ -106,6 +111,7 @@ class ChunkEncoder:
         cuts = (1 + np.searchsorted(np.cumsum(self.sizes[ids]), ends)) * 4
         tokens = ids.tobytes()
         self.pieces.update(zip(new, (tokens[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
+        self.piece_bytes += len(text) + len(tokens) + ENTRY * len(new)
 
     def _run(self, data: bytes) -> bytes:
         """Tokens of a text that starts and ends where tokens never join."""
@@ -119,6 +125,7 @@ class ChunkEncoder:
             first, last = _SEAM.search(chunk), _LAST_SEAM.match(chunk)
             self.chunks[chunk] = first and (
                 first.start(), last.end(), self._run(chunk[first.start():last.end()]))
+            self.chunk_bytes += 2 * len(chunk) + ENTRY
         return self.chunks[chunk]
 
     def _joint(self, parts: list[bytes]) -> bytes:
@@ -129,10 +136,10 @@ class ChunkEncoder:
         return self._run(data)
 
     def encode(self, data: bytes) -> bytes:
-        if len(self.chunks) > KNOWN_CHUNKS:
-            self.chunks.clear()
-        if len(self.pieces) > KNOWN_PIECES:
-            self.pieces.clear()
+        if self.chunk_bytes > KNOWN_CHUNKS:
+            self.chunks, self.chunk_bytes = {}, 0
+        if self.piece_bytes > KNOWN_PIECES:
+            self.pieces, self.piece_bytes = {}, 0
         out, joint, parts = [], [], chunks(data)
         if not all(map(self.chunks.__contains__, parts)):
             self._learn(data)
@@ -170,25 +177,36 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def encoded(docs: DataFrame, path: str) -> DataFrame:
+def _texts(lists: pa.ListArray, tokens: list[bytes]) -> pa.Array:
+    """The text of each list of ids."""
+    of = tokens.__getitem__
+    flat, ends = lists.flatten().to_numpy().tolist(), (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
+    return pa.array([b"".join(map(of, flat[a:b])).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def encoded(docs: DataFrame, path: str, decode: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the token ids of the whole text.
 
     ``path`` names a byte-level tokenizer's JSON file, read once and sent to the
     workers.  A null text counts as empty and has no ids.  An ``ids`` column is
-    replaced.
+    replaced.  With ``decode``, the same worker also turns the ids back into text,
+    special tokens included, as ``decoded``.
     """
-    docs = docs.drop("ids")
+    docs = docs.drop("ids", "decoded") if decode else docs.drop("ids")
     definition = docs.sparkSession.sparkContext.broadcast(Path(path).read_text())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        for batch in batches:
-            ids = [encoder.encode(data or b"") for data in batch.column("text").cast(pa.binary()).to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "ids"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
+                ids = [encoder.encode(data or b"") for data in batch.column("text").cast(pa.binary()).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                added = {"ids": lists} | ({"decoded": _texts(lists, encoder.tokens)} if decode else {})
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added.values()], [*batch.schema.names, *added])
 
-    return docs.mapInArrow(encode, extended(docs, "ids array<int>"))
+    return docs.mapInArrow(encode, extended(docs, "ids array<int>" + ", decoded string" * decode))
 
 
 def decoded(rows: DataFrame, path: str) -> DataFrame:
@@ -197,11 +215,9 @@ def decoded(rows: DataFrame, path: str) -> DataFrame:
     definition = rows.sparkSession.sparkContext.broadcast(Path(path).read_text())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = _token_bytes(definition.value).__getitem__
+        tokens = _token_bytes(definition.value)
         for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.flatten().to_numpy().tolist(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-            texts = [b"".join(map(of, flat[a:b])).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            texts = _texts(batch.column("ids"), tokens)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return rows.mapInArrow(decode, extended(rows, "decoded string"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import fingerprints, quality
-from quayside.llm.bpe import decoded, encoded, tokenizer_file
+from quayside.llm.bpe import encoded, tokenizer_file
 from quayside.llm.language import fit_languages, predict_languages
 from quayside.llm.licences import licence_scan
 from quayside.llm.mixing import words_taken
@@ -93,9 +93,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts per document, with digests of the ids and of the text they decode to."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    rows = encoded(_documents(spark, folder).select("doc_id", "text"), path).drop("text")
-    return decoded(rows, path).select(
+    rows = encoded(_documents(spark, folder).select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"), decode=True)
+    return rows.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -186,6 +186,8 @@ def test_tokens_equal_those_of_the_whole_text(docs, texts):
     for row in decoded(encoded(odd, path), path).collect():
         assert row.ids == tokenizer.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == (row.text or "")
+    both = encoded(odd, path, decode=True)
+    assert both.where("decoded <> coalesce(text, '')").count() == 0 and both.columns == [*odd.columns, "ids", "decoded"]
 
 
 def test_languages_are_told_apart(spark):
