@@ -14,7 +14,7 @@ branches apart, so an update to null is applied rather than ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PRODUCT_COLUMNS = [
@@ -127,3 +127,34 @@ def merge_dimension(target: DataFrame, source: DataFrame) -> DataFrame:
 def soft_deleted(dimension: DataFrame, prefix: str = "not") -> DataFrame:
     """Rows whose status starts with ``prefix``, case-sensitively."""
     return dimension.where(F.col("status").startswith(prefix))
+
+
+HISTORY_VALUES = ["productname", "origin", "price", "productlevel", "listed"]
+
+
+def product_history(snapshots: DataFrame) -> DataFrame:
+    """Every state that products went through over the accepted snapshots, and when it held.
+
+    ``listed`` tells whether the latest accepted snapshot holds the product.  A state
+    lasts while ``HISTORY_VALUES`` stay as they are.  Only a product's own rows meet in
+    one task, at most two for each snapshot; the numbers of snapshots are few and are
+    joined as a small table.
+    """
+    accepted = validate_snapshots(snapshots).where("accepted").select("snapshot_id")
+    times = (snapshots.groupBy("snapshot_id").agg(F.min("snapshot_ts").alias("valid_from"))
+             .join(accepted, "snapshot_id")
+             .withColumn("at", F.row_number().over(Window.orderBy("snapshot_id"))))
+    product = Window.partitionBy(MERGE_KEY).orderBy("at")
+    rows = (recode_origin(snapshots.where(F.col(MERGE_KEY).isNotNull())).join(times.select("snapshot_id", "at"), "snapshot_id")
+            .select(MERGE_KEY, "productname", "origin", "price", "productlevel", "at", F.lead("at").over(product).alias("next")))
+    # A product that the next snapshot lacks goes on unlisted from there.
+    gone = F.when(~F.col("next").eqNullSafe(F.col("at") + 1), F.col("at") + 1)
+    events = rows.select(MERGE_KEY, *HISTORY_VALUES[:-1], F.inline(F.filter(F.array(
+        F.struct("at", F.lit(True).alias("listed")), F.struct(gone.alias("at"), F.lit(False).alias("listed"))),
+        lambda event: event["at"].isNotNull())))
+    state = F.struct(*HISTORY_VALUES)
+    begun = (events.join(times.select("at", "valid_from"), "at")
+             .withColumn("same", F.lag(state).over(product).eqNullSafe(state)).where("not same"))
+    return begun.select(
+        MERGE_KEY, F.row_number().over(product).alias("version"), *HISTORY_VALUES, "valid_from",
+        F.lead("valid_from").over(product).alias("valid_to"))

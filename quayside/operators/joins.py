@@ -34,8 +34,9 @@ def checked_broadcast(small: DataFrame, rows: int, max_rows: int = BROADCAST_MAX
     return F.broadcast(small) if rows <= max_rows else small
 
 
-def _sales_side(sales: DataFrame) -> DataFrame:
+def _sales_side(sales: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return sales.select(
+        *keep,
         F.col("productid"),
         F.col("id").alias("salesid"),
         F.col("purchasedate"),
@@ -54,17 +55,17 @@ def _product_side(products: DataFrame) -> DataFrame:
 
 def sales_with_products(sales: DataFrame, products: DataFrame, how: str = "inner",
                         product_rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS,
-                        salts: int = SALTS) -> DataFrame:
+                        salts: int = SALTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Equi-join of sales and products on ``productid``.
 
     ``inner`` drops sales with null or unknown products; ``left`` keeps them
     with null product columns.  Null-key products match nothing.  Works with a
     streaming ``sales`` side and a static ``products`` side.  With a known
     ``product_rows`` within ``max_rows`` the products are broadcast; above it
-    the join is salted.
+    the join is salted.  Further columns of ``sales`` to ``keep`` come first.
     """
     right = _product_side(products).where(F.col("p_productid").isNotNull())
-    left = _sales_side(sales)
+    left = _sales_side(sales, keep)
     columns = GOLD_COLUMNS if how == "inner" else LEFT_JOIN_COLUMNS
     salted = product_rows is not None and product_rows > max_rows and salts > 1
     if how == "left":
@@ -86,4 +87,4 @@ def sales_with_products(sales: DataFrame, products: DataFrame, how: str = "inner
         cond = cond & (F.col("_salt") == F.col("_p_salt"))
     elif product_rows is not None:
         right = checked_broadcast(right, product_rows, max_rows)
-    return left.join(right, cond, how).select(*columns)
+    return left.join(right, cond, how).select(*keep, *columns)

@@ -11,18 +11,20 @@ being read is never overwritten and every state stays readable.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators import dimension
 from quayside.operators.dimension import (
     INSERTED, MATCHED, MISSING, PRODUCT_COLUMNS, PRODUCT_SCHEMA,
     merge_branches, merge_dimension, recode_origin, snapshot_rows, validate_snapshots,
 )
 from quayside.session import Workspace
-from quayside.sources.tables import PRODUCT_SNAPSHOTS, read_table
+from quayside.sources.tables import PRODUCT_SNAPSHOTS, read_table, repoint_table, table_location
 from quayside.upkeep.catalog import sql_over
 
 log = logging.getLogger(__name__)
@@ -62,22 +64,16 @@ def create_empty_like(spark: SparkSession, table: str, source_table: str, path:
     return spark.table(table)
 
 
-def _switch_location(spark: SparkSession, table: str, path: str) -> None:
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(table)
-
-
-LAST_SNAPSHOT_PROPERTY = "quayside.last_snapshot"
-
-
 def last_applied_snapshot(spark: SparkSession, silver_table: str) -> int | None:
-    """The last snapshot id a silver table has taken (applied or rejected), if any."""
+    """The last snapshot merged into a silver table, if any.
+
+    It is read from the name of the table's folder, so a state and its number change
+    in one step.
+    """
     if not spark.catalog.tableExists(silver_table):
         return None
-    for row in spark.sql(f"SHOW TBLPROPERTIES {silver_table}").collect():
-        if row.key == LAST_SNAPSHOT_PROPERTY:
-            return int(row.value)
-    return None
+    found = re.search(r"/v(-?[0-9]+)-[0-9a-f]{8}$", table_location(spark, silver_table))
+    return int(found[1]) if found else None
 
 
 def refresh_dimension(spark: SparkSession, snapshots: DataFrame, ws: Workspace,
@@ -86,8 +82,8 @@ def refresh_dimension(spark: SparkSession, snapshots: DataFrame, ws: Workspace,
                       stage_bronze: bool = True) -> DimensionRun:
     """Apply, in order, the snapshots up to ``upto`` that silver has not taken yet.
 
-    Silver records the last snapshot it took as a table property, so a later
-    refresh continues where the previous one stopped.  With ``stage_bronze``
+    Silver's folder names the last snapshot merged, so a later refresh continues
+    where the previous one stopped; snapshots rejected since are checked again.  With ``stage_bronze``
     each accepted snapshot is first loaded into the bronze table and merged
     from there; without it the snapshot rows are merged directly, for jobs
     that only need the resulting dimension.  Only one small row per snapshot
@@ -108,26 +104,20 @@ def refresh_dimension(spark: SparkSession, snapshots: DataFrame, ws: Workspace,
                 load_bronze_snapshot(spark, snapshots, sid, run.bronze_table,
                                      ws.path(f"{bronze_name}/load-{sid}-{tag}"))
                 create_empty_like(spark, run.silver_table, run.bronze_table,
-                                  ws.path(f"{silver_name}/v0-{tag}"))
+                                  ws.path(f"{silver_name}/empty-{tag}"))
                 source = recode_origin(spark.table(run.bronze_table))
             else:
                 spark.sql(f"CREATE TABLE IF NOT EXISTS {run.silver_table} ({PRODUCT_SCHEMA}) "
-                          f"USING parquet LOCATION '{ws.path(f'{silver_name}/v0-{tag}')}'")
+                          f"USING parquet LOCATION '{ws.path(f'{silver_name}/empty-{tag}')}'")
                 source = recode_origin(snapshot_rows(snapshots, sid))
             merged = merge_dimension(spark.table(run.silver_table), source)
             target = ws.path(f"{silver_name}/v{sid}-{tag}")
             merged.write.mode("errorifexists").parquet(target)
-            _switch_location(spark, run.silver_table, target)
+            repoint_table(spark, run.silver_table, target)
             run.applied.append(sid)
-        if spark.catalog.tableExists(run.silver_table):
-            spark.sql(f"ALTER TABLE {run.silver_table} SET TBLPROPERTIES "
-                      f"('{LAST_SNAPSHOT_PROPERTY}' = '{sid}')")
     if not spark.catalog.tableExists(run.silver_table):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {run.silver_table} ({PRODUCT_SCHEMA}) "
-                  f"USING parquet LOCATION '{ws.path(f'{silver_name}/v0-{tag}')}'")
-        if ids:
-            spark.sql(f"ALTER TABLE {run.silver_table} SET TBLPROPERTIES "
-                      f"('{LAST_SNAPSHOT_PROPERTY}' = '{ids[-1]}')")
+                  f"USING parquet LOCATION '{ws.path(f'{silver_name}/empty-{tag}')}'")
     run.rows = spark.table(run.silver_table).count()
     return run
 
@@ -257,6 +247,11 @@ def product_merge_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every product over the catalogue snapshots, with the time it held."""
+    return dimension.product_history(_snapshots(spark, folder))
+
+
 def product_snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot: counts, null and repeated keys, and whether the merge takes it."""
     return validate_snapshots(_snapshots(spark, folder))

@@ -163,3 +163,25 @@ SELECT c.snapshot_id, c.repeated_keys = 0 AS accepted,
        CAST(ps.n + CASE WHEN c.repeated_keys = 0 THEN s.inserted ELSE 0 END AS BIGINT) AS rows_after
 FROM checks c JOIN per_snapshot s USING (snapshot_id) JOIN prior_size ps ON ps.j = c.snapshot_id
 """
+
+# States on a grid of products and accepted snapshots, equal neighbours merged.
+PRODUCT_HISTORY_SQL = f"""
+WITH {_DIMENSION_CTES.replace("{upto}", "SELECT max(snapshot_id) FROM product_snapshots")},
+times AS (
+  SELECT snapshot_id, min(snapshot_ts AT TIME ZONE 'UTC') AS ts FROM product_snapshots
+  WHERE snapshot_id IN (SELECT snapshot_id FROM accepted) GROUP BY snapshot_id),
+grid AS (
+  SELECT k.productid, t.snapshot_id, t.ts,
+         (SELECT max(s.snapshot_id) FROM src s WHERE s.productid = k.productid AND s.snapshot_id <= t.snapshot_id) AS held
+  FROM spans k JOIN times t ON t.snapshot_id >= k.first_s),
+states AS (
+  SELECT g.productid, g.snapshot_id, g.ts, s.productname, s.origin, s.price, s.productlevel, g.held = g.snapshot_id AS listed
+  FROM grid g JOIN src s ON s.productid = g.productid AND s.snapshot_id = g.held),
+marked AS (
+  SELECT *, lag((productname, origin, price, productlevel, listed)) OVER (PARTITION BY productid ORDER BY snapshot_id)
+            IS DISTINCT FROM (productname, origin, price, productlevel, listed) AS begins
+  FROM states)
+SELECT productid, CAST(row_number() OVER product AS INTEGER) AS version, productname, origin, price, productlevel, listed,
+       ts AS valid_from, lead(ts) OVER product AS valid_to
+FROM marked WHERE begins WINDOW product AS (PARTITION BY productid ORDER BY snapshot_id)
+"""

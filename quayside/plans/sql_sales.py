@@ -134,3 +134,31 @@ WHERE productid IS NOT NULL
   AND productid NOT IN (SELECT productid FROM dim WHERE productid IS NOT NULL)
 GROUP BY productid
 """)
+
+# The product dimension after each of the first snapshots, with the number of the snapshot.
+_DIMENSIONS = "\n  UNION ALL\n".join(
+    f"  SELECT {number} AS upto, * FROM ({_dimension(str(number))} SELECT productid, origin, price, status FROM dim)"
+    for number in range(1, 6))
+
+_DAILY_CTES = f"""
+{_BRONZE}, silver AS ({_SILVER_SELECT}),
+sold AS (
+  SELECT *, CAST(enqueuedTime AS DATE) AS run_date,
+         (SELECT max(snapshot_id) FROM product_snapshots
+          WHERE CAST(snapshot_ts AT TIME ZONE 'UTC' AS DATE) <= CAST(enqueuedTime AS DATE)) AS upto
+  FROM silver),
+dims AS (
+{_DIMENSIONS})"""
+
+DAILY_GOLD_SQL = f"""
+WITH {_DAILY_CTES}
+SELECT s.run_date, s.productid, s.id, s.purchasedate, s.location, d.origin, d.price, d.status
+FROM sold s JOIN dims d ON d.upto = s.upto AND d.productid = s.productid
+"""
+
+LATE_PRODUCT_SALES_SQL = f"""
+WITH {_DAILY_CTES}
+SELECT s.run_date AS missed_on, s.productid, s.id, s.purchasedate, s.location, d.origin, d.price, d.status
+FROM sold s JOIN dims d ON d.upto = (SELECT max(snapshot_id) FROM product_snapshots) AND d.productid = s.productid
+WHERE NOT EXISTS (SELECT 1 FROM dims o WHERE o.upto = s.upto AND o.productid = s.productid)
+"""

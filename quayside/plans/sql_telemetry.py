@@ -130,3 +130,46 @@ SELECT deviceID, count(*) AS readings, min(enqueuedTime) AS first_seen, max(enqu
        avg(CAST(internalBatteryVoltage IS NULL AS DOUBLE)) AS internalBatteryVoltage_null_share
 FROM silver WHERE deviceID IS NOT NULL GROUP BY deviceID
 """
+
+_STATE_COLUMNS = ",\n  ".join(
+    f"max_by({name}, (enqueuedTime, {name})) FILTER ({name} IS NOT NULL) AS {name}"
+    for name in ("country", "modelName", "engineRPM", "vehicleSpeed", "internalBatteryVoltage", "XAccelerometer"))
+
+DEVICE_STATE_SQL = f"""
+WITH {SILVER_CTES}
+SELECT deviceID, max(enqueuedTime) AS last_seen,
+  {_STATE_COLUMNS}
+FROM silver WHERE deviceID IS NOT NULL GROUP BY deviceID
+"""
+
+OPERATING_PERIODS_SQL = f"""
+WITH {SILVER_CTES},
+steps AS (
+  SELECT *, coalesce(enqueuedTime - lag(enqueuedTime) OVER device >= INTERVAL 30 MINUTE, true) AS begins
+  FROM silver WHERE deviceID IS NOT NULL
+  WINDOW device AS (PARTITION BY deviceID ORDER BY enqueuedTime)),
+periods AS (
+  SELECT *, count(*) FILTER (begins) OVER (PARTITION BY deviceID ORDER BY enqueuedTime) AS period FROM steps)
+SELECT deviceID, min(enqueuedTime) AS period_start, max(enqueuedTime) AS period_end, count(*) AS readings,
+  avg(engineRPM), max(vehicleSpeed), min(internalBatteryVoltage)
+FROM periods GROUP BY deviceID, period
+"""
+
+DAILY_RUNS_SQL = f"""
+WITH {SILVER_CTES},
+days AS (SELECT CAST(enqueuedTime AS DATE) AS run_date, count(*) AS n FROM silver GROUP BY 1),
+windows AS (
+  SELECT CAST(w AS DATE) AS run_date, count(*) AS n
+  FROM (SELECT DISTINCT date_trunc('hour', enqueuedTime) AS w, country, modelName FROM silver) GROUP BY 1),
+added AS (
+  SELECT run_date, unnest(['bronze', 'silver']) AS table_name, n FROM days
+  UNION ALL SELECT run_date, 'gold', n FROM windows)
+SELECT run_date, table_name, n AS rows_added,
+       CAST(sum(n) OVER (PARTITION BY table_name ORDER BY run_date) AS BIGINT) AS total_rows
+FROM added
+"""
+
+LINEAR_SCORES_SQL = f"""
+WITH {SILVER_CTES}
+SELECT *, 10.5 + 0.0003 * coalesce(engineRPM, 0) + 0.002 * coalesce(vehicleSpeed, 0) AS predictions FROM silver
+"""

@@ -18,6 +18,9 @@ from quayside.operators.aggregates import (
     voltage_quantiles_approx,
     window_reading_stats,
 )
+from quayside.operators.devices import (
+    STATE_SCHEMA, device_states, latest_values, operating_periods, state_values,
+)
 from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS, refine_telemetry
 from quayside.operators.sampling import seeded_sample
 from quayside.operators.validate import quarantine, telemetry_reason
@@ -25,6 +28,7 @@ from quayside.session import Workspace
 from quayside.sources.messages import TELEMETRY_TOPIC, decode_body, read_messages, stream_messages
 from quayside.sources.tables import register_folder
 from quayside.streaming.gold import refresh_telemetry_gold, telemetry_gold_view
+from quayside.streaming.keyed import KeyedTable, keep_current
 from quayside.streaming.landing import (
     BRONZE_COLUMNS, deduplicate_to_folder, land_bronze, read_deduplicated,
 )
@@ -211,6 +215,28 @@ def telemetry_seeded_sample(spark: SparkSession, folder: str, n: int = 100, seed
     return seeded_sample(silver_telemetry_batch(spark, folder), n, seed, TELEMETRY_SILVER_COLUMNS)
 
 
+def telemetry_operating_periods(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
+    """Gold table of each vehicle's operating periods, split at silences of ``gap`` or more."""
+    ws = Workspace(spark)
+    table = ws.table("gold_operating_periods")
+    operating_periods(silver_telemetry_batch(spark, folder), gap).write.format("parquet") \
+        .option("path", ws.path("gold_operating_periods")).saveAsTable(table)
+    return spark.table(table)
+
+
+def telemetry_device_current_state(spark: SparkSession, folder: str,
+                                   workspace: Workspace | None = None) -> DataFrame:
+    """Last known value of every reading per vehicle, kept current by the silver stream.
+
+    With the workspace of an earlier run, only new messages are merged in.
+    """
+    ws = workspace or Workspace(spark)
+    silver, _ = refine_telemetry_stream(spark, land_telemetry(spark, folder, ws), ws)
+    states = KeyedTable(spark, ws.path("device_state"), STATE_SCHEMA, "deviceID")
+    wait_for(keep_current(stream_table(spark, silver), states, device_states, latest_values, ws.checkpoint("device_state")))
+    return state_values(states.read())
+
+
 # ---- query entry points: upkeep of bronze -------------------------------------------
 
 def _compacted_folder(ws: Workspace) -> str:

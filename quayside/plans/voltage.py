@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from quayside.ml import features as fx
 from quayside.ml.explain import feature_importance, fit_modes, impute_modes, shapley_values
 from quayside.ml.pipeline import VoltageFeatures
+from quayside.ml.scoring import (
+    LinearModel, load_python_model, python_model_exists, save_python_model, with_python_predictions,
+)
 from quayside.ml.training import (
     BOOSTER_DEFAULTS, fit_voltage_model, free_version, hyperparameter_search, load_model,
     model_exists, regression_metrics, save_model, score,
@@ -267,6 +270,28 @@ def telemetry_stream_scoring(spark: SparkSession, folder: str, name: str = MODEL
     return spark.table(table)
 
 
+#: Voltage rises with engine speed and, less so, with vehicle speed.
+LINEAR_VOLTAGE = LinearModel(10.5, {"engineRPM": 0.0003, "vehicleSpeed": 0.002})
+
+
+def telemetry_external_model_scoring(spark: SparkSession, folder: str, name: str = "linear_voltage",
+                                     version: str = "1", workspace: Workspace | None = None) -> DataFrame:
+    """Score the silver stream with a registered Python model into a scored table.
+
+    Version 1 of the default model is registered if it is missing.  With the workspace
+    of an earlier run, only new rows are scored.
+    """
+    ws, registry = workspace or Workspace(spark), f"{registry_root(spark)}/python"
+    if (name, version) == ("linear_voltage", "1") and not python_model_exists(spark, registry, name, version):
+        save_python_model(spark, LINEAR_VOLTAGE, registry, name, version)
+    model = load_python_model(spark, registry, name, version)
+    silver, _ = refine_telemetry_stream(spark, land_telemetry(spark, folder, ws), ws)
+    scored = with_python_predictions(stream_table(spark, silver), model, TELEMETRY_SILVER_COLUMNS, "predictions")
+    table, made = ws.table(f"scored_{name}_{version}"), f"scored_{name}_{version}"
+    wait_for(append_to_table(scored, table, ws.path(made), ws.checkpoint(made)))
+    return spark.table(table)
+
+
 def voltage_prediction_error_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Mean absolute and signed error per arrival hour and model, on scored rows."""
     scored = telemetry_stream_scoring(spark, folder)

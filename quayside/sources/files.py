@@ -34,3 +34,30 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder with all that it holds."""
     fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
+
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders right below a folder; none if it is missing."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file that appears as a whole or not at all."""
+    fs, hpath = _fs_path(spark, path)
+    draft = hpath.suffix(".draft")
+    out = fs.create(draft, True)
+    out.write(bytearray(data))
+    out.close()
+    fs.rename(draft, hpath)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    fs, hpath = _fs_path(spark, path)
+    source = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(source)
+    finally:
+        source.close()

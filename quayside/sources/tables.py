@@ -55,7 +55,24 @@ def register_folder(spark: SparkSession, name: str, path: str, fmt: str = "parqu
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {columns}USING {fmt} LOCATION '{path}'")
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """Columns that a registered table is laid out by, in order."""
+    return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+
+
+def register_partitions(spark: SparkSession, name: str) -> None:
+    """Let the catalog know all partition folders below a table's own folder."""
+    if partition_columns(spark, name):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
 def repoint_table(spark: SparkSession, name: str, path: str) -> None:
-    """Let a registered table read another folder from now on."""
+    """Let a registered table, with its partitions, read another folder from now on."""
+    known = spark.sql(f"SHOW PARTITIONS {name}").collect() if partition_columns(spark, name) else []
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    for row in known:
+        spec = ", ".join("{}='{}'".format(*part.split("=", 1)) for part in row.partition.split("/"))
+        spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{path}/{row.partition}'")
+    register_partitions(spark, name)
     spark.catalog.refreshTable(name)

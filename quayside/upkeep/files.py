@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sources.files import bytes_under
-from quayside.sources.tables import LANDING_FOLDER, landing_folder, repoint_table, table_location
+from quayside.sources.tables import (
+    LANDING_FOLDER, landing_folder, partition_columns, register_partitions, repoint_table, table_location,
+)
 from quayside.upkeep.history import STAMP
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
@@ -70,15 +72,21 @@ def compact_table(spark: SparkSession, table: str, new_path: str,
     and point the table there.
 
     Partitions are merged without a shuffle (``coalesce``) down to total bytes
-    over target.  Every row, with all columns, is kept as it was.  Streams go on
+    over target.  A table laid out by columns keeps its layout: rows are dealt by
+    those columns, and large values split, so that each gets few files.  Every
+    row, with all columns, is kept as it was.  Streams go on
     writing to and reading from the folder where rows land, which the table
     remembers; ``catch_up`` adds what lands there later.
     """
     catch_up(spark, table)
     rows, location = spark.table(table), table_location(spark, table)
     files = max(1, math.ceil(bytes_under(spark, location) / target_bytes))
-    out = rows.coalesce(files) if files < rows.rdd.getNumPartitions() else rows
-    out.write.mode("errorifexists").parquet(new_path)
+    layout = partition_columns(spark, table)
+    if layout:
+        rows.hint("rebalance", *layout).write.mode("errorifexists").partitionBy(*layout).parquet(new_path)
+    else:
+        out = rows.coalesce(files) if files < rows.rdd.getNumPartitions() else rows
+        out.write.mode("errorifexists").parquet(new_path)
     if landing_folder(spark, table) is None:
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LANDING_FOLDER}' = '{location}')")
     repoint_table(spark, table, new_path)
@@ -101,5 +109,5 @@ def catch_up(spark: SparkSession, table: str) -> None:
     if latest is not None:
         landed = landed.where(F.col(STAMP) > F.timestamp_micros(F.lit(latest)))
     if not landed.isEmpty():
-        landed.write.mode("append").parquet(table_location(spark, table))
-        spark.catalog.refreshTable(table)
+        landed.write.mode("append").partitionBy(*partition_columns(spark, table)).parquet(table_location(spark, table))
+        register_partitions(spark, table)
