@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +13,15 @@ def json_text(body: Column | str, path: str) -> Column:
 
     Strings come back without quotes and with escapes resolved, objects and
     arrays as compact JSON.  Null when the body is null, empty or malformed, or
-    the path is missing or JSON null.  With a repeated key the first one counts.
+    the path is missing or JSON null.  With a repeated key the first one counts, also
+    where it is null and the path names a field of the body itself.
     """
-    return F.get_json_object(_object(body), path)
+    found = F.get_json_object(_object(body), path)
+    if not re.fullmatch(r"\$\.\w+", path):
+        return found
+    # The reader skips a first null.  A map keeps all fields and finds the first.
+    fields = F.from_json(_object(body), "map<string,string>", {"allowUnquotedControlChars": "true"})
+    return F.when(fields[path[2:]].isNotNull(), found)
 
 
 def _object(body: Column | str) -> Column:

@@ -24,7 +24,7 @@ from quayside.ml.scoring import (
 )
 from quayside.ml.training import (
     BOOSTER_DEFAULTS, fit_voltage_model, free_version, hyperparameter_search, load_model,
-    model_exists, regression_metrics, save_model, score,
+    model_exists, next_version, regression_metrics, retrain, save_model, score,
 )
 from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS
 from quayside.operators.sampling import seeded_sample
@@ -230,6 +230,21 @@ def voltage_hyperparameter_search(spark: SparkSession, folder: str,
     return table
 
 
+def voltage_model_retraining(spark: SparkSession, folder: str, space: dict | None = None, max_evals: int = 4,
+                             seed: int = 42, name: str = "battery_voltage_retrained") -> DataFrame:
+    """Trials over ranges and choices of settings; the best model becomes the next version of its name.
+
+    The trials, with their settings and errors, are kept beside the versions.
+    """
+    trials, best = retrain(split_rows(spark, folder), calendar_keys(spark, folder), space, max_evals, seed)
+    registry = registry_root(spark)
+    version = next_version(spark, registry, name)
+    save_model(best, registry, name, version)
+    path = f"{registry}/trials/{name}/{version}"
+    trials.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def voltage_shapley_attribution(spark: SparkSession, folder: str, examples: int = 100,
                                 background: int = 100, seed: int = EXPLAIN_SEED) -> DataFrame:
     """Exact Shapley values for a seeded sample of test rows against train rows."""

@@ -224,6 +224,13 @@ def test_only_whole_json_objects_give_values(spark):
     assert [tuple(r)[1:] for r in got] == [(True, "a", "a"), (True, "it's", "it's")] + [(False, None, None)] * 9
 
 
+def test_the_first_of_repeated_keys_counts(spark):
+    from quayside.functions.json import json_text
+    # Made-up bodies that repeat a key.
+    rows = spark.createDataFrame([('{"d":null,"d":"b"}',), ('{"d":"a","d":null}',), ('{"d":"a","d":"b"}',)], "body string")
+    assert [r[0] for r in rows.select(json_text("body", "$.d")).collect()] == [None, "a", "a"]
+
+
 def test_small_device_groups_are_counted_closely(spark):
     from pyspark.sql import functions as F
     from quayside.operators.aggregates import active_devices_approx
