@@ -11,10 +11,10 @@ import ast
 import inspect
 import sys
 
-from quayside.plans import products, sales, telemetry, upkeep, voltage
+from quayside.plans import daily, products, sales, telemetry, upkeep, voltage
 from quayside.session import build_session
 
-MODULES = (products, sales, telemetry, upkeep, voltage)
+MODULES = (daily, products, sales, telemetry, upkeep, voltage)
 
 
 def jobs() -> dict:

@@ -115,6 +115,15 @@ def with_holiday(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("is_holiday", is_holiday(keys))
 
 
+def with_calendar_holidays(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rows with the holiday flag, joined to a calendar of any size."""
+    country, day = F.upper(F.trim("country")), utc_date("event_time")
+    holidays = calendar.select(country.alias("_country"), F.col("holiday_date").alias("_day")).distinct()
+    joined = df.join(holidays.withColumn("is_holiday", F.lit(True)),
+                     (country == F.col("_country")) & (day == F.col("_day")), "left")
+    return joined.drop("_country", "_day").withColumn("is_holiday", F.coalesce("is_holiday", F.lit(False)))
+
+
 def with_cyclic(df: DataFrame) -> DataFrame:
     """Hour of day, week (from Monday), month and year on the unit circle."""
     day = utc_date("event_time")
@@ -158,12 +167,15 @@ def onehot(column: str, categories: list[str], drop_first: bool = False,
            unknown_slot: bool = False) -> Column:
     """Indicator array over ``categories``; see the drop-first and unknown-slot rules."""
     cats = categories[1:] if drop_first else categories
-    value = F.col(column)
-    slots = [F.when(value == F.lit(c), F.lit(1)).otherwise(F.lit(0)) for c in cats]
+    places = len(cats) + unknown_slot
+    if not places:
+        return F.array().cast("array<int>")
+    # One lookup per row, however many categories there are.
+    place = F.coalesce(F.array_position(F.lit(cats), F.col(column)), F.lit(0)) if cats else F.lit(0)
     if unknown_slot:
-        seen = value.isin(categories) if categories else F.lit(False)
-        slots.append(F.when(F.coalesce(seen, F.lit(False)), F.lit(0)).otherwise(F.lit(1)))
-    return F.array(*slots) if slots else F.array().cast("array<int>")
+        seen = F.array_contains(F.lit(categories), F.col(column)) if categories else F.lit(False)
+        place = F.when(F.coalesce(seen, F.lit(False)), place).otherwise(F.lit(places))
+    return F.transform(F.sequence(F.lit(1), F.lit(places)), lambda i: (i == place).cast("int"))
 
 
 # ---- numeric readings ---------------------------------------------------------------

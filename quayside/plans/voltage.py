@@ -135,7 +135,7 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def holiday_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Reading time plus a flag for public holidays of the row's country, from the calendar."""
-    return fx.with_holiday(_with_event_time(split_rows(spark, folder)), calendar_keys(spark, folder))
+    return fx.with_calendar_holidays(_with_event_time(split_rows(spark, folder)), read_table(spark, folder, HOLIDAY_CALENDAR))
 
 
 def cyclic_time_features(spark: SparkSession, folder: str) -> DataFrame:
