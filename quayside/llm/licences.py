@@ -107,9 +107,12 @@ def scan(text: str | None, base: dict[str, str], notices: dict[str, str]) -> tup
     words = (text or "").encode().translate(_FOLD).split()
     joined = f" {b' '.join(words).decode()} "
     starts, base_labels, labels, permissive = [], set(), set(), []
+    seen = spaces = 0
     for end, phrase in _automaton((*base, *notices, TAG)).iter(joined):
+        # Matches come in the order of their ends, so spaces are counted once.
+        spaces, seen = spaces + joined.count(" ", seen, end), end
         if phrase in base:
-            starts.append(joined.count(" ", 0, end - len(phrase) - 1))
+            starts.append(spaces - 1 - phrase.count(" "))
             base_labels.add(base[phrase])
         if phrase == TAG and not permissive:
             for expression in _EXPRESSION.findall(text):

@@ -161,8 +161,12 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS, repeats: int = REPEAT
     ``text`` is the piece, ``n_chars`` its length if ``docs`` has that column,
     and other columns are those of the document.
     """
-    rows, targets = _aimed(_with_sizes(docs), repeats)
+    # The document's own columns travel apart, so that none can clash with those of the mix.
+    own = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("document")
+    rows, targets = _aimed(_with_sizes(docs.select("doc_id", "source", "text", own)), repeats)
     pieces = packed(rows, block_words).join(slots(targets, block_words, repeats), ["source_id", "block"])
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        pieces = pieces.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return pieces.select(*docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return pieces.select(*[changed[name] if name in changed else F.col("document").getField(name).alias(name)
+                           for name in docs.columns])

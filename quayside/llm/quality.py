@@ -9,7 +9,7 @@ The order changes the work, never the verdict.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -104,19 +104,19 @@ def with_measures(docs: DataFrame, names: list[str]) -> DataFrame:
     return docs.withColumns({name: MEASURES[name](text) for name in names})
 
 
-def _reader(docs: DataFrame) -> Callable[[str], Column]:
-    """A measure's column where ``docs`` has it, else its expression on ``text``."""
+def _reader(measured: Sequence[str]) -> Callable[[str], Column]:
+    """A measure's column where it is ``measured`` already, else its expression on ``text``."""
     text = F.coalesce("text", F.lit(""))
-    return lambda name: F.col(name) if name in docs.columns else MEASURES[name](text)
+    return lambda name: F.col(name) if name in measured else MEASURES[name](text)
 
 
-def order_rules(docs: DataFrame, rules: list[Rule]) -> list[Rule]:
+def order_rules(docs: DataFrame, rules: list[Rule], measured: Sequence[str] = ()) -> list[Rule]:
     """``rules`` with the most rejections per second first.
 
     Each rule runs on the first ``SAMPLE_ROWS`` rows that Spark reads, twice,
     and only its verdicts reach the driver.
     """
-    measure = _reader(docs)
+    measure = _reader(measured)
 
     def trial(verdict: Column) -> tuple[float, float]:
         seconds = []
@@ -134,15 +134,15 @@ def order_rules(docs: DataFrame, rules: list[Rule]) -> list[Rule]:
     return sorted(rules, key=lambda rule: -gains[rule.name])
 
 
-def with_verdict(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
+def with_verdict(docs: DataFrame, rules: list[Rule] = RULES, measured: Sequence[str] = ()) -> DataFrame:
     """``docs`` with ``rejected_by``, the name of a rule that applies, or null.
 
-    Null and empty texts have no words.  Measures that ``docs`` already has as
-    columns are used as they are.  Which of several rules is named depends on
+    Null and empty texts have no words.  Columns of ``docs`` that are named as
+    ``measured`` are used as they are.  Which of several rules is named depends on
     the measured order; whether one is named does not.
     """
-    measure, verdict = _reader(docs), None
-    for rule in order_rules(docs, rules):
+    measure, verdict = _reader(measured), None
+    for rule in order_rules(docs, rules, measured):
         reject = rule.rejects(measure)
         verdict = F.when(reject, rule.name) if verdict is None else verdict.when(reject, rule.name)
     return docs.withColumn("rejected_by", F.lit(None).cast("string") if verdict is None else verdict)

@@ -45,7 +45,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     failed = F.lit(False)
     for rule in quality.BASE_RULES:
         failed = failed | rule.rejects(F.col)
-    return quality.with_verdict(docs).select(
+    return quality.with_verdict(docs, measured=counts).select(
         "doc_id", *counts, failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from quayside.llm.queries import document_token_totals, token_round_trip
 from quayside.llm.token_totals import TokenTotals
 from quayside.llm.tool_calls import linked_calls
@@ -50,3 +52,16 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert [got[k].level for k in "abcgi"] == [0, 1, 2, None, 0]
     assert got["a"].json == json.dumps({"arguments": {"x": 1, "y": 2}, "id": "a", "name": "add", "result": "ra"}, separators=(",", ":"))
     assert linked_calls(calls.limit(0), results, tools).count() == 0
+
+
+def test_arguments_are_checked_by_kind(spark):
+    # Made-up calls with one argument each.
+    values = ["1.5", "2.0", "3", '"4"', "true", "[1]", '{"a":1}', "null"]
+    calls = spark.createDataFrame([(1, f"{kind}{i}", kind, f'{{"x":{value}}}', []) for kind in ("number", "whole", "list")
+                                   for i, value in enumerate(values)],
+                                  "conv_id long, call_id string, name string, arguments string, needs array<string>")
+    results = calls.select("conv_id", "call_id", F.lit("r").alias("content"))
+    tools = spark.createDataFrame([("number", {"x": "DOUBLE"}, ["x"]), ("whole", {"x": "INT"}, ["x"]), ("list", {"x": "ARRAY<STRING>"}, ["x"])],
+                                  "name string, types map<string,string>, required array<string>")
+    right = {r.call_id for r in linked_calls(calls, results, tools).where("problem is null").collect()}
+    assert right == {"number0", "number1", "number2", "whole2", "list5"}

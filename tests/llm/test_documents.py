@@ -126,7 +126,7 @@ def test_repeated_passages_match_a_count_of_all_windows(docs, texts):
 
 def test_quality_measures_and_verdicts(docs, texts):
     names = list(quality.MEASURES)
-    rows = quality.with_verdict(quality.with_measures(docs, names)).collect()
+    rows = quality.with_verdict(quality.with_measures(docs, names), measured=names).collect()
     plain = {r.doc_id: r.rejected_by is None for r in quality.with_verdict(docs).collect()}
     for row in rows:
         words = _words(texts[row.doc_id])
@@ -137,6 +137,8 @@ def test_quality_measures_and_verdicts(docs, texts):
         assert plain[row.doc_id] == (row.rejected_by is None)
         if len(words) < 10 or 100 * len(repeated) > 20 * len(words):
             assert row.rejected_by
+    named = quality.with_verdict(docs.withColumn("n_letters", F.lit(0))).where("rejected_by is null").count()
+    assert named == sum(plain.values())
     assert quality.with_verdict(docs.limit(0)).count() == 0
 
 
@@ -170,6 +172,8 @@ def test_mix_comes_near_its_targets_and_repeats_itself(docs, texts):
     pieces = mixed(docs, block_words=16)
     assert pieces.columns == docs.columns
     assert sum(len(_words(r.text)) for r in pieces.collect()) == sum(taken.values())
+    clashing = docs.withColumns({"block": F.col("doc_id"), "words": F.lit("own"), "part": F.lit(1), "size": F.lit("own")})
+    assert mixed(clashing, block_words=16).where("block <> doc_id or words <> 'own' or part <> 1 or size <> 'own'").count() == 0
     assert words_taken(docs.limit(0)).count() == 0
 
 
@@ -218,6 +222,9 @@ def test_licence_expressions_and_phrases(spark):
     assert evaluate(to_postfix("GPL-3.0 OR MIT")) and not evaluate(to_postfix("GPL-3.0 AND MIT"))
     text = "Under the MIT License. CC BY-NC cc by nc\nSPDX-License-Identifier: MIT"
     assert scan(text, BASE_PHRASES, NOTICES)[:6] == (14, 3, 0, 7, "cc-by-nc,mit", "cc-by-nc,mit")
+    words = "cc by nc under the mit license apache license version 2 x".split() * 3
+    places = [i for i in range(len(words)) for phrase in BASE_PHRASES if words[i:i + len(phrase.split())] == phrase.split()]
+    assert scan(" ".join(words), BASE_PHRASES, NOTICES)[:4] == (len(words), len(places), min(places), max(places))
     rows = spark.createDataFrame([(None,), ("",), ("undertheMIT license",)], "text string")
     assert [tuple(r.x)[:4] for r in rows.select(licence_scan(F.col("text")).alias("x")).collect()] == [
         (0, 0, None, None), (0, 0, None, None), (2, 0, None, None)]
