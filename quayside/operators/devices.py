@@ -59,3 +59,46 @@ def operating_periods(silver: DataFrame, gap: str = "30 minutes") -> DataFrame:
         F.sum("readings").alias("readings"),
         (F.sum("rpm") / F.nullif(F.sum("rpms"), F.lit(0))).alias("avg_engineRPM"),
         F.max("speed").alias("max_vehicleSpeed"), F.min("voltage").alias("min_internalBatteryVoltage")).drop("period")
+
+
+def event_context(readings: DataFrame, event_type: str = "fault code", lookback: str = "30 minutes") -> DataFrame:
+    """Every event of a type with its device's readings in the time before, and the event before it.
+
+    ``readings`` has ``partition, sequenceNumber, event_type`` beside silver's columns, each
+    message once.  Time is cut into slots of length ``lookback``: what lies before an event
+    is the end of one slot and the start of the next.  Running totals give both parts, so
+    a task sorts one slot of a device, and the work doesn't grow with the readings per event.
+    """
+    length = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"interval {lookback}"))
+    event = F.coalesce(F.col("event_type") == event_type, F.lit(False))
+    keys = ["partition", "sequenceNumber", "deviceID", "enqueuedTime"]
+    # An event stands in its own slot, and again as a mark one length earlier.
+    rows = (readings.where("deviceID is not null")
+            .select(*keys, "engineRPM", "vehicleSpeed", "internalBatteryVoltage", event.alias("event"),
+                    F.explode(F.when(event, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))).alias("mark"))
+            .withColumn("at", F.unix_micros("enqueuedTime") - F.when(F.col("mark"), length).otherwise(0))
+            .withColumn("slot", F.col("at") - F.pmod("at", length)))
+    slot = Window.partitionBy("deviceID", "slot")
+    start = slot.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    end = slot.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def measured(column: str):
+        return F.when(~F.col("mark"), F.col(column))
+
+    totals = {
+        "readings": F.count(F.when(~F.col("mark"), 1)), "rpm": F.sum(measured("engineRPM")), "rpms": F.count(measured("engineRPM")),
+        "speed": F.max(measured("vehicleSpeed")), "voltage": F.min(measured("internalBatteryVoltage")),
+    }
+    happened = F.when(F.col("event") & ~F.col("mark"), F.col("at"))
+    parts = rows.select(*keys, "event", "mark", "slot", F.max(happened).over(start).alias("previous"), *[
+        F.when(F.col("mark"), total.over(end)).otherwise(total.over(start)).alias(name) for name, total in totals.items()])
+    events = parts.where("event").groupBy(*keys).agg(
+        F.sum("readings").alias("readings"), (F.sum("rpm") / F.nullif(F.sum("rpms"), F.lit(0))).alias("avg_engineRPM"),
+        F.max("speed").alias("max_vehicleSpeed"), F.min("voltage").alias("min_internalBatteryVoltage"),
+        F.max(F.when(~F.col("mark"), F.col("previous"))).alias("previous"), F.max("slot").alias("slot"))
+    earlier = Window.partitionBy("deviceID").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = (rows.where("event and not mark").groupBy("deviceID", "slot").agg(F.max("at").alias("last"))
+             .select("deviceID", "slot", F.max("last").over(earlier).alias("in_earlier_slot")))
+    return events.join(slots, ["deviceID", "slot"]).select(
+        *keys, "readings", "avg_engineRPM", "max_vehicleSpeed", "min_internalBatteryVoltage",
+        F.timestamp_micros(F.coalesce("previous", "in_earlier_slot")).alias("previous_fault"))

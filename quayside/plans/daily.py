@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.time import utc_date
+from quayside.operators.accounting import message_outcomes
 from quayside.operators.aggregates import window_reading_stats
+from quayside.operators.customers import CUSTOMER_SCHEMA, added_states, customer_profiles, customer_states
 from quayside.operators.joins import GOLD_COLUMNS, sales_with_products
-from quayside.operators.parse import refine_sales, refine_telemetry
+from quayside.operators.parse import SALES_FIELDS, refine, refine_sales, refine_telemetry
 from quayside.plans.products import refresh_dimension
 from quayside.plans.telemetry import SILVER_TELEMETRY_DDL
 from quayside.session import Workspace
-from quayside.sources.messages import SALES_TOPIC, TELEMETRY_TOPIC, read_messages
+from quayside.sources.messages import SALES_TOPIC, TELEMETRY_TOPIC, decode_body, read_messages
 from quayside.sources.tables import PRODUCT_SNAPSHOTS, read_table
+from quayside.streaming.keyed import BUCKETS, KeyedTable
 from quayside.streaming.landing import to_bronze
 from quayside.upkeep.days import DAY, DayTable
 
@@ -107,6 +110,33 @@ def sales_late_product_backfill(spark: SparkSession, folder: str, workspace: Wor
     return late.select(F.col(DAY).alias("missed_on"), *GOLD_COLUMNS)
 
 
+def sales_message_accounting(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
+    """Per day of arrival, how many sales messages reached gold, and why others did not."""
+    ws = workspace or Workspace(spark)
+    gold = run_sales(spark, folder, ws).gold.read()
+    snapshots = read_table(spark, folder, PRODUCT_SNAPSHOTS)
+    # No snapshot is merged here: the dimension stays as the last daily run left it.
+    dimension = refresh_dimension(spark, snapshots.limit(0), ws, stage_bronze=False)
+    return message_outcomes(decode_body(read_messages(spark, folder, SALES_TOPIC)), gold, spark.table(dimension.silver_table), snapshots)
+
+
+def sales_customer_profiles(spark: SparkSession, folder: str, workspace: Workspace | None = None,
+                            buckets: int = BUCKETS) -> DataFrame:
+    """The table of customers after merging in every new day of sales.
+
+    A day is merged under its own number, so a run that is repeated after a stop counts
+    no sale twice.  Copies of a message arrive under one time and so in one day's run.
+    """
+    ws = workspace or Workspace(spark)
+    customers = KeyedTable(spark, ws.path("customers"), CUSTOMER_SCHEMA, "email", buckets)
+    messages, last = read_messages(spark, folder, SALES_TOPIC), customers.merged() or 0
+    for day in new_days(messages, set()):
+        if day.toordinal() > last:
+            sales = refine(decode_body(arrived_on(messages, day)), SALES_FIELDS, keep=("sequenceNumber",))
+            customers.merge(customer_states(sales.dropDuplicates(["Partition", "sequenceNumber"])), added_states, day.toordinal())
+    return customer_profiles(customers.read())
+
+
 # ---- telemetry --------------------------------------------------------------------------
 
 def telemetry_daily_refresh(spark: SparkSession, folder: str, workspace: Workspace | None = None,

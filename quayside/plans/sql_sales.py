@@ -162,3 +162,30 @@ SELECT s.run_date AS missed_on, s.productid, s.id, s.purchasedate, s.location, d
 FROM sold s JOIN dims d ON d.upto = (SELECT max(snapshot_id) FROM product_snapshots) AND d.productid = s.productid
 WHERE NOT EXISTS (SELECT 1 FROM dims o WHERE o.upto = s.upto AND o.productid = s.productid)
 """
+
+MESSAGE_OUTCOMES_SQL = f"""
+WITH {_DAILY_CTES},
+messages AS (
+  SELECT jb, {_int('productid', 'BIGINT')} AS productid, CAST(enqueuedTime AS DATE) AS arrival_date,
+         (SELECT max(snapshot_id) FROM product_snapshots
+          WHERE CAST(snapshot_ts AT TIME ZONE 'UTC' AS DATE) <= CAST(enqueuedTime AS DATE)) AS upto
+  FROM parsed)
+SELECT arrival_date,
+  CASE WHEN jb IS NULL THEN 'unreadable' WHEN productid IS NULL THEN 'no product id'
+       WHEN EXISTS (SELECT 1 FROM dims d WHERE d.upto = m.upto AND d.productid = m.productid) THEN 'in gold'
+       WHEN EXISTS (SELECT 1 FROM dims d WHERE d.upto = (SELECT max(upto) FROM messages) AND d.productid = m.productid)
+       THEN 'product came later' ELSE 'unknown product' END AS outcome,
+  count(*) AS messages
+FROM messages m GROUP BY ALL
+"""
+
+CUSTOMER_PROFILES_SQL = f"""
+WITH {_BRONZE},
+once AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY partition, sequenceNumber) AS copy FROM parsed) WHERE copy = 1),
+silver AS ({_SILVER_SELECT.replace('FROM parsed', 'FROM once')})
+SELECT lower(trim(email, ' ')) AS email, count(*) AS sales, count(DISTINCT productid) AS products,
+  min(purchasedate) AS first_purchase, max(purchasedate) AS last_purchase, max(enqueuedTime) AS last_seen,
+  max_by(phone, (enqueuedTime, phone)) FILTER (phone IS NOT NULL) AS phone
+FROM silver WHERE trim(email, ' ') <> '' GROUP BY 1
+"""

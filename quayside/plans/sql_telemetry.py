@@ -173,3 +173,48 @@ LINEAR_SCORES_SQL = f"""
 WITH {SILVER_CTES}
 SELECT *, 10.5 + 0.0003 * coalesce(engineRPM, 0) + 0.002 * coalesce(vehicleSpeed, 0) AS predictions FROM silver
 """
+
+FAULT_CONTEXT_SQL = f"""
+WITH {_BRONZE},
+readings AS (
+  SELECT {_SILVER_COLUMNS}, sequenceNumber, {_text('event_type')} AS event_type
+  FROM (SELECT *, row_number() OVER (PARTITION BY partition, sequenceNumber) AS copy FROM parsed) AS parsed WHERE copy = 1),
+faults AS (SELECT * FROM readings WHERE event_type = 'fault code' AND deviceID IS NOT NULL)
+SELECT f.Partition, f.sequenceNumber, f.deviceID, f.enqueuedTime,
+  count(r.enqueuedTime) FILTER (recent) AS readings, avg(r.engineRPM) FILTER (recent),
+  max(r.vehicleSpeed) FILTER (recent), min(r.internalBatteryVoltage) FILTER (recent),
+  max(r.enqueuedTime) FILTER (r.event_type = 'fault code') AS previous_fault
+FROM faults f LEFT JOIN (SELECT * FROM readings) r ON r.deviceID = f.deviceID AND r.enqueuedTime < f.enqueuedTime,
+  LATERAL (SELECT r.enqueuedTime >= f.enqueuedTime - INTERVAL 30 MINUTE AS recent)
+GROUP BY ALL
+"""
+
+INPUT_DRIFT_SQL = f"""
+WITH {SILVER_CTES},
+long AS (
+  SELECT CAST(enqueuedTime AS DATE) AS day,
+    unnest(['engineRPM', 'vehicleSpeed', 'XAccelerometer', 'modelName', 'country']) AS feature,
+    unnest([engineRPM, vehicleSpeed, XAccelerometer, NULL, NULL]) AS number,
+    unnest([NULL, NULL, NULL, modelName, country]) AS word
+  FROM silver),
+sizes AS (SELECT day, feature, count(*) AS n, count(number) + count(word) AS readings FROM long GROUP BY ALL),
+days AS (SELECT * FROM sizes WHERE day > (SELECT min(day) FROM sizes)),
+base AS (SELECT * FROM sizes WHERE day = (SELECT min(day) FROM sizes)),
+weighted AS (
+  SELECT day, feature, number, word, 1.0::DOUBLE / readings AS share FROM long JOIN days USING (day, feature)
+  WHERE number IS NOT NULL OR word IS NOT NULL
+  UNION ALL
+  SELECT d.day, l.feature, number, word, -1.0::DOUBLE / b.readings
+  FROM long l JOIN base b USING (day, feature) JOIN days d ON d.feature = l.feature
+  WHERE number IS NOT NULL OR word IS NOT NULL),
+summed AS (
+  SELECT day, feature, word, sum(share) AS share,
+    abs(sum(sum(share)) OVER (PARTITION BY day, feature ORDER BY number)) AS upto
+  FROM weighted GROUP BY day, feature, number, word),
+distances AS (
+  SELECT day, feature, CASE WHEN feature IN ('modelName', 'country') THEN sum(abs(share)) / 2 ELSE max(upto) END AS distance
+  FROM summed GROUP BY day, feature)
+SELECT d.day, d.feature, d.readings, (d.n - d.readings) / d.n AS missing_share,
+  CASE WHEN d.readings > 0 AND b.readings > 0 THEN distance END AS distance
+FROM days d JOIN base b USING (feature) LEFT JOIN distances x ON x.day = d.day AND x.feature = d.feature
+"""

@@ -19,9 +19,9 @@ from quayside.operators.aggregates import (
     window_reading_stats,
 )
 from quayside.operators.devices import (
-    STATE_SCHEMA, device_states, latest_values, operating_periods, state_values,
+    STATE_SCHEMA, device_states, event_context, latest_values, operating_periods, state_values,
 )
-from quayside.operators.parse import TELEMETRY_SILVER_COLUMNS, refine_telemetry
+from quayside.operators.parse import TELEMETRY_FIELDS, TELEMETRY_SILVER_COLUMNS, refine, refine_telemetry
 from quayside.operators.sampling import seeded_sample
 from quayside.operators.validate import quarantine, telemetry_reason
 from quayside.session import Workspace
@@ -224,6 +224,14 @@ def telemetry_operating_periods(spark: SparkSession, folder: str, gap: str = "30
     return spark.table(table)
 
 
+def telemetry_fault_context(spark: SparkSession, folder: str, event_type: str = "fault code",
+                            lookback: str = "30 minutes") -> DataFrame:
+    """Every reported fault with the vehicle's readings just before it, and the time of its last fault."""
+    bronze = bronze_telemetry_batch(spark, folder).withColumn("event_type", json_text("body", "$.event_type"))
+    readings = refine(bronze, TELEMETRY_FIELDS, keep=("sequenceNumber", "event_type"))
+    return event_context(readings.dropDuplicates(["Partition", "sequenceNumber"]), event_type, lookback)
+
+
 def telemetry_device_current_state(spark: SparkSession, folder: str,
                                    workspace: Workspace | None = None) -> DataFrame:
     """Last known value of every reading per vehicle, kept current by the silver stream.

@@ -9,6 +9,7 @@ training run over the same input registered and train only when none exists.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.ml import features as fx
+from quayside.ml.drift import input_drift, value_counts
 from quayside.ml.explain import feature_importance, fit_modes, impute_modes, shapley_values
 from quayside.ml.pipeline import VoltageFeatures
 from quayside.ml.scoring import (
@@ -316,3 +318,9 @@ def voltage_prediction_error_by_window(spark: SparkSession, folder: str) -> Data
             .agg(F.count(F.lit(1)).alias("readings"), F.avg(F.abs(err)).alias("mae"),
                  F.avg(err).alias("bias"))
             .select(F.col("w.start").alias("window_start"), "modelName", "readings", "mae", "bias"))
+
+
+def voltage_input_drift(spark: SparkSession, folder: str, baseline: dt.date | None = None) -> DataFrame:
+    """How far each feature's values of each day are from those of a baseline day."""
+    counts = Workspace(spark).materialize(value_counts(silver_telemetry_batch(spark, folder)), "value_counts")
+    return input_drift(counts, baseline)

@@ -110,8 +110,10 @@ def dedup_writer(spark, path: str, bucket: int = SEQUENCE_BUCKET):
             seen = (spark.read.schema(DEDUP_SCHEMA).parquet(path)
                     .where(F.col("batch_id") < F.lit(batch_id))
                     .select("partition", "seq_bucket", "sequenceNumber"))
-            touched = firsts.select("partition", "seq_bucket").distinct()
-            seen = seen.join(touched, ["partition", "seq_bucket"], "left_semi")
+            # Buckets are few, and a filter on their names prunes the folders to read.
+            name = F.concat_ws("/", "partition", F.col("seq_bucket").cast("string"))
+            touched = [row[0] for row in firsts.select(name).distinct().collect()]
+            seen = seen.where(name.isin(touched))
             fresh = firsts.join(seen, ["partition", "seq_bucket", "sequenceNumber"], "left_anti")
         # One file per (partition, bucket) folder; a bucket holds at most
         # ``bucket`` messages, so even a hot broker partition spreads over tasks.

@@ -8,9 +8,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.ml.drift import input_drift, value_counts
 from quayside.ml.scoring import LinearModel, load_python_model, save_python_model, with_python_predictions
 from quayside.ml.training import drawn_settings, stopping_point
-from quayside.operators.devices import STATE_SCHEMA, device_states, latest_values, operating_periods, state_values
+from quayside.operators.customers import customer_profiles, customer_states
+from quayside.operators.devices import (
+    STATE_SCHEMA, device_states, event_context, latest_values, operating_periods, state_values,
+)
 from quayside.plans import daily, telemetry, upkeep
 from quayside.session import Workspace
 from quayside.sources.messages import TELEMETRY_TOPIC, stream_messages
@@ -161,3 +165,65 @@ def test_training_stops_after_five_idle_rounds():
     assert drawn == drawn_settings({"a": (0.5, 1.0), "b": [1, 2], "c": 7}, 50, seed=1)
     assert all(0.5 <= d["a"] <= 1 and d["c"] == 7 for d in drawn) and {d["b"] for d in drawn} == {1, 2}
     assert len({d["a"] for d in drawn}) == 50
+
+
+def test_context_of_events_equals_a_loop_over_readings(spark):
+    rows = [(str(n % 3), n, "fault code" if n % 4 == 0 else "trip", *row)
+            for n, row in enumerate([*_readings(spark, 5), ("a", START, *[None] * 6), ("a", START + dt.timedelta(minutes=30), *[None] * 6)])]
+    rows[-1] = (*rows[-1][:2], "fault code", *rows[-1][3:])
+    frame = spark.createDataFrame(rows, f"partition string, sequenceNumber long, event_type string, {READINGS}")
+    got = {r.sequenceNumber: r for r in event_context(frame.repartition(5)).collect()}
+    events = [r for r in rows if r[2] == "fault code" and r[3]]
+    assert len(got) == len(events) > 30
+    for _, number, _, device, at, *_ in events:
+        earlier = [r for r in rows if r[3] == device and r[4] < at]
+        recent = [r for r in earlier if at - r[4] <= dt.timedelta(minutes=30)]
+        assert got[number].readings == len(recent)
+        assert got[number].avg_engineRPM == pytest.approx(_mean([r[7] for r in recent if r[7] is not None]))
+        assert got[number].max_vehicleSpeed == max((r[8] for r in recent if r[8] is not None), default=None)
+        assert got[number].min_internalBatteryVoltage == min((r[9] for r in recent if r[9] is not None), default=None)
+        assert got[number].previous_fault == max((r[4] for r in earlier if r[2] == "fault code"), default=None)
+
+
+def _mean(values):
+    return sum(values) / len(values) if values else None
+
+
+def test_drift_is_null_zero_or_one_where_it_must_be(spark):
+    day = lambda number, times, rpm, model, speed=None: [
+        ("a", START + dt.timedelta(days=number), "SE", model, value, speed, None, None) for value in rpm for _ in range(times)]
+    rows = day(0, 1, [1.0, 2.0, float("nan")], "m1") + day(1, 3, [1.0, 2.0, None], "m2", 5.0) + day(2, 1, [7.0], None)
+    drift = {(r.day.day, r.feature): r for r in input_drift(value_counts(spark.createDataFrame(rows, READINGS))).collect()}
+    assert len(drift) == 10
+    assert drift[2, "engineRPM"].distance == 0 and drift[3, "engineRPM"].distance == 1
+    assert drift[2, "modelName"].distance == 1 and drift[2, "country"].distance == 0
+    assert drift[2, "engineRPM"].missing_share == pytest.approx(1 / 3) and drift[3, "modelName"].missing_share == 1
+    assert drift[2, "vehicleSpeed"].distance is None and drift[3, "modelName"].distance is None
+    absent = input_drift(value_counts(spark.createDataFrame(rows, READINGS)), dt.date(2030, 1, 1)).collect()
+    assert len(absent) == 15 and all(r.distance is None for r in absent)
+    assert input_drift(value_counts(spark.createDataFrame([], READINGS))).count() == 0
+
+
+def test_every_sale_is_accounted_for_and_a_removed_one_is_lost(spark, small):
+    ws = Workspace(spark)
+    counted = lambda: {(r.arrival_date, r.outcome): r.messages for r in daily.sales_message_accounting(spark, small, ws).collect()}
+    before = counted()
+    assert "lost" not in {outcome for _, outcome in before}
+    assert sum(before.values()) == spark.read.parquet(f"{small}/sales_messages.parquet").count()
+    gold = daily.SalesTables(ws).gold
+    day = min(gold.days())
+    kept = ws.materialize(gold.read(day), "kept")
+    gold.write(kept.limit(kept.count() - 1), day)
+    after = counted()
+    assert after.pop((day, "lost")) == 1 and after[day, "in gold"] == before[day, "in gold"] - 1
+    assert {**after, (day, "in gold"): before[day, "in gold"]} == before
+
+
+def test_customers_continue_and_equal_a_single_merge(spark, small):
+    ws = Workspace(spark)
+    daily_runs = daily.sales_customer_profiles(spark, small, ws, buckets=4).collect()
+    assert sorted(daily.sales_customer_profiles(spark, small, ws).collect(), key=str) == sorted(daily_runs, key=str)
+    made_up = [(" A@x.org ", 1, START, "1"), ("a@x.org", 2, START, "2"), ("a@X.org", None, START + dt.timedelta(1), None), (" ", 3, START, None)]
+    sales = spark.createDataFrame(made_up, "email string, productid long, enqueuedTime timestamp, phone string").withColumn("purchasedate", F.lit(None).cast("date"))
+    row = customer_profiles(customer_states(sales)).collect()
+    assert [tuple(r) for r in row] == [("a@x.org", 3, 2, None, None, START + dt.timedelta(1), "2")]
