@@ -1,12 +1,12 @@
 """Mixing the sources of a corpus to target weights.
 
 The words of each source are packed into blocks of fixed length.  The output
-consists of shards of slots.  How many slots of a shard each source gets is
-drawn at random by the target weights; one draw falls into each of as many equal
-strata as the shard has slots, which keeps every shard close to the weights.
-The slots of a source run through its blocks in pseudorandom order, again in
-another pass where a source is taken more than once, and blocks join the slots
-by their number.
+consists of shards of slots.  Each source gets as many slots of the whole output as
+its target asks for, dealt over the shards by one pseudorandom permutation.  A shard's
+counts of sources are therefore random draws by the target weights, of which all shards
+together meet every target.  The slots of a source run through its blocks in
+pseudorandom order, again in another pass where a source is taken more than once,
+and blocks join the slots by their number.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from quayside.llm.text import SPACES, WORD, count_words
 
 BLOCK_WORDS = 256
 SHARD_SLOTS = 65_536
+#: Slots are made in pieces of this length, which spread over the tasks.
+PIECE_SLOTS = 16_384
 #: A source is taken at most so many times over.
 REPEATS = 3
 #: Swaps of the pseudorandom order; each lets half of the blocks change place.
@@ -65,35 +67,26 @@ def _shuffled(place: Column, size: Column, seed: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), place, swap)
 
 
-def _drawn(shard: Column, slots: Column, share: Column) -> Column:
-    """How many of a shard's draws, one in each stratum, fall below ``share``."""
-    at = share * slots
-    chance = F.pmod(F.xxhash64(shard, F.floor(at)), F.lit(1 << 24)) / (1 << 24)
-    return F.floor(at) + (chance < at - F.floor(at)).cast("long")
-
-
-def slots(targets: DataFrame, block_words: int = BLOCK_WORDS, repeats: int = REPEATS) -> DataFrame:
-    """``source_id, block, shard, slot`` for every slot of the mix."""
+def slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``source_id, block, shard, place`` for every slot of the mix; ``place`` orders all slots."""
     every = Window.partitionBy(F.lit(0))
-    upto = every.orderBy("source_id").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = F.ceil(F.col("source_size") / block_words)
-    drawn = (targets.where("source_size > 0")
-             .withColumn("blocks", blocks)
-             .withColumn("wanted", F.col("target") * F.col("blocks") / F.col("source_size"))
-             .withColumn("all_slots", F.round(F.sum("wanted").over(every)).cast("long"))
-             .withColumn("high", F.least(F.sum("wanted").over(upto) / F.sum("wanted").over(every), F.lit(1.0)))
-             .withColumn("low", F.coalesce(F.lag("high").over(every.orderBy("source_id")), F.lit(0.0)))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.floor((F.col("all_slots") - 1) / SHARD_SLOTS))))
-             .withColumn("size", F.least(F.lit(SHARD_SLOTS), F.col("all_slots") - F.col("shard") * SHARD_SLOTS))
-             .withColumn("count", _drawn(F.col("shard"), F.col("size"), F.col("high"))
-                         - _drawn(F.col("shard"), F.col("size"), F.col("low"))))
-    ahead = Window.partitionBy("source_id").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    return (drawn.withColumn("start", F.coalesce(F.sum("count").over(ahead), F.lit(0)))
-            .where("count > 0").repartition("source_id", "shard")
-            .withColumn("nth", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("count") - 1)))
-            .where(F.col("nth") < repeats * F.col("blocks"))
-            .withColumn("block", _shuffled(F.col("nth") % F.col("blocks"), F.col("blocks"), F.col("source_id")))
-            .select("source_id", "block", "shard", "nth"))
+    earlier = every.orderBy("source_id").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (targets.where("source_size > 0")
+              .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+              .withColumn("count", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"))
+              .where("count > 0")
+              .withColumn("all_slots", F.sum("count").over(every))
+              .withColumn("first", F.coalesce(F.sum("count").over(earlier), F.lit(0))))
+    total = counts.agg(F.max("all_slots")).first()[0] or 0
+    # Small mixes use up to 256 tasks, large ones a task for each million of slots.
+    tasks = max(min(total // PIECE_SLOTS + 1, 256), total >> 20)
+    last = F.least(F.col("start") + PIECE_SLOTS, F.col("count")) - 1
+    return (counts.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1, F.lit(PIECE_SLOTS).cast("long"))))
+            .repartition(tasks)
+            .withColumn("nth", F.explode(F.sequence(F.col("start"), last)))
+            .withColumn("place", _shuffled(F.col("first") + F.col("nth"), F.col("all_slots"), F.lit(-1)))
+            .select("source_id", _shuffled(F.col("nth") % F.col("blocks"), F.col("blocks"), F.col("source_id")).alias("block"),
+                    F.floor(F.col("place") / SHARD_SLOTS).alias("shard"), "place"))
 
 
 def packed(docs: DataFrame, block_words: int = BLOCK_WORDS, with_text: bool = True) -> DataFrame:
@@ -146,7 +139,7 @@ def words_taken(docs: DataFrame, block_words: int = BLOCK_WORDS, repeats: int =
     sizes = saved(_with_sizes(docs.select("doc_id", "source", "text")).drop("text"), "sizes")
     rows, targets = _aimed(sizes, repeats)
     rows = rows.drop("source")
-    times = slots(targets, block_words, repeats).groupBy("source_id", "block").agg(F.count("*").alias("times"))
+    times = slots(targets, block_words).groupBy("source_id", "block").agg(F.count("*").alias("times"))
     taken = (packed(rows, block_words, with_text=False).join(times, ["source_id", "block"], "left")
              .groupBy("doc_id", "row_hash", "size", "source_size", "target", "source_id", "before")
              .agg(F.sum(F.col("words") * F.coalesce("times", F.lit(0))).alias("taken")))
@@ -164,7 +157,7 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS, repeats: int = REPEAT
     # The document's own columns travel apart, so that none can clash with those of the mix.
     own = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("document")
     rows, targets = _aimed(_with_sizes(docs.select("doc_id", "source", "text", own)), repeats)
-    pieces = packed(rows, block_words).join(slots(targets, block_words, repeats), ["source_id", "block"])
+    pieces = packed(rows, block_words).join(slots(targets, block_words), ["source_id", "block"])
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")

@@ -15,10 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.storage import saved
 from quayside.llm.text import SPACES, WORD, count_words, words
 
 #: Rows on which a rule's cost and selectivity are estimated.
 SAMPLE_ROWS = 400
+#: A cheap rule runs on at most so many copies of the sample.
+MOST_COPIES = 256
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -113,25 +116,35 @@ def _reader(measured: Sequence[str]) -> Callable[[str], Column]:
 def order_rules(docs: DataFrame, rules: list[Rule], measured: Sequence[str] = ()) -> list[Rule]:
     """``rules`` with the most rejections per second first.
 
-    Each rule runs on the first ``SAMPLE_ROWS`` rows that Spark reads, twice,
-    and only its verdicts reach the driver.
+    All rules run on one sample of about ``SAMPLE_ROWS`` rows from the whole table.  A
+    rule runs on as many copies of it as it takes to last well above the fixed time of
+    a Spark job.  Of rules that reject nothing, the cheaper ones come first.
     """
+    rows = docs.count()
+    if not rows:
+        return rules
+    sample = saved(docs.sample(min(1.0, SAMPLE_ROWS / rows), seed=1).select("text", *measured).coalesce(1), "sample")
     measure = _reader(measured)
 
-    def trial(verdict: Column) -> tuple[float, float]:
-        seconds = []
-        for _ in range(2):
-            began = time.monotonic()
-            found = docs.select(F.coalesce(verdict, F.lit(False)).alias("rejects")).take(SAMPLE_ROWS)
-            seconds.append(time.monotonic() - began)
-        return min(seconds), sum(row.rejects for row in found) / max(len(found), 1)
+    def trial(verdict: Column, copies: int) -> tuple[float, float]:
+        began = time.monotonic()
+        share = (sample.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+                 .agg(F.coalesce(F.avg(F.coalesce(verdict, F.lit(False)).cast("int")), F.lit(0.0))).first()[0])
+        return time.monotonic() - began, share
 
-    idle, _ = trial(F.length("text") < 0)
-    gains = {}
+    nothing = F.length("text") < 0
+    trial(nothing, 1)
+    idle = trial(nothing, 1)[0]
+    rank = {}
     for rule in rules:
-        seconds, share = trial(rule.rejects(measure))
-        gains[rule.name] = share / max(seconds - idle, 1e-3)
-    return sorted(rules, key=lambda rule: -gains[rule.name])
+        copies = 1
+        seconds, share = trial(rule.rejects(measure), copies)
+        while seconds < 5 * idle and copies < MOST_COPIES:
+            copies *= 4
+            seconds, share = trial(rule.rejects(measure), copies)
+        cost = max(seconds - idle, 1e-4) / copies
+        rank[rule.name] = (-share / cost, cost)
+    return sorted(rules, key=lambda rule: rank[rule.name])
 
 
 def with_verdict(docs: DataFrame, rules: list[Rule] = RULES, measured: Sequence[str] = ()) -> DataFrame:

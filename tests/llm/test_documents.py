@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 from collections import Counter
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from quayside.llm import fingerprints, quality
 from quayside.llm.bpe import decoded, encoded, tokenizer_file
 from quayside.llm.language import fit_languages, label_texts, predict_languages, train
 from quayside.llm.licences import BASE_PHRASES, NOTICES, evaluate, licence_scan, scan, to_postfix
-from quayside.llm.mixing import mixed, words_taken
+from quayside.llm.mixing import mixed, slots, words_taken
 from quayside.llm.near_duplicates import near_duplicates
 from quayside.llm.repeated_passages import without_repeated_passages
 
@@ -135,8 +136,13 @@ def test_quality_measures_and_verdicts(docs, texts):
         assert (row.n_words, row.n_repeat_words) == (len(words), len(repeated))
         assert row.word_chars == sum(map(len, words))
         assert plain[row.doc_id] == (row.rejected_by is None)
-        if len(words) < 10 or 100 * len(repeated) > 20 * len(words):
-            assert row.rejected_by
+        text = texts[row.doc_id] or ""
+        lines = [line for line in text.split("\n") if _words(line)]
+        assert row.n_symbols == sum(c in "#*$%&|<>" for c in text) and row.n_dup_lines == len(lines) - len(set(lines))
+        letters, capitals = sum(c.isalpha() for c in text), sum(unicodedata.category(c) == "Lu" for c in text)
+        rejected = (len(words) < 10 or 100 * len(repeated) > 20 * len(words) or 10 * row.n_symbols > len(words)
+                    or 2 * row.n_dup_lines > text.count("\n") + 1 or 2 * capitals > letters or 2 * letters < row.word_chars)
+        assert bool(row.rejected_by) == rejected
     named = quality.with_verdict(docs.withColumn("n_letters", F.lit(0))).where("rejected_by is null").count()
     assert named == sum(plain.values())
     assert quality.with_verdict(docs.limit(0)).count() == 0
@@ -169,6 +175,16 @@ def test_mix_comes_near_its_targets_and_repeats_itself(docs, texts):
         target[source] = (row.target, row.source_size)
     for source, (wanted, size) in target.items():
         assert wanted <= 3 * size and abs(taken[source] - wanted) <= 0.05 * wanted + 32
+    # The rule of shares, by raising one level until all words are given out.
+    sizes = {source: size for source, (_, size) in target.items()}
+    weights = {source: i % 3 + 1 for i, source in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    low, high = 0.0, 3.0 * sum(sizes.values())
+    for _ in range(100):
+        level = (low + high) / 2
+        given = sum(min(level * weights[s], 3 * sizes[s]) for s in sizes)
+        low, high = (level, high) if given < sum(sizes.values()) else (low, level)
+    for source, (wanted, size) in target.items():
+        assert wanted == pytest.approx(min(high * weights[source], 3 * size))
     pieces = mixed(docs, block_words=16)
     assert pieces.columns == docs.columns
     assert sum(len(_words(r.text)) for r in pieces.collect()) == sum(taken.values())
@@ -177,6 +193,17 @@ def test_mix_comes_near_its_targets_and_repeats_itself(docs, texts):
     assert words_taken(docs.limit(0)).count() == 0
 
 
+def test_slots_are_dealt_evenly_over_shards(spark):
+    targets = spark.createDataFrame([(1, 160_000, 400_000.0), (2, 2_000_000, 1_200_000.0), (3, 0, 0.0)],
+                                    "source_id int, source_size long, target double")
+    rows = slots(targets, block_words=8).cache()
+    assert rows.count() == rows.select("place").distinct().count() == 200_000 and rows.agg(F.max("place")).first()[0] == 199_999
+    passes = [r["count"] for r in rows.where("source_id = 1").groupBy("block").count().collect()]
+    assert len(passes) == 20_000 and set(passes) == {2, 3} and rows.where("source_id = 2").select("block").distinct().count() == 150_000
+    for row in rows.groupBy("shard").agg(F.avg((F.col("source_id") == 1).cast("int")).alias("share")).collect():
+        assert abs(row.share - 0.25) < 0.02
+
+
 def docs_source(i):
     return None if i % 7 == 0 else f"s{i % 3}"
 
