@@ -473,3 +473,15 @@ def test_catalog_description_shows_a_grown_column(spark, small, scratch):
     wait_for(*land_bronze(wider, bronze, ws.path("bronze"), ws.checkpoint("bronze")))
     after = describe_columns(spark, bronze).orderBy("position").collect()
     assert [r.col_name for r in after] == before + ["region"] and after[-1].data_type == "string"
+
+
+def test_growing_silver_does_not_cache_bodies(spark, small, scratch, monkeypatch):
+    from quayside.sources.messages import decode_body, read_messages
+    from quayside.streaming import refine as streaming
+    levels, refine = [], streaming.refine
+    monkeypatch.setattr(streaming, "refine", lambda bronze, fields: levels.append(bronze.storageLevel) or refine(bronze, fields))
+    ws = Workspace(spark, root=scratch)
+    batch = decode_body(read_messages(spark, small, "telemetry_messages"))
+    streaming.evolving_silver_writer(spark, ws.table("silver"), ws.path("silver"))(batch, 0)
+    assert len(levels) == 1 and not levels[0].useMemory and not levels[0].useDisk
+    assert spark.table(ws.table("silver")).count() == batch.count()
