@@ -194,3 +194,22 @@ def test_stream_scoring_resumes_without_loss_or_repeats(spark, trained, scratch)
     assert out.count() == silver.count()
     assert out.groupBy("Partition", "enqueuedTime", "eventTS", "deviceID").count().where("count > 1").count() == \
         silver.groupBy("Partition", "enqueuedTime", "eventTS", "deviceID").count().where("count > 1").count()
+
+
+def test_boosting_reads_rows_dealt_evenly_and_without_unused_columns(spark, small, monkeypatch):
+    from quayside.ml import training
+    monkeypatch.setattr(training, "MOST_ROWS_PER_TASK", 100)
+    rows = split_rows(spark, small).coalesce(1)
+    _, prepared = training.prepare(rows, [])
+    sizes = [r["count"] for r in prepared.groupBy(F.spark_partition_id()).count().collect()]
+    prepared.unpersist()
+    assert sum(sizes) == rows.where("split != 'test'").count() and max(sizes) <= 110
+    assert set(prepared.columns) == {"features", fx.TARGET, "split", training.IS_VAL}
+
+
+def test_indicators_work_out_the_place_once_per_row(spark):
+    rows = spark.createDataFrame([("a",), ("c",), ("z",), (None,)], "v string")
+    out = rows.select(fx.onehot("v", ["a", "b", "c"], unknown_slot=True).alias("x"), fx.onehot("v", ["a", "b", "c"], drop_first=True).alias("y"))
+    assert [(r.x, r.y) for r in out.collect()] == [
+        ([1, 0, 0, 0], [0, 0]), ([0, 0, 1, 0], [0, 1]), ([0, 0, 0, 1], [0, 0]), ([0, 0, 0, 1], [0, 0])]
+    assert "lambda" not in out._jdf.queryExecution().toString().lower()
