@@ -205,6 +205,8 @@ def test_boosting_reads_rows_dealt_evenly_and_without_unused_columns(spark, smal
     prepared.unpersist()
     assert sum(sizes) == rows.where("split != 'test'").count() and max(sizes) <= 110
     assert set(prepared.columns) == {"features", fx.TARGET, "split", training.IS_VAL}
+    dealt = training.spread_rows(rows.select("engineRPM", "split").na.drop()).rdd.glom().collect()
+    assert len(dealt) > 1 and all(part == sorted(part) for part in dealt)
 
 
 def test_indicators_work_out_the_place_once_per_row(spark):
@@ -213,3 +215,18 @@ def test_indicators_work_out_the_place_once_per_row(spark):
     assert [(r.x, r.y) for r in out.collect()] == [
         ([1, 0, 0, 0], [0, 0]), ([0, 0, 1, 0], [0, 1]), ([0, 0, 0, 1], [0, 0]), ([0, 0, 0, 1], [0, 0])]
     assert "lambda" not in out._jdf.queryExecution().toString().lower()
+
+
+def test_first_trees_equal_a_shorter_fit(spark, small, scratch):
+    from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+    from quayside.ml import training
+    _, prepared = training.prepare(split_rows(spark, small), [])
+    booster = GBTRegressor(labelCol=fx.TARGET, maxDepth=3, subsamplingRate=0.5, seed=1)
+    cut = training.first_trees(booster.copy({booster.maxIter: 6}).fit(prepared), 3)
+    cut.write().save(scratch + "/cut")
+    fits = [cut, GBTRegressionModel.load(scratch + "/cut"), booster.copy({booster.maxIter: 3}).fit(prepared)]
+    values = [[r.prediction for r in model.transform(prepared).select("prediction").collect()] for model in fits]
+    assert values[0] == values[1] == values[2] and cut.getNumTrees == 3
+    _, errors, kept = training.fit_until_idle(prepared, {"maxDepth": 2, "stepSize": 0.3, "maxIter": 60})
+    assert errors[kept - 1] == min(errors) and (len(errors) == kept + 5 or len(errors) == 60)
+    prepared.unpersist()
