@@ -209,6 +209,12 @@ def test_boosting_reads_rows_dealt_evenly_and_without_unused_columns(spark, smal
     assert len(dealt) > 1 and all(part == sorted(part) for part in dealt)
 
 
+def test_a_boosting_task_stays_small_however_many_rows_a_core_gets(spark):
+    from quayside.ml import training
+    dealt = training.spread_rows(spark.range(60_000 * spark.sparkContext.defaultParallelism))
+    assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 50_100
+
+
 def test_indicators_work_out_the_place_once_per_row(spark):
     rows = spark.createDataFrame([("a",), ("c",), ("z",), (None,)], "v string")
     out = rows.select(fx.onehot("v", ["a", "b", "c"], unknown_slot=True).alias("x"), fx.onehot("v", ["a", "b", "c"], drop_first=True).alias("y"))
